@@ -109,10 +109,14 @@ def _with_means(totals: DataFrame) -> DataFrame:
     )
 
 
+def state_monthly_means_from_totals(totals: DataFrame) -> DataFrame:
+    """STATE, MONTH, AVG_PRCP, AVG_TEMP from per (STATE, MONTH) totals."""
+    return _with_means(totals).select("STATE", "MONTH", "AVG_PRCP", "AVG_TEMP")
+
+
 def state_monthly_means(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Mean temperature and precipitation per US state and calendar month."""
-    return _with_means(state_month_totals(readings, stations)).select(
-        "STATE", "MONTH", "AVG_PRCP", "AVG_TEMP")
+    return state_monthly_means_from_totals(state_month_totals(readings, stations))
 
 
 def _extreme_months(means: DataFrame, hottest: bool) -> DataFrame:

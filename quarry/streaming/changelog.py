@@ -1,0 +1,47 @@
+"""A replay-safe sink for streaming aggregates, and readers of its current state.
+
+Each micro-batch of updated rows is written to its own folder ``batch_id=<n>`` under
+the sink path. Spark's checkpoint decides which batch ids are committed; a batch
+that is replayed after a failure overwrites its own folder, so rows are never
+written twice. The current result is the row of the highest batch id for each key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each batch to ``<path>/batch_id=<id>``."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    return write
+
+
+def _read(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
+    reader = spark.read
+    if schema:
+        reader = reader.schema(f"{schema}, batch_id bigint")
+    return reader.parquet(path)
+
+
+def latest_by_key(spark: SparkSession, path: str, keys: Sequence[str],
+                  schema: str | None = None, before: int | None = None) -> DataFrame:
+    """For each key, the row of the highest batch id (below ``before`` when given)."""
+    log = _read(spark, path, schema)
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
+    values = [c for c in log.columns if c not in (*keys, "batch_id")]
+    newest = log.groupBy(*keys).agg(
+        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def latest_snapshot(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """All rows of the highest batch id: for sinks that write a whole result per batch."""
+    log = _read(spark, path, schema)
+    top = log.agg(F.max("batch_id").alias("_b"))
+    return log.join(top, F.col("batch_id") == F.col("_b")).drop("_b", "batch_id")
