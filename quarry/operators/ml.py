@@ -17,6 +17,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.sources.tables import work_dir
+
 VOCAB_SIZE = 262144
 
 
@@ -43,18 +45,22 @@ def tf_idf(docs: DataFrame, tokens: str, keep: Sequence[str],
     ``vocab_size``, otherwise the ``vocab_size`` terms of highest total count, ties
     by term. Term frequencies are counted inside each row, so no per-document key
     or shuffle of tokens is needed; only the per-term statistics are aggregated.
+    The (document, term) rows feed three steps (N, term statistics, the result),
+    so they are checkpointed once instead of being recomputed from the documents.
     """
-    rows = docs.select(*keep, F.explode(term_counts_in_row(tokens)).alias("tc")).select(
-        *keep, "tc.term", "tc.tf")
-    stats = rows.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total"))
-    n_docs = docs.count()
-    n_terms = stats.count()
-    if n_terms > vocab_size:
+    work_dir(docs.sparkSession)
+    exploded = docs.select(*keep, F.posexplode_outer(term_counts_in_row(tokens)))
+    rows = exploded.select(*keep, F.col("pos"), F.col("col.term").alias("term"),
+                           F.col("col.tf").alias("tf")).checkpoint()
+    n_docs = rows.where(F.col("pos").isNull() | (F.col("pos") == 0)).count()
+    terms = rows.where(F.col("term").isNotNull()).drop("pos")
+    stats = terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total"))
+    if stats.count() > vocab_size:
         stats = stats.orderBy(F.desc("total"), F.asc("term")).limit(vocab_size)
     # The vocabulary holds at most vocab_size rows, which bounds the broadcast.
     weights = F.broadcast(stats.select(
         "term", F.log(F.lit(float(n_docs + 1)) / (F.col("df") + 1)).alias("idf")))
-    return rows.join(weights, "term").select(
+    return terms.join(weights, "term").select(
         *keep, "term", "tf", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 

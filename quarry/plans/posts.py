@@ -33,26 +33,21 @@ def _field(v: Column, path: str, type_: str) -> Column:
     return F.try_variant_get(v, path, type_)
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Adds ``doc`` (the parsed variant, or null) and ``status``: 'empty', 'ok' or 'bad'.
+def _whole_object(v: Column) -> Column:
+    """Non-empty text that opens with '{' and closes with '}' apart from white space."""
+    return (v != "") & v.rlike(r"^\s*\{") & v.rlike(r"\}\s*$")
 
-    A line is 'ok' when it holds exactly one complete JSON object: it parses, and it
-    opens with '{' and closes with '}' apart from surrounding white space.
-    """
+
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Adds ``status``: 'empty', 'ok' (exactly one complete JSON object) or 'bad'."""
     v = F.col("value")
-    doc = F.try_parse_json(v)
-    whole_object = v.rlike(r"^\s*\{") & v.rlike(r"\}\s*$")
-    status = (F.when(v == "", "empty")
-              .when(doc.isNotNull() & whole_object, "ok")
-              .otherwise("bad"))
-    return lines.select("*", doc.alias("doc")).withColumn("status", status)
+    ok = _whole_object(v) & F.try_parse_json(v).isNotNull()
+    return lines.withColumn(
+        "status", F.when(v == "", "empty").when(ok, "ok").otherwise("bad"))
 
 
-def parsed_posts(lines: DataFrame) -> DataFrame:
-    """Post records of the 'ok' lines, keeping the raw ``value`` and parsed ``doc``."""
-    d = F.col("doc")
-    return classify_lines(lines).where(F.col("status") == "ok").select(
-        "member", "line_no",
+def _post_fields(d: Column) -> Column:
+    return F.struct(
         _field(d, "$.id", "bigint").alias("id"),
         _field(d, "$.created_at", "string").alias("created_at"),
         _field(d, "$.lang", "string").alias("lang"),
@@ -62,7 +57,23 @@ def parsed_posts(lines: DataFrame) -> DataFrame:
         _field(d, "$.user.favourites_count", "bigint").alias("favourites_count"),
         _field(d, "$.place.country_code", "string").alias("country_code"),
         _field(d, "$.quoted_status.id", "bigint").alias("quoted_id"),
-        "value", "doc")
+        d.alias("doc"))
+
+
+def parsed_posts(lines: DataFrame) -> DataFrame:
+    """Post records of the lines holding one complete JSON object, keeping the raw
+    ``value`` and the parsed ``doc``.
+
+    Each line becomes an array of zero or one parsed posts that is exploded, so the
+    JSON is parsed once per line; as a filter plus projection, Catalyst would copy
+    the parse into every predicate that later steps push down.
+    """
+    v = F.col("value")
+    one = F.filter(F.transform(F.array(F.try_parse_json(v)), _post_fields),
+                   lambda p: p["doc"].isNotNull())
+    return (lines.select("member", "line_no", "value",
+                         F.explode(F.when(_whole_object(v), one)).alias("p"))
+            .select("member", "line_no", "p.*", "value"))
 
 
 def parse_posts(lines: DataFrame) -> DataFrame:
@@ -146,8 +157,7 @@ def canonical_json(lines: DataFrame) -> DataFrame:
     the keys at every level while keeping nulls, empty objects and arrays, and exact
     64-bit integers.
     """
-    return (classify_lines(lines).where(F.col("status") == "ok")
-            .select("member", "line_no", F.to_json("doc").alias("canonical")))
+    return parsed_posts(lines).select("member", "line_no", F.to_json("doc").alias("canonical"))
 
 
 def approx_top_countries(posts: DataFrame, k: int = 5, eps: float = 0.001) -> DataFrame:

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -126,11 +127,17 @@ def publish_student_table(names: DataFrame, grades: DataFrame, table_path: str,
     Fails before writing anything when a sid is null or held by two different
     register rows.
     """
-    rows = student_table_rows(names, enrolment_rows(grades))
-    bad = key_violations(rows, "sid").limit(1).collect()
-    if bad:
-        raise ValueError(f"sid is not a key of the student table: {bad[0].asDict()}")
-    _write_student_table(rows, table_path, buckets, only_present_buckets=False)
+    # The rows feed both the key check and the write; keep them instead of
+    # recomputing the aggregation and join (lost blocks are recomputed).
+    rows = student_table_rows(names, enrolment_rows(grades)).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = key_violations(rows, "sid").limit(1).collect()
+        if bad:
+            raise ValueError(f"sid is not a key of the student table: {bad[0].asDict()}")
+        _write_student_table(rows, table_path, buckets, only_present_buckets=False)
+    finally:
+        rows.unpersist()
     _write_enrolments(enrolment_rows(grades), enrolments_path, buckets,
                       only_present_buckets=False)
 
