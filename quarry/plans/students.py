@@ -105,7 +105,10 @@ def _overwrite_mode(only_present_buckets: bool) -> str:
 def _write_student_table(rows: DataFrame, path: str, buckets: int,
                          only_present_buckets: bool) -> None:
     layout = rows.withColumn("sid_bucket", sid_bucket(buckets))
-    (layout.repartition("sex", "sid_bucket").sortWithinPartitions("llname", "sid")
+    # Range partitioning over the folder columns and the sort key spreads the write
+    # over many tasks, each writing sorted files into one or a few folders.
+    keys = ["sex", "sid_bucket", "llname", "sid"]
+    (layout.repartitionByRange(*keys).sortWithinPartitions(*keys)
      .write.mode("overwrite")
      .option("partitionOverwriteMode", _overwrite_mode(only_present_buckets))
      .option("parquet.bloom.filter.enabled#lfname", "true")
@@ -115,7 +118,7 @@ def _write_student_table(rows: DataFrame, path: str, buckets: int,
 def _write_enrolments(enrolments: DataFrame, path: str, buckets: int,
                       only_present_buckets: bool) -> None:
     (enrolments.withColumn("sid_bucket", sid_bucket(buckets))
-     .repartition("sid_bucket").write.mode("overwrite")
+     .repartitionByRange("sid_bucket", "sid", "cid").write.mode("overwrite")
      .option("partitionOverwriteMode", _overwrite_mode(only_present_buckets))
      .partitionBy("sid_bucket").parquet(path))
 

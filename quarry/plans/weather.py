@@ -208,18 +208,31 @@ def station_reading_counts(readings: DataFrame, stations: DataFrame) -> DataFram
                     F.coalesce("in_catalog", F.lit(False)).alias("in_catalog")))
 
 
-def state_month_median_temp(readings: DataFrame, stations: DataFrame,
-                            accuracy: int = 10000) -> DataFrame:
-    """Approximate median temperature per US state and month, with exact row counts.
-
-    ``percentile_approx`` keeps a bounded quantile summary per group and task; its
-    rank error is at most n / accuracy, and small groups are answered exactly.
+def state_month_median_temp(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Median temperature per US state and month (a value of the group at the middle
+    rank), with exact row counts.
+
+    Temperatures have one decimal, so each group's distinct values are few. Readings
+    are first counted per (station, month, temperature), which collapses even the
+    busiest station map-side; the counts join the catalog (a station listed twice
+    weighs twice) and add up per (state, month, temperature). A running sum over
+    that small histogram finds the first temperature whose cumulative count
+    reaches half the group: the exact lower median, in memory bounded by the number
+    of distinct temperatures rather than by the number of readings.
     """
     catalog = us_stations(stations).select("usaf", F.col("state").alias("STATE"))
-    joined = readings.select("usaf", "month", "temp").join(catalog, "usaf")
-    return joined.groupBy("STATE", F.col("month").alias("MONTH")).agg(
-        F.percentile_approx("temp", 0.5, accuracy).cast("double").alias("MEDIAN_TEMP"),
-        F.count(F.lit(1)).alias("n_readings"))
+    per_station = readings.groupBy("usaf", "month", "temp").agg(F.count(F.lit(1)).alias("w"))
+    hist = (per_station.join(catalog, "usaf")
+            .groupBy("STATE", F.col("month").alias("MONTH"), "temp")
+            .agg(F.sum("w").alias("w")))
+    group = Window.partitionBy("STATE", "MONTH")
+    ordered = group.orderBy("temp").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = hist.select("STATE", "MONTH", "temp",
+                      F.sum("w").over(ordered).alias("cum"), F.sum("w").over(group).alias("n"))
+    return cum.groupBy("STATE", "MONTH").agg(
+        F.min(F.when(F.col("cum") * 2 >= F.col("n"), F.col("temp"))).cast("double")
+        .alias("MEDIAN_TEMP"),
+        F.max("n").alias("n_readings"))
 
 
 # ---------------------------------------------------------------------------
@@ -386,3 +399,10 @@ SELECT usaf, COUNT(*) AS n_readings, CAST(COUNT(DISTINCT month) AS INTEGER) AS m
        usaf IN (SELECT usaf FROM stations) AS in_catalog
 FROM readings GROUP BY usaf
 """
+
+STATE_MONTH_MEDIAN_TEMP_SQL = f"""
+WITH {_MEANS_CTE}
+SELECT STATE, MONTH, CAST(quantile_disc(temp, 0.5) AS DOUBLE) AS MEDIAN_TEMP,
+       COUNT(*) AS n_readings
+FROM joined GROUP BY STATE, MONTH
+"""

@@ -56,9 +56,10 @@ def publish_table(df: DataFrame, path: str, key: str, partition_by: Sequence[str
     bad = key_violations(rows, key).limit(1).collect()
     if bad:
         raise ValueError(f"{key} is not a key: {bad[0].asDict()}")
-    layout = [*partition_by, *sort_by]
-    # Range partitioning on the layout columns spreads even a two-valued partition
-    # column (such as sex) over many writer tasks, each holding a sorted key range.
+    layout = [*partition_by, *sort_by, key]
+    # Range partitioning on the layout columns and the key spreads even a two-valued
+    # partition column (such as sex) over many writer tasks, each holding a sorted
+    # key range; the unique key lets a long run of equal sort values be split.
     writer = rows.repartitionByRange(*layout).sortWithinPartitions(*layout) if layout else rows
     w = writer.write.mode("overwrite")
     for c in bloom_filter_columns:
