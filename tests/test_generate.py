@@ -66,3 +66,43 @@ def test_shuffle_keeps_every_row_once(spark):
     assert sorted(tuple(r) for r in a) == sorted(tuple(r) for r in b)
     c = shuffled_positions(df, seed=2).collect()
     assert sorted(tuple(r) for r in a) != sorted(tuple(r) for r in c)
+
+
+def test_people_distribution_bounds(spark, tables_small):
+    import os
+    from collections import Counter
+
+    pool_df = spark.read.parquet(os.path.join(tables_small, "name_pool.parquet"))
+    people = generate_people(spark, pool_df, 10_000, 10_000, seed=11).collect()
+    assert len(people) == 20_000 and sum(r.sex == 0 for r in people) == 10_000
+    first, last = dt.date(1970, 1, 1), dt.date(2003, 12, 30)
+    total_days = (last - first).days + 1
+    years = Counter(r.dob.year for r in people)
+    for year in range(1970, 2004):
+        days = ((min(dt.date(year, 12, 31), last) - dt.date(year, 1, 1)).days + 1)
+        assert abs(years[year] / 20_000 - days / total_days) <= 0.01
+    # Names may repeat within a list, so a name's expected count is its number of
+    # entries times the per-entry expectation.
+    entries = Counter((r.kind, r.name) for r in pool_df.collect())
+    sizes = Counter(r.kind for r in pool_df.collect())
+    firsts = Counter(("female" if r.sex == 0 else "male", r.fname) for r in people)
+    for (kind, name), n in firsts.items():
+        expected = entries[(kind, name)] * 10_000 / sizes[kind]
+        assert n <= 2 * expected + 10
+
+
+def test_grades_distribution_bounds(spark):
+    from collections import Counter
+
+    from quarry.operators.generate import GRADE_POINTS, GRADE_WEIGHTS
+
+    students = spark.range(1, 4001).withColumnRenamed("id", "sid")
+    rows = generate_grades(students, lo=4, hi=48, seed=9).collect()
+    assert len(rows) >= 100_000
+    grades = Counter(str(r.grade_point) for r in rows)
+    total = sum(GRADE_WEIGHTS)
+    for g, w in zip(GRADE_POINTS, GRADE_WEIGHTS):
+        assert abs(grades[g] / len(rows) - w / total) <= 0.01
+    credits = Counter(r.credit_hour for r in rows)
+    assert all(abs(credits[c] / len(rows) - 0.25) <= 0.01 for c in range(1, 5))
+    assert abs(len(rows) / 4000 - 26) <= 1
