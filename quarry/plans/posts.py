@@ -249,7 +249,7 @@ def run_approx_distinct_posters_by_country(spark: SparkSession, tables_dir: str)
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over tables registered as views.
+# Expected results as DuckDB SQL over tables registered as views.
 # ---------------------------------------------------------------------------
 
 _STOP_LIST_SQL = ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS)

@@ -203,7 +203,7 @@ def run_model_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     return classification_report(test_predictions(rows, model))
 
 
-def run_model_reference_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_model_features_fitted_on_all_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, model = _trained(spark, tables_dir, fit_features_on_all=True)
     return classification_report(test_predictions(rows, model))
 
@@ -228,7 +228,7 @@ def run_stemmed_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over tables registered as views.
+# Expected results as DuckDB SQL over tables registered as views.
 # ---------------------------------------------------------------------------
 
 def _sql_list(words: list[str]) -> str:

@@ -319,7 +319,7 @@ def run_normalize_surnames(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over tables registered as views.
+# Expected results as DuckDB SQL over tables registered as views.
 # ---------------------------------------------------------------------------
 
 _TOTALS_CTE = """

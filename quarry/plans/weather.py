@@ -304,7 +304,7 @@ def run_approx_state_month_median_temp(spark: SparkSession, tables_dir: str) ->
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over tables registered as views, used by the
+# Expected results as DuckDB SQL over tables registered as views, used by the
 # tests. The extremes use the join-back formulation and an exact integer key,
 # so the window plan above is checked against an independent formulation.
 # ---------------------------------------------------------------------------
