@@ -81,6 +81,29 @@ def parse_posts(lines: DataFrame) -> DataFrame:
     return parsed_posts(lines).select(*POST_COLUMNS)
 
 
+def classified_lines(lines: DataFrame) -> DataFrame:
+    """Every non-empty line once, with ``status`` 'ok' (post fields filled) or 'bad'
+    (fields null), parsing each line once."""
+    v = F.col("value")
+
+    def with_status(d: Column) -> Column:
+        ok = _whole_object(v) & d.isNotNull()
+        fields = _post_fields(d)
+        return F.struct(*[F.when(ok, fields[c]).alias(c) for c in POST_COLUMNS[2:]],
+                        F.when(ok, "ok").otherwise("bad").alias("status"))
+
+    one = F.transform(F.array(F.try_parse_json(v)), with_status)
+    return (lines.where(v != "")
+            .select("member", "line_no", "value", F.explode(one).alias("p"))
+            .select("member", "line_no", "p.*", "value"))
+
+
+def write_parsed(lines: DataFrame, path: str) -> None:
+    """Replace ``path`` with the parsed lines in one pass, partitioned by status:
+    ``status=ok`` holds the posts and ``status=bad`` the quarantined lines."""
+    classified_lines(lines).write.mode("overwrite").partitionBy("status").parquet(path)
+
+
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """Lines that are neither empty nor one complete JSON object, with their position."""
     return classify_lines(lines).where(F.col("status") == "bad").select(
@@ -195,13 +218,13 @@ def load_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed_posts(load_lines(spark, tables_dir))
 
 
-def run_parse_posts(spark: SparkSession, tables_dir: str,
-                    quarantine_dir: str | None = None) -> DataFrame:
-    """Parse the archive, write unparsable lines to a quarantine folder, return the posts."""
-    lines = load_lines(spark, tables_dir)
-    quarantine_dir = quarantine_dir or job_path(spark, "posts", "quarantine")
-    quarantined_lines(lines).write.mode("overwrite").parquet(quarantine_dir)
-    return parse_posts(lines)
+def run_parse_posts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                    ) -> DataFrame:
+    """Parse the archive once into a table whose ``status=bad`` folder quarantines the
+    unparsable lines (with member and line_no), and return the posts."""
+    out_dir = out_dir or job_path(spark, "posts", "parsed")
+    write_parsed(load_lines(spark, tables_dir), out_dir)
+    return spark.read.parquet(out_dir).where(F.col("status") == "ok").select(*POST_COLUMNS)
 
 
 def run_top_favourites_post(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,3 +100,15 @@ def test_distinct_posters_exact_when_small(spark):
     got = {r.country_code: r.n_users_est for r in posts.approx_distinct_posters(p).collect()}
     assert got["AA"] == 40.0
     assert abs(got["BB"] - 3000) <= 0.15 * 3000
+
+
+def test_one_pass_write_splits_posts_and_quarantine(spark):
+    import tempfile
+
+    path = tempfile.mkdtemp(prefix="quarry-test-") + "/parsed"
+    values = ["", '{"id": 1', post(1, "US"), "[1]", post(2, "BR")]
+    posts.write_parsed(lines_df(spark, values), path)
+    table = spark.read.parquet(path)
+    ok = sorted(r.line_no for r in table.where("status = 'ok'").collect())
+    bad = sorted((r.line_no, r.value) for r in table.where("status = 'bad'").collect())
+    assert ok == [3, 5] and bad == [(2, '{"id": 1'), (4, "[1]")]
