@@ -94,25 +94,40 @@ def top_bigrams_by_label(rows: DataFrame, k: int = TOP_K) -> DataFrame:
         "label", "rank", "bigram", "n")
 
 
-# Light English suffix stemming (Porter's first step, as ordered rewrite rules):
-# plurals, then -eed/-ed/-ing, then a final y after a vowel-bearing stem.
-STEM_RULES = [
-    (r"sses$", "ss"),
-    (r"ies$", "i"),
-    (r"([^s])s$", "$1"),
-    (r"^(.*[aeiou].*[^aeiou])eed$", "$1ee"),
-    (r"^(.*[aeiouy].*?)(ed|ing)$", "$1"),
-    (r"(at|bl|iz)$", "$1e"),
-    (r"([^aeiouylsz])\1$", "$1"),
-    (r"^(.*[aeiou].*)y$", "$1i"),
-]
+# Vowels for the stemming rules below.
+_V = "aeiouy"
 
 
 def stem(token: Column) -> Column:
-    out = token
-    for pattern, replacement in STEM_RULES:
-        out = F.regexp_replace(out, pattern, replacement)
-    return out
+    """English stem by the first step of Porter's suffix-stripping algorithm (1980).
+
+    1a: sses -> ss, ies -> i, ss kept, s dropped. 1b: eed -> ee when the rest
+    holds a vowel followed by a consonant; ed or ing dropped when the rest holds a
+    vowel, and then at/bl/iz gain an e, a double consonant other than l, s or z
+    loses one letter, and a short consonant-vowel-consonant stem gains an e.
+    1c: a final y after a vowel-bearing stem becomes i. All rules are native
+    column expressions, evaluated in the JVM.
+    """
+    t = token
+    s1a = (F.when(t.endswith("sses"), F.regexp_replace(t, "sses$", "ss"))
+           .when(t.endswith("ies"), F.regexp_replace(t, "ies$", "i"))
+           .when(t.endswith("ss"), t)
+           .when(t.endswith("s"), F.regexp_replace(t, "s$", ""))
+           .otherwise(t))
+    before_eed = F.regexp_extract(s1a, "^(.*)eed$", 1)
+    before_suffix = F.regexp_extract(s1a, "^(.*?)(ed|ing)$", 1)
+    fixed = (F.when(before_suffix.rlike("(at|bl|iz)$"), F.concat(before_suffix, F.lit("e")))
+             .when(before_suffix.rlike(f"([^{_V}lsz])\\1$"),
+                   F.regexp_replace(before_suffix, ".$", ""))
+             .when(before_suffix.rlike(f"^[^{_V}]*[{_V}][^{_V}wx]$"),
+                   F.concat(before_suffix, F.lit("e")))
+             .otherwise(before_suffix))
+    s1b = (F.when(s1a.endswith("eed"),
+                  F.when(before_eed.rlike(f"[{_V}][^{_V}]"),
+                         F.regexp_replace(s1a, "eed$", "ee")).otherwise(s1a))
+           .when(s1a.rlike("(ed|ing)$") & before_suffix.rlike(f"[{_V}]"), fixed)
+           .otherwise(s1a))
+    return F.when(s1b.rlike(f"[{_V}].*y$"), F.regexp_replace(s1b, "y$", "i")).otherwise(s1b)
 
 
 def stemmed_text(rows: DataFrame) -> DataFrame:

@@ -119,3 +119,15 @@ def test_classifier_learns_separable_text(spark):
     p = pred.collect()
     assert all(abs(r.p0 + r.p1 - 1) < 1e-9 and (r.prediction == (1.0 if r.p1 > 0.5 else 0.0))
                for r in p)
+
+
+def test_stemming_follows_porter_step_one(spark):
+    cases = {"caresses": "caress", "ponies": "poni", "ties": "ti", "caress": "caress",
+             "cats": "cat", "feed": "feed", "agreed": "agree", "plastered": "plaster",
+             "bled": "bled", "motoring": "motor", "sing": "sing", "conflated": "conflate",
+             "troubled": "trouble", "sized": "size", "hopping": "hop", "tanned": "tan",
+             "falling": "fall", "hissing": "hiss", "fizzed": "fizz", "failing": "fail",
+             "filing": "file", "happy": "happi", "sky": "sky", "cat": "cat", "add": "add"}
+    df = spark.createDataFrame([(w,) for w in cases], "w string")
+    got = {r.w: r.s for r in df.select("w", sentiment.stem(F.col("w")).alias("s")).collect()}
+    assert got == cases
