@@ -88,3 +88,39 @@ def test_split_shares_per_label(spark):
     train = {r.label: r.n for r in sentiment.run_train_label_counts(spark, tables_dir).collect()}
     for label, n in balance.items():
         assert abs(train[label] - 0.7 * n) <= 0.01 * n
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_canonical_json_round_trips_every_line(spark, folder):
+    import json
+
+    tables_dir = os.path.join(DATA_DIR, folder)
+    raw = {(r.member, r.line_no): r.value for r in posts.load_lines(spark, tables_dir).collect()}
+    rows = posts.run_post_json_canonical(spark, tables_dir).collect()
+    accepted = 0
+    for r in rows:
+        assert json.loads(r.canonical) == json.loads(raw[(r.member, r.line_no)])
+        keys = [k for k in json.loads(r.canonical)]
+        assert keys == sorted(keys)
+        accepted += 1
+    parsed = duck_over(tables_dir).execute(
+        f"SELECT COUNT(*) FROM ({posts.PARSED_POSTS_SQL})").fetchall()[0][0]
+    assert accepted == parsed
+
+
+def test_shuffled_export_holds_every_row_once(spark):
+    from quarry.plans import synthetic
+    from quarry.sources.tables import job_path
+
+    tables_dir = os.path.join(DATA_DIR, "sf0.001")
+    out = synthetic.run_shuffle_courses(spark, tables_dir, seed=5).collect()
+    original = spark.read.parquet(os.path.join(tables_dir, "course_grades.parquet")).collect()
+    assert sorted(r.position for r in out) == list(range(1, len(original) + 1))
+    assert sorted(tuple(r)[1:] for r in out) == sorted(tuple(r) for r in original)
+    folder = job_path(spark, "students", "shuffled_courses")
+    files = [f for f in os.listdir(folder) if f.endswith(".csv")]
+    assert len(files) == 1
+    with open(os.path.join(folder, files[0])) as fh:
+        lines = fh.read().splitlines()
+    assert lines[0].startswith("position,") and [int(x.split(",")[0]) for x in lines[1:]] == \
+        list(range(1, len(original) + 1))
