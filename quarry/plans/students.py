@@ -32,7 +32,6 @@ REGISTER_COLUMNS = ["sid", "sex", "lname", "llname", "fname", "lfname", "dob"]
 TABLE_SCHEMA = [("sid", "bigint"), ("sex", "tinyint"), ("lname", "string"),
                 ("llname", "string"), ("fname", "string"), ("lfname", "string"),
                 ("dob", "date"), ("gpa", "decimal(3,2)")]
-SEARCH_COLUMNS = ["no", "fname", "lname", "sex", "age", "gpa"]
 DEFAULT_AS_OF = dt.date(2024, 1, 1)
 # Sort keys a search may ask for; anything else sorts by lower-case last name.
 SEARCH_ORDERS = {"fname": "lfname", "age": "age", "gpa": "gpa"}
