@@ -31,6 +31,7 @@ JOBS: dict[str, Job] = {
     "approx_top_countries": posts.run_approx_top_countries,
     "approx_top_post_words": posts.run_approx_top_post_words,
     "approx_distinct_posters_by_country": posts.run_approx_distinct_posters_by_country,
+    "posts_quarantine_counts": posts.run_posts_quarantine_counts,
     "wine_summary": wine.run_wine_summary,
     "wine_color_counts": wine.run_wine_color_counts,
     "wine_acidity_plus_100": wine.run_wine_acidity_plus_100,

@@ -227,6 +227,21 @@ def run_parse_posts(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.parquet(out_dir).where(F.col("status") == "ok").select(*POST_COLUMNS)
 
 
+def quarantine_counts(parsed: DataFrame) -> DataFrame:
+    """Quarantined (unparsable, non-empty) lines per archive member, from a table
+    written by ``write_parsed``; members without such lines are absent."""
+    return (parsed.where(F.col("status") == "bad").groupBy("member")
+            .agg(F.count(F.lit(1)).alias("n_quarantined")))
+
+
+def run_posts_quarantine_counts(spark: SparkSession, tables_dir: str,
+                                out_dir: str | None = None) -> DataFrame:
+    """Parse the archive in one pass and count the quarantined lines per member."""
+    out_dir = out_dir or job_path(spark, "posts", "parsed")
+    write_parsed(load_lines(spark, tables_dir), out_dir)
+    return quarantine_counts(spark.read.parquet(out_dir))
+
+
 def run_top_favourites_post(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_favourites_post(load_posts(spark, tables_dir))
 
@@ -277,19 +292,25 @@ def run_approx_distinct_posters_by_country(spark: SparkSession, tables_dir: str)
 
 _STOP_LIST_SQL = ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS)
 
-PARSED_POSTS_SQL = """
-SELECT member, line_no,
-       CAST(json_extract(value, '$.id') AS BIGINT) AS id,
-       json_extract_string(value, '$.created_at') AS created_at,
-       json_extract_string(value, '$.lang') AS lang,
-       json_extract_string(value, '$.text') AS text,
-       CAST(json_extract(value, '$.user.id') AS BIGINT) AS user_id,
-       json_extract_string(value, '$.user.screen_name') AS screen_name,
-       CAST(json_extract(value, '$.user.favourites_count') AS BIGINT) AS favourites_count,
-       json_extract_string(value, '$.place.country_code') AS country_code,
-       CAST(json_extract(value, '$.quoted_status.id') AS BIGINT) AS quoted_id
+# Lines that are not valid JSON become NULL before any JSON function reads them.
+_VALID_LINES_SQL = """
+SELECT member, line_no, CASE WHEN value <> '' AND json_valid(value) THEN value END AS v
 FROM post_lines
-WHERE value <> '' AND json_valid(value) AND json_type(value) = 'OBJECT'
+"""
+
+PARSED_POSTS_SQL = f"""
+SELECT member, line_no,
+       CAST(json_extract(v, '$.id') AS BIGINT) AS id,
+       json_extract_string(v, '$.created_at') AS created_at,
+       json_extract_string(v, '$.lang') AS lang,
+       json_extract_string(v, '$.text') AS text,
+       CAST(json_extract(v, '$.user.id') AS BIGINT) AS user_id,
+       json_extract_string(v, '$.user.screen_name') AS screen_name,
+       CAST(json_extract(v, '$.user.favourites_count') AS BIGINT) AS favourites_count,
+       json_extract_string(v, '$.place.country_code') AS country_code,
+       CAST(json_extract(v, '$.quoted_status.id') AS BIGINT) AS quoted_id
+FROM ({_VALID_LINES_SQL})
+WHERE v IS NOT NULL AND json_type(v) = 'OBJECT'
 """
 
 _COUNTED_CTE = f"""
@@ -350,6 +371,14 @@ SELECT country_code, CAST(COUNT(DISTINCT user_id) AS DOUBLE) AS n_users
 FROM counted GROUP BY country_code
 """
 
+POSTS_QUARANTINE_COUNTS_SQL = f"""
+SELECT l.member, COUNT(*) AS n_quarantined
+FROM post_lines l LEFT JOIN ({PARSED_POSTS_SQL}) p
+  ON p.member = l.member AND p.line_no = l.line_no
+WHERE l.value <> '' AND p.line_no IS NULL
+GROUP BY l.member
+"""
+
 COUNTRY_COUNTS_SQL = f"""
 WITH {_COUNTED_CTE}
 SELECT country_code, COUNT(*) AS n_posts FROM counted GROUP BY country_code
