@@ -1,47 +1,64 @@
 """A replay-safe sink for streaming aggregates, and readers of its current state.
 
-Each micro-batch of updated rows is written to its own folder ``batch_id=<n>`` under
-the sink path. Spark's checkpoint decides which batch ids are committed; a batch
-that is replayed after a failure overwrites its own folder, so rows are never
-written twice. The current result is the row of the highest batch id for each key.
+Each micro-batch writes the whole current result to its own folder
+``batch_id=<n>``: the snapshot of batch n-1 with the keys updated in batch n
+replaced by their new rows. Work per batch is bounded by the size of the result,
+not by the number of batches so far. Spark's checkpoint decides which batch ids
+are committed, and batch ids are consecutive; a batch replayed after a failure
+rebuilds its folder from the same predecessor and overwrites it, so nothing is
+counted twice. Readers take the highest batch id.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def changelog_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch to ``<path>/batch_id=<id>``."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return write
+def snapshot_path(path: str, batch_id: int) -> str:
+    return f"{path}/batch_id={batch_id}"
+
 
+def snapshot_writer(path: str, keys: Sequence[str],
+                    after: Callable[[SparkSession, str, int], None] | None = None,
+                    ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function for an update-mode aggregate keyed by ``keys``.
 
-def _read(spark: SparkSession, path: str, schema: str | None) -> DataFrame:
-    reader = spark.read
-    if schema:
-        reader = reader.schema(f"{schema}, batch_id bigint")
-    return reader.parquet(path)
+    ``after(spark, snapshot_folder, batch_id)`` runs once the snapshot is written,
+    for results derived from the whole current state.
+    """
+    def write(updates: DataFrame, batch_id: int) -> None:
+        spark = updates.sparkSession
+        # The batch is used twice below; keep it so the stateful step runs once.
+        updates = updates.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            current = updates
+            if batch_id > 0:
+                previous = spark.read.schema(updates.schema).parquet(
+                    snapshot_path(path, batch_id - 1))
+                current = (previous.join(updates.select(*keys), list(keys), "left_anti")
+                           .unionByName(updates))
+            current.write.mode("overwrite").parquet(snapshot_path(path, batch_id))
+        finally:
+            updates.unpersist()
+        if after is not None:
+            after(spark, snapshot_path(path, batch_id), batch_id)
+    return write
 
 
-def latest_by_key(spark: SparkSession, path: str, keys: Sequence[str],
-                  schema: str | None = None, before: int | None = None) -> DataFrame:
-    """For each key, the row of the highest batch id (below ``before`` when given)."""
-    log = _read(spark, path, schema)
-    if before is not None:
-        log = log.where(F.col("batch_id") < before)
-    values = [c for c in log.columns if c not in (*keys, "batch_id")]
-    newest = log.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def result_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """Writes a whole derived result as the batch's folder under ``path``."""
+    def write(result: DataFrame, batch_id: int) -> None:
+        result.write.mode("overwrite").parquet(snapshot_path(path, batch_id))
+    return write
 
 
 def latest_snapshot(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All rows of the highest batch id: for sinks that write a whole result per batch."""
-    log = _read(spark, path, schema)
-    top = log.agg(F.max("batch_id").alias("_b"))
-    return log.join(top, F.col("batch_id") == F.col("_b")).drop("_b", "batch_id")
+    """The rows of the highest batch id under ``path``."""
+    reader = spark.read.schema(f"{schema}, batch_id bigint") if schema else spark.read
+    log = reader.parquet(path)
+    newest = log.select(F.max("batch_id")).collect()[0][0]
+    return log.where(F.col("batch_id") == newest).drop("batch_id")

@@ -2,8 +2,8 @@
 
 Each landing file holds rows ``(member, line_no, value)`` of one member. Parsing is
 shared with the batch jobs. Counts and the top record are Spark streaming
-aggregations whose state lives in the checkpoint; their updates go to a
-replay-safe changelog.
+aggregations whose state lives in the checkpoint; each micro-batch writes a
+replay-safe snapshot of the current result.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.plans.posts import counted_countries, parsed_posts, quarantined_lines
-from quarry.streaming.changelog import changelog_writer, latest_by_key
+from quarry.streaming.changelog import latest_snapshot, snapshot_writer
 
 LINE_SCHEMA = "member string, line_no bigint, value string"
 # created_at looks like 'Tue Jul 04 13:22:01 +0000 2023'; the weekday is skipped.
@@ -26,9 +26,10 @@ def member_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
             .parquet(landing_dir))
 
 
-def _start(frame: DataFrame, checkpoint_dir: str, sink_dir: str, until_caught_up: bool,
-           interval: str) -> StreamingQuery:
-    writer = (frame.writeStream.outputMode("update").foreachBatch(changelog_writer(sink_dir))
+def _start(frame: DataFrame, keys: list[str], checkpoint_dir: str, sink_dir: str,
+           until_caught_up: bool, interval: str) -> StreamingQuery:
+    writer = (frame.writeStream.outputMode("update")
+              .foreachBatch(snapshot_writer(sink_dir, keys))
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(
         processingTime=interval)
@@ -54,7 +55,8 @@ def country_counts_stream(spark: SparkSession, landing_dir: str, sink_dir: str,
     posts = parsed_posts(member_stream(spark, landing_dir))
     counts = counted_countries(posts).groupBy("country_code").agg(
         F.count(F.lit(1)).alias("n_posts"))
-    return _start(counts, checkpoint_dir, sink_dir, until_caught_up, interval)
+    return _start(counts, ["country_code"], checkpoint_dir, sink_dir, until_caught_up,
+                  interval)
 
 
 def created_hour(created_at: str = "created_at"):
@@ -74,7 +76,7 @@ def hourly_counts_stream(spark: SparkSession, landing_dir: str, sink_dir: str,
     counts = (posts.where(F.col("ts").isNotNull()).withWatermark("ts", lateness)
               .groupBy(F.window("ts", "1 hour")).agg(F.count(F.lit(1)).alias("n_posts"))
               .select(F.col("window.start").alias("hour_start"), "n_posts"))
-    return _start(counts, checkpoint_dir, sink_dir, until_caught_up, interval)
+    return _start(counts, ["hour_start"], checkpoint_dir, sink_dir, until_caught_up, interval)
 
 
 def top_favourites_stream(spark: SparkSession, landing_dir: str, sink_dir: str,
@@ -93,19 +95,19 @@ def top_favourites_stream(spark: SparkSession, landing_dir: str, sink_dir: str,
         "favourites_count", "value")).alias("best"))
     keyed = best.select(F.lit(0).alias("k"), "best.member", "best.line_no", "best.id",
                         "best.favourites_count", "best.value")
-    return _start(keyed, checkpoint_dir, sink_dir, until_caught_up, interval)
+    return _start(keyed, ["k"], checkpoint_dir, sink_dir, until_caught_up, interval)
 
 
 def current_country_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return latest_by_key(spark, sink_dir, ["country_code"], "country_code string, n_posts bigint")
+    return latest_snapshot(spark, sink_dir, "country_code string, n_posts bigint")
 
 
 def current_hourly_counts(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return latest_by_key(spark, sink_dir, ["hour_start"], "hour_start timestamp, n_posts bigint")
+    return latest_snapshot(spark, sink_dir, "hour_start timestamp, n_posts bigint")
 
 
 def current_top_favourites(spark: SparkSession, sink_dir: str) -> DataFrame:
-    return latest_by_key(
-        spark, sink_dir, ["k"],
+    return latest_snapshot(
+        spark, sink_dir,
         "k int, member string, line_no bigint, id bigint, favourites_count bigint, value string",
     ).drop("k")

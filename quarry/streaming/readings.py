@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.plans.weather import (
     PRCP_SUM_TYPE, parse_readings, stability_from_totals, state_monthly_means_from_totals,
     us_stations)
-from quarry.streaming.changelog import changelog_writer, latest_by_key, latest_snapshot
+from quarry.streaming.changelog import latest_snapshot, result_writer, snapshot_writer
 
 LINE_SCHEMA = "source string, line_no bigint, value string"
 TOTALS_SCHEMA = ("STATE string, MONTH int, temp_sum decimal(18,1), prcp_sum decimal(38,10), "
@@ -68,27 +68,24 @@ def maintain_state_totals(spark: SparkSession, landing_dir: str, stations: DataF
                           interval: str = "1 minute") -> StreamingQuery:
     """Keep per-state monthly totals current; optionally also the stability ranking.
 
-    Updated totals of each micro-batch go to a changelog. With ``stability_dir``,
-    the ranking is recomputed from the current totals after every batch and written
-    as that batch's snapshot.
+    Each micro-batch writes a snapshot of the totals. With ``stability_dir``, the
+    ranking is recomputed from that snapshot (one row per state and month) and
+    written as the batch's ranking.
     """
     updates = streaming_state_totals(line_stream(spark, landing_dir), stations)
-    write_totals = changelog_writer(totals_dir)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        write_totals(batch, batch_id)
-        if stability_dir:
-            totals = latest_by_key(spark, totals_dir, ["STATE", "MONTH"], TOTALS_SCHEMA)
-            changelog_writer(stability_dir)(stability_from_totals(totals), batch_id)
+    def rank(session: SparkSession, snapshot: str, batch_id: int) -> None:
+        totals = session.read.schema(TOTALS_SCHEMA).parquet(snapshot)
+        result_writer(stability_dir)(stability_from_totals(totals), batch_id)
 
-    writer = (updates.writeStream.outputMode("update").foreachBatch(on_batch)
+    write = snapshot_writer(totals_dir, ["STATE", "MONTH"], rank if stability_dir else None)
+    writer = (updates.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint_dir))
     return _trigger(writer, until_caught_up, interval).start()
 
 
 def current_state_means(spark: SparkSession, totals_dir: str) -> DataFrame:
-    totals = latest_by_key(spark, totals_dir, ["STATE", "MONTH"], TOTALS_SCHEMA)
-    return state_monthly_means_from_totals(totals)
+    return state_monthly_means_from_totals(latest_snapshot(spark, totals_dir, TOTALS_SCHEMA))
 
 
 def current_stability(spark: SparkSession, stability_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import tempfile
 
 from quarry.streaming import posts as post_streams
 from quarry.streaming import readings as reading_streams
-from quarry.streaming.changelog import changelog_writer, latest_by_key
+from quarry.streaming.changelog import latest_snapshot, snapshot_writer
 
 LINE_SCHEMA = "member string, line_no bigint, value string"
 
@@ -29,14 +29,15 @@ def run(query):
     assert query.exception() is None
 
 
-def test_changelog_replay_overwrites_its_batch(spark):
+def test_snapshots_merge_updates_and_replays_overwrite(spark):
     path = tempfile.mkdtemp(prefix="quarry-test-") + "/log"
-    write = changelog_writer(path)
+    write = snapshot_writer(path, ["k"])
     write(spark.createDataFrame([("a", 1), ("b", 1)], "k string, n long"), 0)
     write(spark.createDataFrame([("a", 2)], "k string, n long"), 1)
     write(spark.createDataFrame([("a", 2)], "k string, n long"), 1)
-    got = sorted(tuple(r) for r in latest_by_key(spark, path, ["k"], "k string, n long").collect())
-    assert got == [("a", 2), ("b", 1)]
+    write(spark.createDataFrame([("c", 5)], "k string, n long"), 2)
+    got = sorted(tuple(r) for r in latest_snapshot(spark, path, "k string, n long").collect())
+    assert got == [("a", 2), ("b", 1), ("c", 5)]
 
 
 def test_hourly_counts_keep_posts_up_to_an_hour_late(spark):
