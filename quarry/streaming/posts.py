@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.plans.posts import counted_countries, parsed_posts, quarantined_lines
-from quarry.streaming.changelog import latest_snapshot, snapshot_writer
+from quarry.streaming.snapshots import latest_snapshot, snapshot_writer
 
 LINE_SCHEMA = "member string, line_no bigint, value string"
 # created_at looks like 'Tue Jul 04 13:22:01 +0000 2023'; the weekday is skipped.

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.plans.weather import (
     PRCP_SUM_TYPE, parse_readings, stability_from_totals, state_monthly_means_from_totals,
     us_stations)
-from quarry.streaming.changelog import latest_snapshot, result_writer, snapshot_writer
+from quarry.streaming.snapshots import latest_snapshot, result_writer, snapshot_writer
 
 LINE_SCHEMA = "source string, line_no bigint, value string"
 TOTALS_SCHEMA = ("STATE string, MONTH int, temp_sum decimal(18,1), prcp_sum decimal(38,10), "

@@ -7,7 +7,7 @@ import tempfile
 
 from quarry.streaming import posts as post_streams
 from quarry.streaming import readings as reading_streams
-from quarry.streaming.changelog import latest_snapshot, snapshot_writer
+from quarry.streaming.snapshots import latest_snapshot, snapshot_writer
 
 LINE_SCHEMA = "member string, line_no bigint, value string"
 
