@@ -10,7 +10,8 @@ Plan shape:
   two-decimal value is rounded half up in integer arithmetic.
 * The published table is partitioned by ``sex`` and by a hash bucket of ``sid``,
   sorted by ``llname`` within files (Parquet min/max statistics skip row groups) and
-  carries a bloom filter on ``lfname``. A refresh rewrites only the buckets whose
+  carries bloom filters on ``lfname`` and ``dob`` for equality lookups; ``gpa`` and
+  ``dob`` ranges use the row-group min/max statistics. A refresh rewrites only the buckets whose
   students it touches.
 * Searches are ``ORDER BY ... LIMIT`` (each task keeps ``limit`` rows) followed by
   numbering of at most ``limit`` rows.
@@ -111,6 +112,7 @@ def _write_student_table(rows: DataFrame, path: str, buckets: int,
      .write.mode("overwrite")
      .option("partitionOverwriteMode", _overwrite_mode(only_present_buckets))
      .option("parquet.bloom.filter.enabled#lfname", "true")
+     .option("parquet.bloom.filter.enabled#dob", "true")
      .partitionBy("sex", "sid_bucket").parquet(path))
 
 
