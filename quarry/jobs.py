@@ -19,7 +19,7 @@ JOBS: dict[str, Job] = {
     "temperature_stability": weather.run_temperature_stability,
     "stability_rank": weather.run_stability_rank,
     "station_reading_counts": weather.run_station_reading_counts,
-    "state_month_median_temp": weather.run_approx_state_month_median_temp,
+    "state_month_median_temp": weather.run_state_month_median_temp,
     "parse_posts": posts.run_parse_posts,
     "top_favourites_post": posts.run_top_favourites_post,
     "most_frequent_country": posts.run_most_frequent_country,

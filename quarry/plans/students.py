@@ -9,10 +9,10 @@ Plan shape:
 * GPA is exact: the unrounded value is a ratio of exact sums, and the stored
   two-decimal value is rounded half up in integer arithmetic.
 * The published table is partitioned by ``sex`` and by a hash bucket of ``sid``,
-  sorted by ``llname`` within files (Parquet min/max statistics skip row groups) and
-  carries bloom filters on ``lfname`` and ``dob`` for equality lookups; ``gpa`` and
-  ``dob`` ranges use the row-group min/max statistics. A refresh rewrites only the buckets whose
-  students it touches.
+  sorted by ``llname`` within files (Parquet min/max statistics skip row groups),
+  and carries bloom filters on ``lfname`` and ``dob`` for equality lookups; ``gpa``
+  and ``dob`` ranges use the row-group statistics. A refresh rewrites only the
+  buckets whose students it touches.
 * Searches are ``ORDER BY ... LIMIT`` (each task keeps ``limit`` rows) followed by
   numbering of at most ``limit`` rows.
 """

@@ -298,7 +298,7 @@ def run_station_reading_counts(spark: SparkSession, tables_dir: str) -> DataFram
                                   load_stations(spark, tables_dir))
 
 
-def run_approx_state_month_median_temp(spark: SparkSession, tables_dir: str) -> DataFrame:
+def run_state_month_median_temp(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state_month_median_temp(load_readings(spark, tables_dir),
                                    load_stations(spark, tables_dir))
 
