@@ -12,6 +12,7 @@ from quarry.plans import posts
 
 
 def post(i, code=None, fav=1, user=1, text="hello world", place=True):
+    # A made-up post for the test.
     doc = {"id": 1676018990226341888 + i, "created_at": "Tue Jul 04 13:22:01 +0000 2023",
            "text": text, "lang": "en",
            "user": {"id": user, "screen_name": f"u{user}", "favourites_count": fav},
@@ -25,6 +26,7 @@ def lines_df(spark, values, member="m_00:00"):
 
 
 def test_lines_are_classified(spark):
+    # Deliberately broken lines, made up for the test.
     values = ["", '{"id": 1', "[1, 2]", '{"id": 1} x', post(0), "  " + post(1) + " "]
     got = [r.status for r in posts.classify_lines(lines_df(spark, values)).orderBy("line_no")
            .collect()]
@@ -106,6 +108,7 @@ def test_one_pass_write_splits_posts_and_quarantine(spark):
     import tempfile
 
     path = tempfile.mkdtemp(prefix="quarry-test-") + "/parsed"
+    # Deliberately broken lines, made up for the test.
     values = ["", '{"id": 1', post(1, "US"), "[1]", post(2, "BR")]
     posts.write_parsed(lines_df(spark, values), path)
     table = spark.read.parquet(path)

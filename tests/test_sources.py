@@ -63,6 +63,7 @@ def test_text_lines_and_json(spark, folder):
 
 
 def test_zip_members_are_read_in_parallel_with_line_numbers(spark, folder):
+    # A made-up archive for the test.
     with zipfile.ZipFile(f"{folder}/a.zip", "w") as z:
         z.writestr("day/day_00:00", '{"a": 1}\n\n{"a": 2}\n')
         z.writestr("day/day_01:00", '{"a": 3}\n')

@@ -46,6 +46,7 @@ def test_hourly_counts_keep_posts_up_to_an_hour_late(spark):
     arrive(spark, landing, "h13", [post(1, "Tue Jul 04 13:10:00 +0000 2023"),
                                    post(2, "Tue Jul 04 13:50:00 +0000 2023"), ""])
     run(post_streams.hourly_counts_stream(spark, landing, sink, ckpt))
+    # The last line of this member is deliberately broken (made up for the test).
     arrive(spark, landing, "h14", [post(3, "Tue Jul 04 14:05:00 +0000 2023"),
                                    post(4, "Tue Jul 04 13:59:00 +0000 2023"), "{bad"])
     arrive(spark, landing, "h15", [post(5, "Tue Jul 04 15:30:00 +0000 2023")])

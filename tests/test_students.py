@@ -17,6 +17,7 @@ GRADES = "sid bigint, cid string, credit_hour int, grade_point decimal(3,2)"
 
 
 def person(sid, fname="Ann", lname="Lee", sex=0, dob=dt.date(2000, 1, 1)):
+    # A made-up student for the test.
     return (sid, sex, lname, lname.lower(), fname, fname.lower(), dob)
 
 

@@ -11,7 +11,7 @@ HEADER = "STN--- WBAN   YEARMODA    TEMP"
 
 
 def line(usaf: str, date: str, temp: str, prcp: str, pad: str = "  ") -> str:
-    """A 22-token summary line with uneven spacing."""
+    """A 22-token summary line with uneven spacing, made up for the test."""
     fill = ["21", "57.7", "24", "1029.0", "24", "9999.9", "24", "6.9", "24", "3.5", "24",
             "16.1", "999.9", "75.0", "62.4*"]
     toks = [usaf, "99999", date, temp] + fill + [prcp, "999.9", "110000"]
