@@ -35,10 +35,16 @@ def write_text_lines(lines: DataFrame, path: str, column: str = "line") -> None:
 
 
 def key_violations(df: DataFrame, key: str) -> DataFrame:
-    """Rows of the key check: null keys and keys held by two or more different rows."""
-    distinct = df.dropDuplicates()
-    return (distinct.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col(key).isNull() | (F.col("n") > 1)))
+    """Keys that are null or held by two or more different rows (exact copies allowed).
+
+    One grouped aggregate: a key is violated when the smallest and largest whole
+    row under it differ. Minimum and maximum combine map-side, so a key with very
+    many rows is reduced before the exchange.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    spans = df.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    return (spans.where(F.col(key).isNull() | ~F.col("_lo").eqNullSafe(F.col("_hi")))
+            .select(key, "_lo", "_hi"))
 
 
 def publish_table(df: DataFrame, path: str, key: str, partition_by: Sequence[str] = (),

@@ -113,3 +113,12 @@ def test_relational_helpers(spark):
     got = sql_over_views(spark, "SELECT g, COUNT(*) AS n FROM t WHERE g IS NOT NULL GROUP BY g",
                          t=df)
     assert sorted(tuple(r) for r in got.collect()) == [("a", 3), ("b", 1)]
+
+
+def test_key_violations_allow_copies_with_nulls(spark):
+    from quarry.sources.sinks import key_violations
+
+    df = spark.createDataFrame([(1, None), (1, None), (2, "a"), (2, "b"), (None, "c"), (3, "d")],
+                               "k long, v string")
+    assert sorted((r.k is None, r.k) for r in key_violations(df, "k").collect()) == [
+        (False, 2), (True, None)]
