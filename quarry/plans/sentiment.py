@@ -10,6 +10,7 @@ rows per label and task before the exchange.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -207,9 +208,19 @@ def run_train_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _trained(spark: SparkSession, tables_dir: str, fit_features_on_all: bool = False,
              ) -> tuple[DataFrame, PipelineModel]:
-    rows = load_prepared(spark, tables_dir).cache()
-    name = "model_all_rows_features" if fit_features_on_all else "model"
-    model = train_model(rows, fit_features_on_all, job_path(spark, "sentiment", name))
+    """Prepared rows and the fitted (and saved) model.
+
+    The rows are kept in memory or on disk only while the model is fitted, which
+    reads them once per optimisation step; the results returned afterwards
+    recompute the test rows from the tables.
+    """
+    rows = load_prepared(spark, tables_dir)
+    kept = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        name = "model_all_rows_features" if fit_features_on_all else "model"
+        model = train_model(kept, fit_features_on_all, job_path(spark, "sentiment", name))
+    finally:
+        kept.unpersist()
     return rows, model
 
 
