@@ -4,6 +4,7 @@
     python -m quarry run top_countries /data/tables --show 10
     python -m quarry run student_gpa /data/tables --out /data/out/gpa --format parquet
     python -m quarry list
+    python -m quarry stream post_country_counts --landing /in --out /out --checkpoint /ckpt
 """
 
 from __future__ import annotations
@@ -14,6 +15,29 @@ import sys
 from pyspark.sql import SparkSession
 
 from quarry.jobs import JOBS
+from quarry.sources.tables import read_table
+from quarry.streaming import posts as post_streams
+from quarry.streaming import readings as reading_streams
+
+STREAMS = ["readings_ingest", "state_means", "temperature_stability", "post_country_counts",
+           "post_hourly_counts", "post_top_favourites", "post_quarantine"]
+
+
+def start_stream(spark: SparkSession, name: str, args: argparse.Namespace):
+    common = dict(until_caught_up=args.once, interval=args.interval)
+    if name == "readings_ingest":
+        return reading_streams.ingest_readings(spark, args.landing, args.out, args.checkpoint,
+                                               **common)
+    if name in ("state_means", "temperature_stability"):
+        stations = read_table(spark, args.tables_dir, "stations")
+        ranking = args.out + "_ranking" if name == "temperature_stability" else None
+        return reading_streams.maintain_state_totals(spark, args.landing, stations, args.out,
+                                                     args.checkpoint, ranking, **common)
+    starters = {"post_country_counts": post_streams.country_counts_stream,
+                "post_hourly_counts": post_streams.hourly_counts_stream,
+                "post_top_favourites": post_streams.top_favourites_stream,
+                "post_quarantine": post_streams.quarantine_stream}
+    return starters[name](spark, args.landing, args.out, args.checkpoint, **common)
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -26,10 +50,23 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result here instead of printing it")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--show", type=int, default=20, help="rows to print without --out")
+    stream = sub.add_parser("stream", help="run one streaming job")
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--landing", required=True, help="folder where input files arrive")
+    stream.add_argument("--out", required=True, help="result folder")
+    stream.add_argument("--checkpoint", required=True, help="checkpoint folder")
+    stream.add_argument("--tables-dir", dest="tables_dir",
+                        help="folder holding stations.parquet (state means and stability)")
+    stream.add_argument("--once", action="store_true", help="process what is there and stop")
+    stream.add_argument("--interval", default="1 minute", help="polling interval")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(sorted(JOBS)))
         return 0
+    if args.command == "stream":
+        spark = SparkSession.builder.appName(f"quarry-{args.job}").getOrCreate()
+        start_stream(spark, args.job, args).awaitTermination()
+        return 0
     spark = SparkSession.builder.appName(f"quarry-{args.job}").getOrCreate()
     result = JOBS[args.job](spark, args.tables_dir)
     if args.out:
