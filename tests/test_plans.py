@@ -68,3 +68,11 @@ def test_top_terms_limit_rows_before_the_exchange(spark):
     plan = plan_of(JOBS["sentiment_top_terms_by_label"](spark,
                                                          os.path.join(DATA_DIR, "sf0.001")))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_readings_are_aggregated_before_the_catalog_join(spark):
+    plan = plan_of(JOBS["state_monthly_means"](spark, os.path.join(DATA_DIR, "sf0.001")))
+    join = min(i for i in (plan.find("BroadcastHashJoin"), plan.find("SortMergeJoin")) if i >= 0)
+    first_partial = plan.rfind("partial_sum(UnscaledValue(temp")
+    # Plans print from the root down: the per-station partial sum sits below the join.
+    assert 0 <= join < first_partial
