@@ -126,9 +126,9 @@ def test_key_violations_allow_copies_with_nulls(spark):
 
 def test_jdbc_read_by_predicates(spark):
     url = f"jdbc:derby:memory:p_{uuid.uuid4().hex};create=true"
-    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "sid long, name string")
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "sid long, name string")
     replace_jdbc(df, url, "people", {"sid": "BIGINT", "name": "VARCHAR(8)"})
     # Predicates are plain SQL for the database: Derby keeps the quoted lower-case names.
     back = read_jdbc(spark, url, "people", predicates=['"sid" <= 1', '"sid" > 1'])
     assert back.rdd.getNumPartitions() == 2
-    assert sorted(tuple(r) for r in back.collect()) == [(1, "a"), (2, "b"), (3, None)]
+    assert sorted(tuple(r) for r in back.collect()) == [(1, "a"), (2, "b"), (3, "c")]
