@@ -149,6 +149,18 @@ def train_model(rows: DataFrame, fit_features_on_all: bool = False,
     return model
 
 
+def load_model(path: str) -> PipelineModel:
+    """A model saved by ``train_model``, for scoring new rows later."""
+    return PipelineModel.load(path)
+
+
+def score_texts(model: PipelineModel, labelled: DataFrame,
+                stop_words: list[str] | None = None) -> DataFrame:
+    """Scores rows shaped like the labelled posts with a fitted model: id, label,
+    margin, class probabilities and prediction; rows are cleaned the same way."""
+    return scored(model, prepared(labelled, stop_words), ["id", "label"])
+
+
 def test_predictions(rows: DataFrame, model: PipelineModel) -> DataFrame:
     return scored(model, rows.where(F.col("split") == "test"), ["id", "label"])
 

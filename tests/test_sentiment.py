@@ -131,3 +131,22 @@ def test_stemming_follows_porter_step_one(spark):
     df = spark.createDataFrame([(w,) for w in cases], "w string")
     got = {r.w: r.s for r in df.select("w", sentiment.stem(F.col("w")).alias("s")).collect()}
     assert got == cases
+
+
+def test_saved_model_scores_like_the_fitted_one(spark):
+    import tempfile
+
+    rng = random.Random(5)
+    rows = []
+    for i in range(300):
+        positive = i % 2 == 0
+        # Made-up short posts for the test.
+        words = rng.sample(["great", "love", "nice"] if positive else ["awful", "hate", "bad"], 2)
+        rows.append((4 if positive else 0, i, "d", "NO_QUERY", f"u{i}", " ".join(words + ["day"])))
+    labelled = spark.createDataFrame(rows, LABELLED)
+    path = tempfile.mkdtemp(prefix="quarry-test-") + "/model"
+    model = sentiment.train_model(sentiment.prepared(labelled), model_dir=path)
+    again = sentiment.load_model(path)
+    a = {r.id: (r.prediction, r.p1) for r in sentiment.score_texts(model, labelled).collect()}
+    b = {r.id: (r.prediction, r.p1) for r in sentiment.score_texts(again, labelled).collect()}
+    assert a == b and len(a) == 300
