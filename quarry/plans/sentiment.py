@@ -15,6 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.scalar import let
 from quarry.functions.text import (
     CLEANING_PATTERN, clean_text, stop_words_with_fragments)
 from quarry.operators.ml import (
@@ -98,23 +99,53 @@ def top_bigrams_by_label(rows: DataFrame, k: int = TOP_K) -> DataFrame:
 # Vowels for the stemming rules below.
 _V = "aeiouy"
 
+# Suffix rules of Porter's stemming algorithm (1980), steps 2, 3 and 4: each
+# suffix and its replacement. Within a step the longest matching suffix decides.
+PORTER_STEP2 = [("ational", "ate"), ("tional", "tion"), ("enci", "ence"), ("anci", "ance"),
+                ("izer", "ize"), ("abli", "able"), ("alli", "al"), ("entli", "ent"),
+                ("eli", "e"), ("ousli", "ous"), ("ization", "ize"), ("ation", "ate"),
+                ("ator", "ate"), ("alism", "al"), ("iveness", "ive"), ("fulness", "ful"),
+                ("ousness", "ous"), ("aliti", "al"), ("iviti", "ive"), ("biliti", "ble")]
+PORTER_STEP3 = [("icate", "ic"), ("ative", ""), ("alize", "al"), ("iciti", "ic"),
+                ("ical", "ic"), ("ful", ""), ("ness", "")]
+PORTER_STEP4 = [("al", ""), ("ance", ""), ("ence", ""), ("er", ""), ("ic", ""), ("able", ""),
+                ("ible", ""), ("ant", ""), ("ement", ""), ("ment", ""), ("ent", ""),
+                ("sion", "s"), ("tion", "t"), ("ou", ""), ("ism", ""), ("ate", ""),
+                ("iti", ""), ("ous", ""), ("ive", ""), ("ize", "")]
 
-def stem(token: Column) -> Column:
-    """English stem by the first step of Porter's suffix-stripping algorithm (1980).
-
-    1a: sses -> ss, ies -> i, ss kept, s dropped. 1b: eed -> ee when the rest
-    holds a vowel followed by a consonant; ed or ing dropped when the rest holds a
-    vowel, and then at/bl/iz gain an e, a double consonant other than l, s or z
-    loses one letter, and a short consonant-vowel-consonant stem gains an e.
-    1c: a final y after a vowel-bearing stem becomes i. All rules are native
-    column expressions, evaluated in the JVM.
+
+def _measure_above(stem: Column, k: int) -> Column:
+    """Whether the stem has more than ``k`` vowel-consonant sequences."""
+    return stem.rlike(f"^[^{_V}]*([{_V}]+[^{_V}]+){{{k + 1},}}")
+
+
+def _suffix_step(word: Column, rules: list[tuple[str, str]], k: int,
+                 measure_result: bool = False) -> Column:
+    """Replace the longest matching suffix when the stem has measure above ``k``.
+
+    The stem is the word without the suffix, or with ``measure_result`` the
+    replaced word (step 4 keeps the s or t before -ion as part of the stem).
     """
-    t = token
-    s1a = (F.when(t.endswith("sses"), F.regexp_replace(t, "sses$", "ss"))
-           .when(t.endswith("ies"), F.regexp_replace(t, "ies$", "i"))
-           .when(t.endswith("ss"), t)
-           .when(t.endswith("s"), F.regexp_replace(t, "s$", ""))
-           .otherwise(t))
+    out = None
+    for suffix, replacement in sorted(rules, key=lambda r: -len(r[0])):
+        rest = F.regexp_extract(word, f"^(.*){suffix}$", 1)
+        result = F.concat(rest, F.lit(replacement))
+        measured = result if measure_result else rest
+        value = F.when(_measure_above(measured, k), result).otherwise(word)
+        out = F.when(word.endswith(suffix), value) if out is None else out.when(
+            word.endswith(suffix), value)
+    return out.otherwise(word)
+
+
+def _step1a(t: Column) -> Column:
+    return (F.when(t.endswith("sses"), F.regexp_replace(t, "sses$", "ss"))
+            .when(t.endswith("ies"), F.regexp_replace(t, "ies$", "i"))
+            .when(t.endswith("ss"), t)
+            .when(t.endswith("s"), F.regexp_replace(t, "s$", ""))
+            .otherwise(t))
+
+
+def _step1bc(s1a: Column) -> Column:
     before_eed = F.regexp_extract(s1a, "^(.*)eed$", 1)
     before_suffix = F.regexp_extract(s1a, "^(.*?)(ed|ing)$", 1)
     fixed = (F.when(before_suffix.rlike("(at|bl|iz)$"), F.concat(before_suffix, F.lit("e")))
@@ -131,6 +162,40 @@ def stem(token: Column) -> Column:
     return F.when(s1b.rlike(f"[{_V}].*y$"), F.regexp_replace(s1b, "y$", "i")).otherwise(s1b)
 
 
+def _step5(s4: Column) -> Column:
+    rest = F.regexp_extract(s4, "^(.*)e$", 1)
+    short_cvc = rest.rlike(f"^[^{_V}]*[{_V}][^{_V}wxy]$")
+    s5a = F.when(s4.endswith("e") & (_measure_above(rest, 1)
+                                     | (_measure_above(rest, 0) & ~short_cvc)), rest
+                 ).otherwise(s4)
+    return F.when(s5a.endswith("ll") & _measure_above(s5a, 1),
+                  F.regexp_replace(s5a, "l$", "")).otherwise(s5a)
+
+
+def stem(token: Column) -> Column:
+    """English stem by Porter's suffix-stripping algorithm (1980).
+
+    Step 1 removes plurals and -ed/-ing (with the follow-up fixes) and turns a
+    final y into i; steps 2 to 4 replace or drop the longest matching suffix from
+    the tables above when the remaining stem is long enough; step 5 drops a final
+    e and undoubles a final ll on long stems. All rules are native column
+    expressions, evaluated in the JVM. Each step's result is bound once (``let``),
+    so the next step's many references to it do not copy the expression.
+    """
+    steps = [_step1a, _step1bc,
+             lambda w: _suffix_step(w, PORTER_STEP2, 0),
+             lambda w: _suffix_step(w, PORTER_STEP3, 0),
+             lambda w: _suffix_step(w, PORTER_STEP4, 1, measure_result=True),
+             _step5]
+
+    def chain(value: Column, rest: list) -> Column:
+        if not rest:
+            return value
+        return let(value, lambda bound: chain(rest[0](bound), rest[1:]))
+
+    return chain(token, steps)
+
+
 def stemmed_text(rows: DataFrame) -> DataFrame:
     """Cleaned text with each word replaced by its stem, and the stemmed tokens."""
     stems = F.transform(non_empty_tokens(rows), stem)
