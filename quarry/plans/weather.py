@@ -148,8 +148,8 @@ def stability_from_totals(totals: DataFrame) -> DataFrame:
     """Temperature stability ranking from per (STATE, MONTH) totals.
 
     One row per (hottest month, coldest month) pair of each state; states whose
-    hottest or coldest monthly mean is exactly zero are dropped. Rows are sorted by
-    ascending DIFFERENCE.
+    hottest or coldest monthly mean is exactly zero are dropped. Rows are not
+    sorted; ``temperature_stability`` returns them in ascending DIFFERENCE.
 
     A state has at most one row per month, so its monthly means are gathered into
     one short array; hottest and coldest months are picked from that array in a
@@ -174,13 +174,17 @@ def stability_from_totals(totals: DataFrame) -> DataFrame:
     return pairs.select(
         "STATE", "MAX_TEMP", month_label("MAX_MONTH").alias("MAX_MONTH"),
         "MIN_TEMP", month_label("MIN_MONTH").alias("MIN_MONTH"),
-        (F.col("MAX_TEMP") - F.col("MIN_TEMP")).alias("DIFFERENCE"),
-    ).orderBy("DIFFERENCE", "STATE", "MAX_MONTH", "MIN_MONTH")
+        (F.col("MAX_TEMP") - F.col("MIN_TEMP")).alias("DIFFERENCE"))
+
+
+STABILITY_ORDER = ["DIFFERENCE", "STATE", "MAX_MONTH", "MIN_MONTH"]
 
 
 def temperature_stability(readings: DataFrame, stations: DataFrame) -> DataFrame:
-    """Rank US states by the spread between their hottest and coldest monthly means."""
-    return stability_from_totals(state_month_totals(readings, stations))
+    """Rank US states by the spread between their hottest and coldest monthly means,
+    in ascending DIFFERENCE."""
+    return stability_from_totals(state_month_totals(readings, stations)).orderBy(
+        *STABILITY_ORDER)
 
 
 def stability_rank(stability: DataFrame) -> DataFrame:
@@ -281,16 +285,15 @@ def run_temperature_stability(spark: SparkSession, tables_dir: str,
     """Compute the ranking, publish it as one ordered CSV file with a header, and
     return the published rows."""
     out_dir = out_dir or job_path(spark, "weather", "temperature_stability")
-    result = temperature_stability(load_readings(spark, tables_dir),
-                                   load_stations(spark, tables_dir))
-    write_delimited(result, out_dir, sep=",", order_by=["DIFFERENCE", "STATE", "MAX_MONTH",
-                                                        "MIN_MONTH"], single_file=True)
+    totals = state_month_totals(load_readings(spark, tables_dir), load_stations(spark, tables_dir))
+    result = stability_from_totals(totals)
+    write_delimited(result, out_dir, sep=",", order_by=STABILITY_ORDER, single_file=True)
     return spark.read.schema(STABILITY_SCHEMA).csv(out_dir, header=True, sep=",")
 
 
 def run_stability_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stability_rank(temperature_stability(load_readings(spark, tables_dir),
-                                                load_stations(spark, tables_dir)))
+    totals = state_month_totals(load_readings(spark, tables_dir), load_stations(spark, tables_dir))
+    return stability_rank(stability_from_totals(totals))
 
 
 def run_station_reading_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
