@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.sources.tables import ship_package
+
 
 def top_k_frequent(df: DataFrame, col: str, k: int, count_name: str = "n",
                    ascending_value: bool = False) -> DataFrame:
@@ -59,6 +61,7 @@ def heavy_hitters(df: DataFrame, col: str, k: int, eps: float = 0.001,
     k (k + 1) every value whose count exceeds N / k is among the k returned.
     """
     counters = misra_gries_counters(k, eps)
+    ship_package(df.sparkSession)
     values = df.select(col).where(F.col(col).isNotNull())
     dtype = values.schema[col].dataType.simpleString()
     summaries = values.mapInPandas(_summarize(col, counters), f"{col} {dtype}, n long")

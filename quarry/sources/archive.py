@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from quarry.sources.tables import ship_package
+
 SCHEMA = "member string, line_no bigint, value string"
 BATCH_LINES = 8192
 
@@ -88,6 +90,7 @@ class ZipLinesDataSource(DataSource):
 def read_zip_lines(spark: SparkSession, path: str, member_glob: str = "*") -> DataFrame:
     """Lines of the members matching ``member_glob`` in the ZIP archive(s) at ``path``
     (one archive, a glob, or a folder of ``*.zip``)."""
+    ship_package(spark)
     spark.dataSource.register(ZipLinesDataSource)
     return (spark.read.format("zip_lines").option("path", path)
             .option("member_glob", member_glob).load())

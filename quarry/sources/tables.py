@@ -34,3 +34,33 @@ def work_dir(spark: SparkSession) -> str:
 def job_path(spark: SparkSession, *parts: str) -> str:
     """Path below the work folder, e.g. ``job_path(spark, 'weather', 'report')``."""
     return "/".join([work_dir(spark), "quarry", *parts])
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark application).
+
+    Steps that run Python on executors (user functions, Arrow batch operators, the
+    ZIP reader) call this. The package is zipped into the work folder and added
+    with ``addPyFile``, so workers find it whether or not it is installed there.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    target_dir = job_path(spark, "pyfiles", sc.applicationId)
+    os.makedirs(target_dir, exist_ok=True)
+    target = f"{target_dir}/quarry.zip"
+    with zipfile.ZipFile(target, "w") as z:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(folder, name)
+                    z.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
