@@ -132,3 +132,15 @@ def test_jdbc_read_by_predicates(spark):
     back = read_jdbc(spark, url, "people", predicates=['"sid" <= 1', '"sid" > 1'])
     assert back.rdd.getNumPartitions() == 2
     assert sorted(tuple(r) for r in back.collect()) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_package_is_shipped_once_per_application(spark):
+    import zipfile as zf
+
+    from quarry.sources.tables import job_path, ship_package
+
+    ship_package(spark)
+    ship_package(spark)
+    target = job_path(spark, "pyfiles", spark.sparkContext.applicationId) + "/quarry.zip"
+    names = zf.ZipFile(target).namelist()
+    assert "quarry/__init__.py" in names and "quarry/operators/frequent.py" in names
