@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +39,11 @@ def job_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_dir(spark), "quarry", *parts])
 
 
+def fresh_path(spark: SparkSession, *parts: str) -> str:
+    """Path below the work folder that no other run uses."""
+    return job_path(spark, *parts, uuid.uuid4().hex)
+
+
 _SHIPPED: set[str] = set()
 
 
@@ -43,19 +51,14 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (once per Spark application).
 
     Steps that run Python on executors (user functions, Arrow batch operators, the
-    ZIP reader) call this. The package is zipped into the work folder and added
-    with ``addPyFile``, so workers find it whether or not it is installed there.
+    ZIP reader) call this. The package is zipped into a temporary folder of the driver,
+    from where ``addPyFile`` hands it to every executor, so no shared storage is needed.
     """
-    import os
-    import zipfile
-
     sc = spark.sparkContext
     if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    target_dir = job_path(spark, "pyfiles", sc.applicationId)
-    os.makedirs(target_dir, exist_ok=True)
-    target = f"{target_dir}/quarry.zip"
+    target = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="quarry-")), "quarry.zip")
     with zipfile.ZipFile(target, "w") as z:
         for folder, _, files in os.walk(package_dir):
             for name in files:
