@@ -44,6 +44,17 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return job_path(spark, *parts, uuid.uuid4().hex)
 
 
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write ``rows`` once as Parquet in the work folder and read them back.
+
+    Cuts the plan like a checkpoint, but packs values tightly, reads only the columns that
+    are used, and lets Spark plan with the true size.
+    """
+    path = fresh_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 
