@@ -16,7 +16,7 @@ import pyarrow as pa
 
 from quarry.llm.flat_text import IS_SPACE, Slice, Spans, SpanHashes, slices, text_of, words
 
-#: Distinct pieces a worker remembers before it starts afresh.
+#: Distinct pieces a worker remembers; those met later are encoded for each slice anew.
 MAX_REMEMBERED = 1_000_000
 
 
@@ -65,18 +65,13 @@ class PieceEncoder:
     def __init__(self, pieces: Callable[[Slice], Spans],
                  encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.pieces, self.encode = pieces, encode
-        self._forget()
-
-    def _forget(self) -> None:
         self.row: dict[int, int] = {}
         self.ids = np.empty(1 << 16, np.uint32)
         self.bounds = np.zeros(1, np.int64)
 
     def _learn(self, data: np.ndarray, spans: Spans, keys: np.ndarray) -> np.ndarray:
         """Rows of the pieces with these hashes, after encoding those not met before."""
-        if len(self.row) > MAX_REMEMBERED:
-            self._forget()
-        row = self.row
+        full, row = len(self.row) >= MAX_REMEMBERED, self.row
         known = keys.tolist()
         new = [i for i, key in enumerate(known) if key not in row]
         if new:
@@ -91,7 +86,11 @@ class PieceEncoder:
             for i, at in enumerate(new, len(self.bounds) - 1):
                 row[known[at]] = i
             self.bounds = np.concatenate([self.bounds, used + np.cumsum(counts)])
-        return np.fromiter(map(row.__getitem__, known), np.int64, len(known))
+        rows = np.fromiter(map(row.__getitem__, known), np.int64, len(known))
+        if full:
+            for at in new:
+                del row[known[at]]
+        return rows
 
     def slice_ids(self, part: Slice) -> Ids:
         spans = self.pieces(part)
@@ -105,6 +104,7 @@ class PieceEncoder:
         done = np.concatenate([[0], np.cumsum(length)])
         at = np.repeat(begin - done[:-1], length)
         at += np.arange(done[-1])
+        self.bounds = self.bounds[:len(self.row) + 1]
         upto = np.searchsorted(spans.text, np.arange(len(part.starts) + 1))
         return Ids(self.ids[at], done[upto])
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.flat_text import Slice, SpanHashes, lines, mix, powers, slices, words
-from quarry.sources.tables import read_table, ship_package, work_dir
+from quarry.sources.tables import read_table, ship_package, stored, work_dir
 
 #: Shorter lines are repeated only if they are equal: one word in few changes what they say.
 LEAST_WORDS = 8
@@ -137,20 +137,23 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.where("doc_id is not null and text is not null")
-    keyed = line_keys(docs).checkpoint()
+    keyed = stored(line_keys(docs), "line_keys")
     at = F.struct("doc_id", "line")
-    ends = ["begin", "end", "short_begin", "short_end"]
-    firsts = keyed.groupBy("whole").agg(F.min(F.struct("doc_id", "line", *ends)).alias("first")).checkpoint()
-    equal = keyed.join(firsts, "whole").where(
-        at > F.struct("first.doc_id", "first.line")).select("doc_id", "line")
-
-    shared = firsts.select("first.*").select(
-        "doc_id", "line", F.explode(F.array(*ends)).alias("end")).where("end is not null")
-    crowded = shared.groupBy("end").agg(F.min(at).alias("low"), F.max(at).alias("high")).where("low < high")
-    asked = (shared.join(crowded.select("end"), "end").groupBy("doc_id")
-             .agg(F.collect_set("line").alias("lines")))
+    first = keyed.groupBy("whole").agg(F.min(at).alias("first"))
+    ranked = stored(keyed.join(stored(first, "first_lines"), "whole").withColumn("again", at > F.col("first"))
+                    .drop("whole", "first"), "ranked_lines")
+    equal = ranked.where("again").select("doc_id", "line")
+
+    ends = F.array("begin", "end", "short_begin", "short_end")
+    shared = (ranked.where("not again and begin is not null")
+              .select("doc_id", "line", F.explode(F.array_compact(ends)).alias("key")))
+    crowded = shared.groupBy("key").count().where("count > 1").select("key")
+    asked = stored(shared.join(stored(crowded, "shared_ends"), "key").groupBy("doc_id")
+                   .agg(F.collect_set("line").alias("lines")), "asked_lines")
     chosen = docs.select(F.col("doc_id").cast("long"), "text").join(asked, "doc_id").checkpoint()
-    near = neighbourhoods(chosen).checkpoint()
+    near = stored(neighbourhoods(chosen), "line_variants")
+    meeting = stored(near.groupBy("key").count().where("count > 1").select("key"), "shared_variants")
+    near = near.join(meeting, "key").checkpoint()
     # The earliest line of a key stands for all: each line asks only whether one came before.
     whole, other = F.when(F.col("kind") == 0, at), F.when(F.col("kind") > 0, at)
     earliest = (near.groupBy("key").agg(F.min(whole).alias("whole"), F.min(other).alias("other"))
