@@ -150,7 +150,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     crowded = shared.groupBy("key").count().where("count > 1").select("key")
     asked = stored(shared.join(stored(crowded, "shared_ends"), "key").groupBy("doc_id")
                    .agg(F.collect_set("line").alias("lines")), "asked_lines")
-    chosen = docs.select(F.col("doc_id").cast("long"), "text").join(asked, "doc_id").checkpoint()
+    # The ids alone are few bytes, so most texts drop out before they would be shuffled.
+    named = stored(asked.select("doc_id"), "asked_documents")
+    chosen = (docs.select(F.col("doc_id").cast("long"), "text").join(named, "doc_id", "left_semi")
+              .join(asked, "doc_id").checkpoint())
     near = stored(neighbourhoods(chosen), "line_variants")
     meeting = stored(near.groupBy("key").count().where("count > 1").select("key"), "shared_variants")
     near = near.join(meeting, "key").checkpoint()
