@@ -17,7 +17,9 @@ import pyarrow as pa
 from quarry.llm.flat_text import IS_SPACE, Slice, Spans, SpanHashes, slices, text_of, words
 
 #: Distinct pieces a worker remembers; those met later are encoded for each slice anew.
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 400_000
+#: Pieces handed to the library at once; bounds the objects it makes.
+ENCODED_AT_ONCE = 10_000
 
 
 class Ids(NamedTuple):
@@ -132,7 +134,8 @@ def library_encoder(path: str) -> PieceEncoder:
         tokenizer.no_padding()
 
         def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            found = [x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+            found = [x.ids for i in range(0, len(pieces), ENCODED_AT_ONCE) for x in
+                     tokenizer.encode_batch_fast(pieces[i:i + ENCODED_AT_ONCE], add_special_tokens=False)]
             counts = np.fromiter(map(len, found), np.int64, len(found))
             return np.fromiter((i for ids in found for i in ids), np.uint32, counts.sum()), counts
 
