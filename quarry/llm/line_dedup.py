@@ -60,12 +60,18 @@ def worded_lines(part: Slice, runs: Runs) -> tuple[np.ndarray, np.ndarray, np.nd
     return rows.text[full], number[full], first[full], last[full]
 
 
-def line_keys(docs: DataFrame) -> DataFrame:
-    """doc_id, line, hash of the words, and hashes of the line's beginning and end.
+def half(count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words in the beginning and the end that are compared, and whether half as many count too.
 
-    Beginning and end are half as long as the line or less, by powers of two, so that lines
-    of about the same length have them alike; where the power changes, both lengths count.
+    At most half of a line, by powers of two, so that lines of about the same length have it
+    alike; where the power changes, both lengths count.
     """
+    reach = 1 << (np.log2(np.maximum(count, 2)).astype(np.int64) - 1)
+    return reach, (count == 2 * reach) & (count > LEAST_WORDS)
+
+
+def line_keys(docs: DataFrame) -> DataFrame:
+    """doc_id, line, hash of the words, and hashes of the line's beginning and end."""
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
@@ -73,10 +79,9 @@ def line_keys(docs: DataFrame) -> DataFrame:
                 text, number, first, last = worded_lines(part, runs)
                 count = last - first
                 long = count >= LEAST_WORDS
-                half = 1 << (np.log2(np.maximum(count, 2)).astype(np.int64) - 1)
-                border = (count == 2 * half) & (count > LEAST_WORDS)
+                full, border = half(count)
                 columns = {}
-                for name, reach, valid in (("", half, long), ("short_", half // 2, border)):
+                for name, reach, valid in (("", full, long), ("short_", full // 2, border)):
                     reach = np.where(valid, reach, 0)
                     for side, a, b in (("begin", first, first + reach), ("end", last - reach, last)):
                         key = runs.of(a, b) ^ (reach * 2 + (side == "end")).astype(np.uint64)
@@ -93,9 +98,9 @@ def line_keys(docs: DataFrame) -> DataFrame:
 def neighbourhoods(chosen: DataFrame) -> DataFrame:
     """Variants of the lines that ``chosen`` (doc_id, text, lines) names.
 
-    Returns doc_id, line, key and kind. A whole line (kind 0) meets lines with one word more
-    (kind 1) by the key of its words. Lines with one word replaced meet each other (kind 2)
-    by a key that also holds the word's place.
+    An element of ``lines`` is twice the line's number, and one more if its end is shared
+    rather than its beginning; no word of the shared side is dropped. Returns doc_id, line,
+    key (hash of the words left) and place of the dropped word, -1 for the whole line.
     """
     def variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,22 +108,27 @@ def neighbourhoods(chosen: DataFrame) -> DataFrame:
                 runs = Runs(part)
                 text, number, first, last = worded_lines(part, runs)
                 wanted = batch["lines"].slice(part.first, len(part.starts))
-                owner = pc.list_parent_indices(wanted).to_numpy().astype(np.int64)
-                asked = owner << 32 | wanted.flatten().to_numpy()
-                pick = np.isin(text << 32 | number, asked)
-                text, number, first, last = (x[pick] for x in (text, number, first, last))
+                asked = pc.list_parent_indices(wanted).to_numpy().astype(np.int64) << 32 | wanted.flatten().to_numpy()
+                begin, end = (np.isin(text << 32 | number * 2 + side, asked) for side in (0, 1))
+                pick = begin | end
+                text, number, first, last, begin, end = (
+                    x[pick] for x in (text, number, first, last, begin, end))
                 count = last - first
+                reach, border = half(count)
+                reach = np.where(border, reach // 2, reach)
                 row = np.repeat(np.arange(len(text)), count)
                 place = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-                less = runs.without(first[row], last[row], first[row] + place)
-                key = np.concatenate([runs.of(first, last), less, mix(less + place.astype(np.uint64) + np.uint64(1))])
-                which = np.concatenate([np.arange(len(text)), row, row])
+                free = begin[row] & (place >= reach[row]) | end[row] & (place < (count - reach)[row])
+                row, place = row[free], place[free]
+                key = np.concatenate([runs.of(first, last),
+                                      runs.without(first[row], last[row], first[row] + place)])
+                which = np.concatenate([np.arange(len(text)), row])
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"].take(pa.array(part.first + text[which])),
                     "line": pa.array(number[which]), "key": pa.array(key.view(np.int64)),
-                    "kind": pa.array(np.repeat([0, 1, 2], [len(text), len(row), len(row)]))})
+                    "place": pa.array(np.concatenate([np.full(len(text), -1), place]))})
 
-    return chosen.mapInArrow(variants, "doc_id long, line long, key long, kind long")
+    return chosen.mapInArrow(variants, "doc_id long, line long, key long, place long")
 
 
 def one_edit_apart(a: list[str], b: list[str]) -> bool:
@@ -146,10 +156,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
     ends = F.array("begin", "end", "short_begin", "short_end")
     shared = (ranked.where("not again and begin is not null")
-              .select("doc_id", "line", F.explode(F.array_compact(ends)).alias("key")))
+              .select("doc_id", "line", F.posexplode(ends).alias("side", "key")).where("key is not null"))
     crowded = shared.groupBy("key").count().where("count > 1").select("key")
     asked = stored(shared.join(stored(crowded, "shared_ends"), "key").groupBy("doc_id")
-                   .agg(F.collect_set("line").alias("lines")), "asked_lines")
+                   .agg(F.collect_set(2 * F.col("line") + F.col("side") % 2).alias("lines")), "asked_lines")
     # The ids alone are few bytes, so most texts drop out before they would be shuffled.
     named = stored(asked.select("doc_id"), "asked_documents")
     chosen = (docs.select(F.col("doc_id").cast("long"), "text").join(named, "doc_id", "left_semi")
@@ -157,13 +167,14 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     near = stored(neighbourhoods(chosen), "line_variants")
     meeting = stored(near.groupBy("key").count().where("count > 1").select("key"), "shared_variants")
     near = near.join(meeting, "key").checkpoint()
-    # The earliest line of a key stands for all: each line asks only whether one came before.
-    whole, other = F.when(F.col("kind") == 0, at), F.when(F.col("kind") > 0, at)
-    earliest = (near.groupBy("key").agg(F.min(whole).alias("whole"), F.min(other).alias("other"))
-                .where("other is not null"))
-    match = F.when(F.col("kind") == 1, F.col("whole")).otherwise(F.col("other"))
-    pairs = (near.join(earliest, "key").withColumn("match", match).where(F.col("match") < at)
-             .groupBy("doc_id", "line").agg(F.min("match").alias("match")))
+    # The earliest line stands for all: each line asks only whether a match came before it.
+    whole, less = near.where("place < 0"), near.where("place >= 0")
+    pairs = None
+    for held, matches, on in ((whole, less, ["key"]), (less, whole, ["key"]), (less, less, ["key", "place"])):
+        earliest = matches.groupBy(*on).agg(F.min(at).alias("match"))
+        found = held.join(earliest, on).where(F.col("match") < at).select("doc_id", "line", "match")
+        pairs = pairs.union(found) if pairs else found
+    pairs = pairs.groupBy("doc_id", "line").agg(F.min("match").alias("match"))
     return equal.union(verified(pairs, chosen))
 
 
