@@ -18,6 +18,8 @@ from quarry.llm.flat_text import IS_SPACE, Slice, Spans, SpanHashes, slices, tex
 
 #: Distinct pieces a worker remembers; those met later are encoded for each slice anew.
 MAX_REMEMBERED = 400_000
+#: Bytes of text encoded at once; more of it repeats more pieces.
+TEXT_AT_ONCE = 2_000_000
 #: Pieces handed to the library at once; bounds the objects it makes.
 ENCODED_AT_ONCE = 10_000
 
@@ -112,7 +114,7 @@ class PieceEncoder:
 
     def texts(self, column: pa.Array):
         """Yield (first row, Ids) for runs of rows of a string column; null is empty."""
-        for part in slices(column):
+        for part in slices(column, TEXT_AT_ONCE):
             yield part.first, self.slice_ids(part)
 
 

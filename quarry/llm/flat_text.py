@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 #: Bytes of text handled at once; bounds the memory of a Python worker (a longer text is
 #: handled alone).
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 #: White space that ends a word: space and the control characters tab to carriage return.
 IS_SPACE = np.zeros(256, dtype=bool)
