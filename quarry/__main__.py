@@ -3,6 +3,7 @@
     spark-submit --py-files quarry.zip -m quarry run temperature_stability /data/tables
     python -m quarry run top_countries /data/tables --show 10
     python -m quarry run student_gpa /data/tables --out /data/out/gpa --format parquet
+    python -m quarry run student_search /data/tables --option lname=Smith --option limit=50
     python -m quarry list
     python -m quarry stream post_country_counts --landing /in --out /out --checkpoint /ckpt
 """
@@ -10,6 +11,7 @@
 from __future__ import annotations
 
 import argparse
+import json
 import sys
 
 from pyspark.sql import SparkSession
@@ -40,6 +42,15 @@ def start_stream(spark: SparkSession, name: str, args: argparse.Namespace):
     return starters[name](spark, args.landing, args.out, args.checkpoint, **common)
 
 
+def parse_option(text: str) -> tuple[str, object]:
+    """Name and value; a value that is JSON (a number, true, null) is read as such."""
+    name, _, value = text.partition("=")
+    try:
+        return name, json.loads(value)
+    except ValueError:
+        return name, value
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="quarry")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -49,6 +60,8 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("tables_dir", help="folder holding <table>.parquet inputs")
     run.add_argument("--out", help="write the result here instead of printing it")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    run.add_argument("--option", action="append", default=[], metavar="NAME=VALUE",
+                     help="argument of the job, e.g. --option sex=f --option min_gpa=3.5")
     run.add_argument("--show", type=int, default=20, help="rows to print without --out")
     stream = sub.add_parser("stream", help="run one streaming job")
     stream.add_argument("job", choices=STREAMS)
@@ -68,7 +81,7 @@ def main(argv: list[str] | None = None) -> int:
         start_stream(spark, args.job, args).awaitTermination()
         return 0
     spark = SparkSession.builder.appName(f"quarry-{args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.tables_dir)
+    result = JOBS[args.job](spark, args.tables_dir, **dict(map(parse_option, args.option)))
     if args.out:
         writer = result.write.mode("overwrite")
         if args.format == "csv":

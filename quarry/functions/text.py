@@ -30,7 +30,9 @@ ENGLISH_STOP_WORDS = [
 
 # Mentions, links and every run of characters other than ASCII letters and digits,
 # tried in this order at each position; each match becomes one space.
-CLEANING_PATTERN = r"@\S+|https?:\S+|http?:\S|[^A-Za-z0-9]+"
+# A mention or link ends at any Unicode white space.
+_VISIBLE = r"[^\s\x1c-\x1f" + "\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+CLEANING_PATTERN = f"@{_VISIBLE}+|https?:{_VISIBLE}+|http?:{_VISIBLE}|[^A-Za-z0-9]+"
 
 
 def stop_words_with_fragments(words: list[str] = ENGLISH_STOP_WORDS) -> list[str]:

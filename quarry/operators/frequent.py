@@ -3,14 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.sources.tables import ship_package
-
 
 def top_k_frequent(df: DataFrame, col: str, k: int, count_name: str = "n",
                    ascending_value: bool = False) -> DataFrame:
@@ -29,41 +25,16 @@ def top_k_frequent(df: DataFrame, col: str, k: int, count_name: str = "n",
         col, count_name)
 
 
-def misra_gries_counters(k: int, eps: float) -> int:
-    """Counters per summary so that every item above N/k is in the top k by estimate
-    and every estimate is within ``eps * N`` below the exact count."""
-    return max(math.ceil(1.0 / eps), k * (k + 1)) + 1
-
-
-def _summarize(col: str, counters: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            summary = summary.add(batch[col].value_counts(), fill_value=0)
-            if len(summary) > counters:
-                # Subtract the (counters+1)-th largest count and keep what stays
-                # positive: the merge step of mergeable Misra-Gries summaries.
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        yield pd.DataFrame({col: summary.index.astype(object),
-                            "n": summary.to_numpy(dtype="int64")})
-    return run
-
-
 def heavy_hitters(df: DataFrame, col: str, k: int, eps: float = 0.001,
                   count_name: str = "n_est") -> DataFrame:
-    """Approximate counts of the commonest values of ``col`` in bounded memory.
+    """Approximate counts of the ``k`` commonest non-null values of ``col`` in bounded memory.
 
-    Each partition keeps a Misra-Gries summary of at most ``misra_gries_counters``
-    values (Arrow batches in, one summary out); the summaries are added per value
-    by a grouped aggregate. An estimate never exceeds the exact count and falls
-    short of it by at most N / (counters + 1) <= eps * N, so with counters above
-    k (k + 1) every value whose count exceeds N / k is among the k returned.
+    Spark's frequent-items sketch tracks a fixed number of values and is off by at most
+    3.5 / tracked of all rows. Tracking 3.5 / eps and 3.5 k (k + 1) values keeps every
+    estimate within ``eps`` and finds every value that holds more than 1 / k of the rows.
     """
-    counters = misra_gries_counters(k, eps)
-    ship_package(df.sparkSession)
-    values = df.select(col).where(F.col(col).isNotNull())
-    dtype = values.schema[col].dataType.simpleString()
-    summaries = values.mapInPandas(_summarize(col, counters), f"{col} {dtype}, n long")
-    merged = summaries.groupBy(col).agg(F.sum("n").cast("double").alias(count_name))
-    return merged.orderBy(F.desc(count_name), F.asc(col)).limit(k)
+    tracked = min(1_000_000, math.ceil(3.5 * max(1 / eps, k * (k + 1))))
+    values = df.where(F.col(col).isNotNull())
+    top = values.agg(F.expr(f"approx_top_k({col}, {k}, {tracked})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(
+        F.col("t.item").alias(col), F.col("t.count").cast("double").alias(count_name))

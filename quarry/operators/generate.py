@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.scalar import capitalize_first
-from quarry.operators.ordering import broadcast_if_small, dense_index, seeded_hash, uniform
+from quarry.operators.ordering import dense_index, seeded_hash, uniform
 
 # Grade points and their relative weights; the weights are normalised by their sum.
 GRADE_POINTS = ["0.00", "0.67", "1.00", "1.33", "1.67", "2.00", "2.33", "2.67", "3.00",
@@ -23,8 +23,6 @@ GRADE_WEIGHTS = [5.8, 1.49, 1.49, 4.32, 4.32, 4.32, 10.36, 10.36, 10.36, 15.23,
 
 FIRST_BIRTH_DATE = dt.date(1970, 1, 1)
 LAST_BIRTH_DATE = dt.date(2003, 12, 30)
-# Name tables up to this many rows are broadcast to the people they are drawn for.
-NAME_TABLE_BROADCAST_ROWS = 2_000_000
 
 
 def _coprime_step(n: int, seed: int) -> int:
@@ -67,7 +65,7 @@ def generate_people(spark: SparkSession, pool: DataFrame, n_female: int = 10_000
     missing = {"female", "male", "surname"} - spans.keys()
     if missing:
         raise ValueError(f"name pool has no entries of kind {sorted(missing)}")
-    names = broadcast_if_small(indexed.select("g", "name"), NAME_TABLE_BROADCAST_ROWS)
+    names = indexed.select("g", "name")
     people = spark.range(1, n + 1).select(
         sid.alias("sid"), F.when(slot < n_female, 0).otherwise(1).cast("tinyint").alias("sex"))
     first = F.when(F.col("sex") == 0, _pick(seed, "fname", spans["female"])).otherwise(

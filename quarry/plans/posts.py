@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import ENGLISH_STOP_WORDS
 from quarry.operators.frequent import heavy_hitters, top_k_frequent
 from quarry.sources.sinks import write_text_lines
-from quarry.sources.tables import job_path, read_table
+from quarry.sources.tables import fresh_path, read_table
 
 ARCHIVE_ORDER = ["member", "line_no"]
 
@@ -25,6 +25,8 @@ ARCHIVE_ORDER = ["member", "line_no"]
 # underscores or apostrophes (Unicode letters and decimal digits included).
 WORD_PATTERN = r"[\p{L}\p{Nd}_][\p{L}\p{Nd}_']+"
 
+END_MARK = "end of line"
+
 POST_COLUMNS = ["member", "line_no", "id", "created_at", "lang", "text", "user_id",
                 "screen_name", "favourites_count", "country_code", "quoted_id"]
 
@@ -38,10 +40,22 @@ def _whole_object(v: Column) -> Column:
     return (v != "") & v.rlike(r"^\s*\{") & v.rlike(r"\}\s*$")
 
 
+def _only_value(v: Column) -> Column:
+    """Array of the JSON value that makes up the whole text, or of null.
+
+    The parser ignores what follows a complete value, so the text is read as the first
+    element of a list of two that ends in a mark: anything else in the text moves the mark.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), v, F.lit(f',"{END_MARK}"]')))
+    return F.transform(F.array(listed), lambda x: F.when(
+        (F.size(_field(x, "$", "array<variant>")) == 2) & (_field(x, "$[1]", "string") == END_MARK),
+        _field(x, "$[0]", "variant")))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Adds ``status``: 'empty', 'ok' (exactly one complete JSON object) or 'bad'."""
     v = F.col("value")
-    ok = _whole_object(v) & F.try_parse_json(v).isNotNull()
+    ok = _whole_object(v) & _only_value(v)[0].isNotNull()
     return lines.withColumn(
         "status", F.when(v == "", "empty").when(ok, "ok").otherwise("bad"))
 
@@ -69,7 +83,7 @@ def parsed_posts(lines: DataFrame) -> DataFrame:
     the parse into every predicate that later steps push down.
     """
     v = F.col("value")
-    one = F.filter(F.transform(F.array(F.try_parse_json(v)), _post_fields),
+    one = F.filter(F.transform(_only_value(v), _post_fields),
                    lambda p: p["doc"].isNotNull())
     return (lines.select("member", "line_no", "value",
                          F.explode(F.when(_whole_object(v), one)).alias("p"))
@@ -92,7 +106,7 @@ def classified_lines(lines: DataFrame) -> DataFrame:
         return F.struct(*[F.when(ok, fields[c]).alias(c) for c in POST_COLUMNS[2:]],
                         F.when(ok, "ok").otherwise("bad").alias("status"))
 
-    one = F.transform(F.array(F.try_parse_json(v)), with_status)
+    one = F.transform(_only_value(v), with_status)
     return (lines.where(v != "")
             .select("member", "line_no", "value", F.explode(one).alias("p"))
             .select("member", "line_no", "p.*", "value"))
@@ -222,7 +236,7 @@ def run_parse_posts(spark: SparkSession, tables_dir: str, out_dir: str | None =
                     ) -> DataFrame:
     """Parse the archive once into a table whose ``status=bad`` folder quarantines the
     unparsable lines (with member and line_no), and return the posts."""
-    out_dir = out_dir or job_path(spark, "posts", "parsed")
+    out_dir = out_dir or fresh_path(spark, "posts", "parsed")
     write_parsed(load_lines(spark, tables_dir), out_dir)
     return spark.read.parquet(out_dir).where(F.col("status") == "ok").select(*POST_COLUMNS)
 
@@ -237,7 +251,7 @@ def quarantine_counts(parsed: DataFrame) -> DataFrame:
 def run_posts_quarantine_counts(spark: SparkSession, tables_dir: str,
                                 out_dir: str | None = None) -> DataFrame:
     """Parse the archive in one pass and count the quarantined lines per member."""
-    out_dir = out_dir or job_path(spark, "posts", "parsed")
+    out_dir = out_dir or fresh_path(spark, "posts", "parsed")
     write_parsed(load_lines(spark, tables_dir), out_dir)
     return quarantine_counts(spark.read.parquet(out_dir))
 
@@ -257,7 +271,7 @@ def run_top_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_country_counts_export(spark: SparkSession, tables_dir: str,
                               out_dir: str | None = None) -> DataFrame:
     """Write one line per country code to ``out_dir`` (replaced) and return the lines."""
-    out_dir = out_dir or job_path(spark, "posts", "country_counts")
+    out_dir = out_dir or fresh_path(spark, "posts", "country_counts")
     write_text_lines(country_count_lines(load_posts(spark, tables_dir)), out_dir)
     return spark.read.text(out_dir).withColumnRenamed("value", "line")
 

@@ -22,7 +22,7 @@ from quarry.operators.ml import (
     accuracy, assign_split, classification_report, confusion_matrix,
     fit_features_then_classifier, scored, tf_idf, tokenize, top_k_per_group)
 from quarry.operators.profile import nan_profile
-from quarry.sources.tables import job_path, read_table
+from quarry.sources.tables import fresh_path, read_table
 
 LABELLED_COLUMNS = ["target", "id", "date", "flag", "user", "text"]
 TEST_SHARE = 0.3
@@ -295,7 +295,7 @@ def _trained(spark: SparkSession, tables_dir: str, fit_features_on_all: bool = F
     kept = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         name = "model_all_rows_features" if fit_features_on_all else "model"
-        model = train_model(kept, fit_features_on_all, job_path(spark, "sentiment", name))
+        model = train_model(kept, fit_features_on_all, fresh_path(spark, "sentiment", name))
     finally:
         kept.unpersist()
     return rows, model

@@ -20,6 +20,7 @@ Plan shape:
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.scalar import age_years, capitalize_first
 from quarry.sources.sinks import key_violations, write_delimited
-from quarry.sources.tables import job_path, read_table, work_dir
+from quarry.sources.tables import fresh_path, read_table, work_dir
 
 REGISTER_COLUMNS = ["sid", "sex", "lname", "llname", "fname", "lfname", "dob"]
 TABLE_SCHEMA = [("sid", "bigint"), ("sex", "tinyint"), ("lname", "string"),
@@ -67,17 +68,17 @@ def gpa_totals(enrolments: DataFrame) -> DataFrame:
 
 
 def exact_gpa(points: str = "points", credits: str = "credits"):
-    """Unrounded GPA as a double: points / (100 * credits)."""
-    return F.col(points).cast("double") / (F.col(credits) * 100).cast("double")
+    """Unrounded GPA as a double: points / (100 * credits); null without credits."""
+    return F.try_divide(F.col(points).cast("double"), (F.col(credits) * 100).cast("double"))
 
 
 def stored_gpa(points: str = "points", credits: str = "credits"):
     """GPA rounded to two decimals, halves up, as decimal(3,2).
 
     round(p / (100 c), 2) in hundredths is floor((2p + c) / (2c)), computed in
-    integers so that 3.495 becomes 3.50 exactly.
+    integers so that 3.495 becomes 3.50 exactly. Null without credits.
     """
-    hundredths = F.expr(f"(2 * {points} + {credits}) div (2 * {credits})")
+    hundredths = F.expr(f"(2 * {points} + {credits}) div nullif(2 * {credits}, 0)")
     return (hundredths.cast("decimal(5,0)") / 100).cast("decimal(3,2)")
 
 
@@ -131,6 +132,8 @@ def publish_student_table(names: DataFrame, grades: DataFrame, table_path: str,
     Fails before writing anything when a sid is null or held by two different
     register rows.
     """
+    if names.where("sid is null").head(1):
+        raise ValueError("the register holds a row without a sid")
     # The rows feed both the key check and the write; keep them instead of
     # recomputing the aggregation and join (lost blocks are recomputed).
     rows = student_table_rows(names, enrolment_rows(grades)).persist(
@@ -148,7 +151,7 @@ def publish_student_table(names: DataFrame, grades: DataFrame, table_path: str,
 
 def read_student_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The published table with its declared columns, in declared order."""
-    return spark.read.parquet(table_path).select(*[c for c, _ in TABLE_SCHEMA])
+    return spark.read.parquet(table_path).select(*[F.col(c).cast(t).alias(c) for c, t in TABLE_SCHEMA])
 
 
 def refresh_student_table(spark: SparkSession, names: DataFrame, batch: DataFrame,
@@ -208,9 +211,9 @@ def search_students(table: DataFrame, fname: str | None = None, lname: str | Non
     if sex in ("f", "m"):
         cond &= F.col("sex") == (0 if sex == "f" else 1)
     if min_gpa is not None:
-        cond &= F.col("gpa") >= F.lit(float(min_gpa))
+        cond &= F.col("gpa") >= F.lit(Decimal(str(min_gpa)))
     if max_gpa is not None:
-        cond &= F.col("gpa") <= F.lit(float(max_gpa))
+        cond &= F.col("gpa") <= F.lit(Decimal(str(max_gpa)))
     if lname_range is not None:
         lo, hi = lname_range
         if lo:
@@ -268,44 +271,50 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 def run_student_gpa(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                     ) -> DataFrame:
     """Compute GPAs, export them as one tab-separated file ordered by sid, return the rows."""
-    out_dir = out_dir or job_path(spark, "students", "gpa_export")
+    out_dir = out_dir or fresh_path(spark, "students", "gpa_export")
     result = student_gpa(*_inputs(spark, tables_dir))
     write_delimited(result, out_dir, sep="\t", order_by=["sid"], single_file=True)
-    schema = ", ".join(f"{c} {t}" for c, t in TABLE_SCHEMA[:-1]) + ", gpa double"
-    return spark.read.schema(schema).csv(out_dir, header=True, sep="\t")
+    return result
 
 
 def publish_from_tables(spark: SparkSession, tables_dir: str) -> str:
     """Publish the student table for ``tables_dir`` and return its path."""
-    table_path = job_path(spark, "students", "table")
+    table_path = fresh_path(spark, "students", "table")
     publish_student_table(*_inputs(spark, tables_dir), table_path,
-                          job_path(spark, "students", "enrolments"))
+                          fresh_path(spark, "students", "enrolments"))
     return table_path
 
 
+def current_students(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows of the student table as they follow from the register and enrolments now."""
+    names, grades = _inputs(spark, tables_dir)
+    return student_table_rows(names, enrolment_rows(grades))
+
+
 def run_student_table_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_student_table(spark, publish_from_tables(spark, tables_dir))
 
 
-def run_student_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return search_students(read_student_table(spark, publish_from_tables(spark, tables_dir)))
+def run_student_search(spark: SparkSession, tables_dir: str, **options) -> DataFrame:
+    """Search with the options of ``search_students``."""
+    return search_students(current_students(spark, tables_dir), **options)
 
 
 def run_student_name_range_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    table = read_student_table(spark, publish_from_tables(spark, tables_dir))
+    table = current_students(spark, tables_dir)
     return search_students(table, lname_range=("b", "dz"))
 
 
 def run_students_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return students_by_sex(read_student_table(spark, publish_from_tables(spark, tables_dir)))
+    return students_by_sex(current_students(spark, tables_dir))
 
 
 def run_student_average_age(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return average_age(read_student_table(spark, publish_from_tables(spark, tables_dir)))
+    return average_age(current_students(spark, tables_dir))
 
 
 def run_gpa_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gpa_statistics(read_student_table(spark, publish_from_tables(spark, tables_dir)))
+    return gpa_statistics(current_students(spark, tables_dir))
 
 
 def run_course_credit_sum(spark: SparkSession, tables_dir: str) -> DataFrame:

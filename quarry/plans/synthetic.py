@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarry.operators.generate import generate_grades, generate_people
 from quarry.operators.ordering import shuffled_positions
 from quarry.sources.sinks import write_delimited
-from quarry.sources.tables import job_path, read_table
+from quarry.sources.tables import fresh_path, read_table
 
 SEED = 42
 COURSE_COLUMNS = "position bigint, sid bigint, cid string, credit_hour int, grade_point decimal(3,2)"
@@ -37,7 +37,7 @@ def run_shuffle_courses(spark: SparkSession, tables_dir: str, seed: int = SEED,
                         out_dir: str | None = None) -> DataFrame:
     """Shuffle the enrolments, export them as one CSV file in position order, and return
     the exported rows."""
-    out_dir = out_dir or job_path(spark, "students", "shuffled_courses")
+    out_dir = out_dir or fresh_path(spark, "students", "shuffled_courses")
     rows = shuffle_courses(read_table(spark, tables_dir, "course_grades"), seed)
     write_delimited(rows, out_dir, sep=",", order_by=["position"], single_file=True)
     return spark.read.schema(COURSE_COLUMNS).csv(out_dir, header=True)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from quarry.functions.scalar import (
     MONTH_LABELS, month_label, month_of_compact_date, scale_by_suffix, token, tokens)
 from quarry.sources.sinks import write_delimited
-from quarry.sources.tables import job_path, read_table
+from quarry.sources.tables import fresh_path, read_table
 
 # Lines that start with this text are file headers.
 HEADER_PREFIX = "STN--"
@@ -32,7 +32,7 @@ MISSING_PRECIPITATION = 99.99
 
 # Precipitation is summed as a fixed-point decimal, so its mean does not depend on
 # the order in which partitions are added up (doubles would).
-PRCP_SUM_TYPE = "decimal(20,10)"
+PRCP_SUM_TYPE = "decimal(28,10)"
 
 READINGS_COLUMNS = ["source", "line_no", "usaf", "wban", "month", "temp", "prcp"]
 
@@ -79,7 +79,7 @@ def _station_month_totals(readings: DataFrame) -> DataFrame:
     """Per (usaf, month): exact temperature sum, precipitation sum and reading count."""
     return readings.groupBy("usaf", "month").agg(
         F.sum("temp").cast("decimal(18,1)").alias("temp_sum"),
-        F.sum(F.col("prcp").cast(PRCP_SUM_TYPE)).alias("prcp_sum"),
+        F.sum(F.col("prcp").try_cast(PRCP_SUM_TYPE)).alias("prcp_sum"),
         F.count(F.lit(1)).alias("n"),
     )
 
@@ -284,7 +284,7 @@ def run_temperature_stability(spark: SparkSession, tables_dir: str,
                               out_dir: str | None = None) -> DataFrame:
     """Compute the ranking, publish it as one ordered CSV file with a header, and
     return the published rows."""
-    out_dir = out_dir or job_path(spark, "weather", "temperature_stability")
+    out_dir = out_dir or fresh_path(spark, "weather", "temperature_stability")
     totals = state_month_totals(load_readings(spark, tables_dir), load_stations(spark, tables_dir))
     result = stability_from_totals(totals)
     write_delimited(result, out_dir, sep=",", order_by=STABILITY_ORDER, single_file=True)

@@ -61,7 +61,7 @@ def country_counts_stream(spark: SparkSession, landing_dir: str, sink_dir: str,
 
 def created_hour(created_at: str = "created_at"):
     """The creation instant parsed from text such as 'Tue Jul 04 13:22:01 +0000 2023'."""
-    return F.to_timestamp(F.substring(F.col(created_at), 5, 64), CREATED_AT_FORMAT)
+    return F.try_to_timestamp(F.substring(F.col(created_at), 5, 64), F.lit(CREATED_AT_FORMAT))
 
 
 def hourly_counts_stream(spark: SparkSession, landing_dir: str, sink_dir: str,

@@ -58,7 +58,7 @@ def streaming_state_totals(lines: DataFrame, stations: DataFrame) -> DataFrame:
     joined = parse_readings(lines).join(catalog, "usaf")
     return joined.groupBy("STATE", F.col("month").alias("MONTH")).agg(
         F.sum("temp").cast("decimal(18,1)").alias("temp_sum"),
-        F.sum(F.col("prcp").cast(PRCP_SUM_TYPE)).cast("decimal(38,10)").alias("prcp_sum"),
+        F.sum(F.col("prcp").try_cast(PRCP_SUM_TYPE)).cast("decimal(38,10)").alias("prcp_sum"),
         F.count(F.lit(1)).alias("n"))
 
 

@@ -6,7 +6,8 @@ replaced by their new rows. Work per batch is bounded by the size of the result,
 not by the number of batches so far. Spark's checkpoint decides which batch ids
 are committed, and batch ids are consecutive; a batch replayed after a failure
 rebuilds its folder from the same predecessor and overwrites it, so nothing is
-counted twice. Readers take the highest batch id.
+counted twice. Readers take the newest batch
+that is complete.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def snapshot_path(path: str, batch_id: int) -> str:
@@ -56,9 +56,14 @@ def result_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def committed_batches(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the batches whose folder under ``path`` was written to the end."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return [int(mark.getPath().getParent().getName().partition("=")[2]) for mark in found]
+
+
 def latest_snapshot(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """The rows of the highest batch id under ``path``."""
-    reader = spark.read.schema(f"{schema}, batch_id bigint") if schema else spark.read
-    log = reader.parquet(path)
-    newest = log.select(F.max("batch_id")).collect()[0][0]
-    return log.where(F.col("batch_id") == newest).drop("batch_id")
+    """The rows of the newest complete batch under ``path``, even if it has none."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(snapshot_path(path, max(committed_batches(spark, path))))

@@ -110,14 +110,14 @@ def test_canonical_json_round_trips_every_line(spark, folder):
 
 def test_shuffled_export_holds_every_row_once(spark):
     from quarry.plans import synthetic
-    from quarry.sources.tables import job_path
+    from quarry.sources.tables import fresh_path
 
     tables_dir = os.path.join(DATA_DIR, "sf0.001")
-    out = synthetic.run_shuffle_courses(spark, tables_dir, seed=5).collect()
+    folder = fresh_path(spark, "shuffled_courses")
+    out = synthetic.run_shuffle_courses(spark, tables_dir, seed=5, out_dir=folder).collect()
     original = spark.read.parquet(os.path.join(tables_dir, "course_grades.parquet")).collect()
     assert sorted(r.position for r in out) == list(range(1, len(original) + 1))
     assert sorted(tuple(r)[1:] for r in out) == sorted(tuple(r) for r in original)
-    folder = job_path(spark, "students", "shuffled_courses")
     files = [f for f in os.listdir(folder) if f.endswith(".csv")]
     assert len(files) == 1
     with open(os.path.join(folder, files[0])) as fh:

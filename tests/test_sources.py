@@ -137,10 +137,11 @@ def test_jdbc_read_by_predicates(spark):
 def test_package_is_shipped_once_per_application(spark):
     import zipfile as zf
 
-    from quarry.sources.tables import job_path, ship_package
+    from pyspark import SparkFiles
+
+    from quarry.sources.tables import ship_package
 
     ship_package(spark)
     ship_package(spark)
-    target = job_path(spark, "pyfiles", spark.sparkContext.applicationId) + "/quarry.zip"
-    names = zf.ZipFile(target).namelist()
+    names = zf.ZipFile(SparkFiles.get("quarry.zip")).namelist()
     assert "quarry/__init__.py" in names and "quarry/operators/frequent.py" in names
