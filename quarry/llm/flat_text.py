@@ -49,15 +49,17 @@ def slices(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Slice]:
     """Cut a string column into runs of whole texts of about ``max_bytes``; null is empty."""
     if len(column) == 0:
         return
-    column = pc.fill_null(column.cast(pa.large_string()), "")
-    offsets = np.frombuffer(column.buffers()[1], np.int64)[column.offset:][:len(column) + 1]
+    if column.null_count:
+        column = pc.fill_null(column, "")
+    width = np.int64 if pa.types.is_large_string(column.type) else np.int32
+    offsets = np.frombuffer(column.buffers()[1], width)[column.offset:][:len(column) + 1]
     data = np.frombuffer(column.buffers()[2] or b"", np.uint8)
     first = 0
     while first < len(column):
-        last = int(np.searchsorted(offsets, offsets[first] + max_bytes, "right")) - 1
+        last = int(np.searchsorted(offsets, int(offsets[first]) + max_bytes, "right")) - 1
         last = min(max(last, first + 1), len(column))
         base = offsets[first]
-        bounds = offsets[first:last + 1] - base
+        bounds = offsets[first:last + 1].astype(np.int64) - base
         yield Slice(first, data[base:offsets[last]], bounds[:-1], bounds[1:])
         first = last
 
@@ -113,7 +115,7 @@ def powers(base: int, n: int) -> np.ndarray:
     """``base`` to the powers 0 to at least n, modulo 2^64."""
     known = _POWERS.get(base)
     if known is None or len(known) <= n:
-        known = np.full(max(n + 1, SLICE_BYTES + 1), base, np.uint64)
+        known = np.full(n + n // 4 + 1000, base, np.uint64)
         known[0] = 1
         _POWERS[base] = known = np.cumprod(known, dtype=np.uint64)
     return known
