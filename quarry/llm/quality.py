@@ -36,7 +36,7 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 #: Share of a group that its estimate rests on, and the fewest documents that make a group.
 COVERAGE, LEAST_GROUP = 0.75, 200
 #: Squared distances beyond this multiple of the group's median are outliers.
-LIMIT = 50.0
+LIMIT = 40.0
 STEPS = 8
 
 
