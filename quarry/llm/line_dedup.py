@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.flat_text import Slice, SpanHashes, lines, mix, powers, slices, words
@@ -95,12 +95,21 @@ def line_keys(docs: DataFrame) -> DataFrame:
         keys, "doc_id long, line long, whole long, begin long, end long, short_begin long, short_end long")
 
 
+def cut(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The given spans of ``data`` as strings."""
+    offsets = np.append(0, np.cumsum(end - start))
+    at = np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], end - start)
+    return pa.StringArray.from_buffers(
+        len(start), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[at]))
+
+
 def neighbourhoods(chosen: DataFrame) -> DataFrame:
     """Variants of the lines that ``chosen`` (doc_id, text, lines) names.
 
     An element of ``lines`` is twice the line's number, and one more if its end is shared
     rather than its beginning; no word of the shared side is dropped. Returns doc_id, line,
-    key (hash of the words left) and place of the dropped word, -1 for the whole line.
+    key (hash of the words left) and place of the dropped word, -1 for the whole line, which
+    alone carries its text, from the first word to the last.
     """
     def variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,12 +132,14 @@ def neighbourhoods(chosen: DataFrame) -> DataFrame:
                 key = np.concatenate([runs.of(first, last),
                                       runs.without(first[row], last[row], first[row] + place)])
                 which = np.concatenate([np.arange(len(text)), row])
+                written = cut(part.data, runs.words.start[first], runs.words.end[last - 1])
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": batch["doc_id"].take(pa.array(part.first + text[which])),
                     "line": pa.array(number[which]), "key": pa.array(key.view(np.int64)),
-                    "place": pa.array(np.concatenate([np.full(len(text), -1), place]))})
+                    "place": pa.array(np.concatenate([np.full(len(text), -1), place])),
+                    "text": pa.concat_arrays([written, pa.nulls(len(row), pa.string())])})
 
-    return chosen.mapInArrow(variants, "doc_id long, line long, key long, place long")
+    return chosen.mapInArrow(variants, "doc_id long, line long, key long, place long, text string")
 
 
 def one_edit_apart(a: list[str], b: list[str]) -> bool:
@@ -163,10 +174,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     # The ids alone are few bytes, so most texts drop out before they would be shuffled.
     named = stored(asked.select("doc_id"), "asked_documents")
     chosen = (docs.select(F.col("doc_id").cast("long"), "text").join(named, "doc_id", "left_semi")
-              .join(asked, "doc_id").checkpoint())
-    near = stored(neighbourhoods(chosen), "line_variants")
-    meeting = stored(near.groupBy("key").count().where("count > 1").select("key"), "shared_variants")
-    near = near.join(meeting, "key").checkpoint()
+              .join(asked, "doc_id"))
+    variants = stored(neighbourhoods(chosen), "line_variants")
+    meeting = stored(variants.groupBy("key").count().where("count > 1").select("key"), "shared_variants")
+    near = stored(variants.drop("text").join(meeting, "key"), "meeting_variants")
     # The earliest line stands for all: each line asks only whether a match came before it.
     whole, less = near.where("place < 0"), near.where("place >= 0")
     pairs = None
@@ -175,26 +186,22 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         found = held.join(earliest, on).where(F.col("match") < at).select("doc_id", "line", "match")
         pairs = pairs.union(found) if pairs else found
     pairs = pairs.groupBy("doc_id", "line").agg(F.min("match").alias("match"))
-    return equal.union(verified(pairs, chosen))
+    return equal.union(verified(pairs, variants.where("place < 0").select("doc_id", "line", "text")))
 
 
 def verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """doc_id and line of the ``pairs`` whose lines are one edit from their match."""
+    """doc_id and line of the ``pairs`` whose lines are one edit from their match.
+
+    ``texts`` holds doc_id, line and text of every line in question.
+    """
     @F.pandas_udf("boolean")
     def close(a: pd.Series, b: pd.Series) -> pd.Series:
         return pd.Series([one_edit_apart(list(x), list(y)) for x, y in zip(a, b)], dtype=bool)
 
-    def words_of(line: str) -> Column:
-        text = F.split("text", "\n")[F.col(line).cast("int")]
-        return F.filter(F.split(text, r"[ \t-\r]+"), lambda word: word != "")
-
-    texts = texts.select("doc_id", "text")
-    mine = pairs.join(texts, "doc_id").select(
-        "doc_id", "line", F.col("match.doc_id").alias("other"), F.col("match.line").alias("place"),
-        words_of("line").alias("words"))
-    texts = texts.withColumnRenamed("doc_id", "other")
-    return (mine.join(texts, "other").where(close("words", words_of("place")))
-            .select("doc_id", "line"))
+    texts = texts.withColumn("words", F.split("text", r"[ \t-\r]+")).drop("text")
+    theirs = texts.select(F.struct("doc_id", "line").alias("match"), F.col("words").alias("earlier"))
+    return (pairs.join(texts, ["doc_id", "line"]).join(theirs, "match")
+            .where(close("words", "earlier")).select("doc_id", "line"))
 
 
 def drop_repeated_lines(docs: DataFrame) -> DataFrame:
