@@ -26,7 +26,8 @@ STREAMS = ["readings_ingest", "state_means", "temperature_stability", "post_coun
 
 
 def start_stream(spark: SparkSession, name: str, args: argparse.Namespace):
-    common = dict(until_caught_up=args.once, interval=args.interval)
+    common = dict(until_caught_up=args.once, interval=args.interval,
+                  files_per_batch=args.files_per_batch)
     if name == "readings_ingest":
         return reading_streams.ingest_readings(spark, args.landing, args.out, args.checkpoint,
                                                **common)
@@ -72,6 +73,8 @@ def main(argv: list[str] | None = None) -> int:
                         help="folder holding stations.parquet (state means and stability)")
     stream.add_argument("--once", action="store_true", help="process what is there and stop")
     stream.add_argument("--interval", default="1 minute", help="polling interval")
+    stream.add_argument("--files-per-batch", type=int,
+                        help="most files taken by one micro-batch (default: all that wait)")
     args = parser.parse_args(argv)
     if args.command == "list":
         print("\n".join(sorted(JOBS)))

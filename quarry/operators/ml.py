@@ -1,7 +1,7 @@
 """Text features, repeatable splits, a logistic-regression text classifier and its metrics.
 
 Term statistics are computed relationally (explode, group, join) so they scale with
-the corpus; the classifier uses Spark ML's CountVectorizer, IDF and
+the corpus; the classifier uses Spark ML's CountVectorizerModel, IDF and
 LogisticRegression, whose fitted state (vocabulary, weights, coefficients) is the
 only thing that reaches the driver.
 """
@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml.feature import IDF, CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.scalar import let
 from quarry.sources.tables import work_dir
 
 VOCAB_SIZE = 262144
@@ -28,12 +29,19 @@ def tokenize(c: str | Column) -> Column:
 
 
 def term_counts_in_row(tokens: str | Column) -> Column:
-    """Array of (term, tf) for each distinct term of one row's token array."""
-    t = F.col(tokens) if isinstance(tokens, str) else tokens
-    return F.transform(
-        F.array_distinct(t),
-        lambda term: F.struct(term.alias("term"),
-                              F.size(F.filter(t, lambda x: x == term)).cast("bigint").alias("tf")))
+    """Array of (term, tf) for each distinct term of one row's token array, in term order.
+
+    In the sorted tokens a term's count is the distance between the ends of its run and
+    of the run before, so the work grows in step with the sort.
+    """
+    def runs(t: Column) -> Column:
+        ends = F.filter(F.sequence(F.lit(0), F.size(t)),
+                        lambda i: (i > 0) & ~F.get(t, i).eqNullSafe(F.get(t, i - 1)))
+        return let(ends, lambda e: F.transform(e, lambda end, i: F.struct(
+            F.get(t, end - 1).alias("term"),
+            (end - F.coalesce(F.get(e, i - 1), F.lit(0))).cast("bigint").alias("tf"))))
+
+    return let(F.array_sort(F.col(tokens) if isinstance(tokens, str) else tokens), runs)
 
 
 def tf_idf(docs: DataFrame, tokens: str, keep: Sequence[str],
@@ -82,25 +90,23 @@ def assign_split(df: DataFrame, cols: Sequence[str], test_share: float = 0.3,
         "split", F.when(uniform_from_values(cols, seed) < test_share, "test").otherwise("train"))
 
 
-def text_classifier(tokens: str = "tokens", label: str = "label", max_iter: int = 10,
-                    vocab_size: int = VOCAB_SIZE) -> Pipeline:
-    """Counts -> IDF -> binary logistic regression without regularisation."""
-    return Pipeline(stages=[
-        CountVectorizer(inputCol=tokens, outputCol="tf", vocabSize=vocab_size, minDF=1.0),
-        IDF(inputCol="tf", outputCol="features", minDocFreq=0),
-        LogisticRegression(featuresCol="features", labelCol=label, maxIter=max_iter,
-                           regParam=0.0, elasticNetParam=0.0, threshold=0.5),
-    ])
+def vocabulary(rows: DataFrame, tokens: str = "tokens", size: int = VOCAB_SIZE) -> list[str]:
+    """The ``size`` commonest terms, ties by term."""
+    counts = rows.select(F.explode(tokens).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    return [r.term for r in counts.orderBy(F.desc("n"), "term").limit(size).collect()]
 
 
 def fit_features_then_classifier(fit_rows: DataFrame, train_rows: DataFrame,
                                  tokens: str = "tokens", label: str = "label",
                                  max_iter: int = 10) -> PipelineModel:
-    """Vocabulary and IDF fitted on ``fit_rows``, the classifier on ``train_rows``."""
-    stages = text_classifier(tokens, label, max_iter).getStages()
-    features = Pipeline(stages=stages[:2]).fit(fit_rows)
-    classifier = stages[2].fit(features.transform(train_rows))
-    return PipelineModel(stages=[*features.stages, classifier])
+    """Vocabulary and IDF fitted on ``fit_rows``, then binary logistic regression without
+    regularisation on ``train_rows``."""
+    counts = CountVectorizerModel.from_vocabulary(vocabulary(fit_rows, tokens), inputCol=tokens, outputCol="tf")
+    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=0).fit(counts.transform(fit_rows))
+    features = PipelineModel(stages=[counts, idf])
+    classifier = LogisticRegression(featuresCol="features", labelCol=label, maxIter=max_iter,
+                                    regParam=0.0, elasticNetParam=0.0, threshold=0.5)
+    return PipelineModel(stages=[*features.stages, classifier.fit(features.transform(train_rows))])
 
 
 def scored(model: PipelineModel, rows: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -90,13 +90,14 @@ def bigrams(tokens: Column) -> Column:
 
 def top_bigrams_by_label(rows: DataFrame, k: int = TOP_K) -> DataFrame:
     """The k commonest adjacent-word pairs per label (ties by pair), empty tokens ignored."""
-    pairs = rows.select("label", F.explode(bigrams(non_empty_tokens(rows))).alias("bigram"))
+    pairs = rows.select("label", F.explode(let(non_empty_tokens(rows), bigrams)).alias("bigram"))
     counts = pairs.groupBy("label", "bigram").agg(F.count(F.lit(1)).alias("n"))
     return top_k_per_group(counts, "label", "bigram", "n", k).select(
         "label", "rank", "bigram", "n")
 
 
-# Vowels for the stemming rules below.
+# Vowels for the stemming rules below. A y that begins a word or follows a vowel is a
+# consonant; it is written Y while the rules run.
 _V = "aeiouy"
 
 # Suffix rules of Porter's stemming algorithm (1980), steps 2, 3 and 4: each
@@ -151,7 +152,7 @@ def _step1bc(s1a: Column) -> Column:
     fixed = (F.when(before_suffix.rlike("(at|bl|iz)$"), F.concat(before_suffix, F.lit("e")))
              .when(before_suffix.rlike(f"([^{_V}lsz])\\1$"),
                    F.regexp_replace(before_suffix, ".$", ""))
-             .when(before_suffix.rlike(f"^[^{_V}]*[{_V}][^{_V}wx]$"),
+             .when(before_suffix.rlike(f"^[^{_V}]*[{_V}][^{_V}wxY]$"),
                    F.concat(before_suffix, F.lit("e")))
              .otherwise(before_suffix))
     s1b = (F.when(s1a.endswith("eed"),
@@ -159,12 +160,12 @@ def _step1bc(s1a: Column) -> Column:
                          F.regexp_replace(s1a, "eed$", "ee")).otherwise(s1a))
            .when(s1a.rlike("(ed|ing)$") & before_suffix.rlike(f"[{_V}]"), fixed)
            .otherwise(s1a))
-    return F.when(s1b.rlike(f"[{_V}].*y$"), F.regexp_replace(s1b, "y$", "i")).otherwise(s1b)
+    return F.when(s1b.rlike(f"[{_V}].*[yY]$"), F.regexp_replace(s1b, "[yY]$", "i")).otherwise(s1b)
 
 
 def _step5(s4: Column) -> Column:
     rest = F.regexp_extract(s4, "^(.*)e$", 1)
-    short_cvc = rest.rlike(f"^[^{_V}]*[{_V}][^{_V}wxy]$")
+    short_cvc = rest.rlike(f"^[^{_V}]*[{_V}][^{_V}wxY]$")
     s5a = F.when(s4.endswith("e") & (_measure_above(rest, 1)
                                      | (_measure_above(rest, 0) & ~short_cvc)), rest
                  ).otherwise(s4)
@@ -182,11 +183,11 @@ def stem(token: Column) -> Column:
     expressions, evaluated in the JVM. Each step's result is bound once (``let``),
     so the next step's many references to it do not copy the expression.
     """
-    steps = [_step1a, _step1bc,
+    steps = [lambda w: F.regexp_replace(w, "(^|[aeiou])y", "$1Y"), _step1a, _step1bc,
              lambda w: _suffix_step(w, PORTER_STEP2, 0),
              lambda w: _suffix_step(w, PORTER_STEP3, 0),
              lambda w: _suffix_step(w, PORTER_STEP4, 1, measure_result=True),
-             _step5]
+             _step5, F.lower]
 
     def chain(value: Column, rest: list) -> Column:
         if not rest:
@@ -284,14 +285,16 @@ def run_train_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _trained(spark: SparkSession, tables_dir: str, fit_features_on_all: bool = False,
-             ) -> tuple[DataFrame, PipelineModel]:
-    """Prepared rows and the fitted (and saved) model.
+             model_dir: str | None = None) -> tuple[DataFrame, PipelineModel]:
+    """Prepared rows and the model: loaded from ``model_dir``, or else fitted and saved.
 
     The rows are kept in memory or on disk only while the model is fitted, which
     reads them once per optimisation step; the results returned afterwards
     recompute the test rows from the tables.
     """
     rows = load_prepared(spark, tables_dir)
+    if model_dir:
+        return rows, load_model(model_dir)
     kept = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         name = "model_all_rows_features" if fit_features_on_all else "model"
@@ -311,18 +314,21 @@ def run_model_features_fitted_on_all_rows(spark: SparkSession, tables_dir: str)
     return classification_report(test_predictions(rows, model))
 
 
-def run_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, model = _trained(spark, tables_dir)
+def run_predictions(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score the test rows, with the model saved in ``model_dir`` if one is named."""
+    rows, model = _trained(spark, tables_dir, model_dir=model_dir)
     return test_predictions(rows, model)
 
 
-def run_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, model = _trained(spark, tables_dir)
+def run_confusion_matrix(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Count the test rows by label and prediction."""
+    rows, model = _trained(spark, tables_dir, model_dir=model_dir)
     return confusion_matrix(test_predictions(rows, model))
 
 
-def run_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, model = _trained(spark, tables_dir)
+def run_accuracy(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Share of the test rows predicted right."""
+    rows, model = _trained(spark, tables_dir, model_dir=model_dir)
     return accuracy(test_predictions(rows, model))
 
 

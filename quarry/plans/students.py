@@ -162,8 +162,9 @@ def refresh_student_table(spark: SparkSession, names: DataFrame, batch: DataFram
     Enrolments are identified by ``cid``: rows already applied change nothing, so a
     repeated batch is a no-op. Only the sid buckets holding students of the batch
     are read and rewritten (dynamic partition overwrite); other buckets are not
-    touched. The student table is written before the enrolments, so a run that
-    stops in between is completed by running the same batch again.
+    touched, and students without new enrolments keep the row they have. The student
+    table is written before the enrolments, so a run that stops in between is completed
+    by running the same batch again.
     """
     work_dir(spark)
     fresh = enrolment_rows(batch).withColumn("sid_bucket", sid_bucket(buckets))
@@ -179,8 +180,12 @@ def refresh_student_table(spark: SparkSession, names: DataFrame, batch: DataFram
     if n_new == 0:
         return 0
     enrolments = applied.unionByName(new.select(*applied.columns)).checkpoint()
-    names_in_buckets = register_rows(names).where(sid_bucket(buckets).isin(touched))
-    rows = student_table_rows(names_in_buckets, enrolments.drop("sid_bucket"))
+    changed = new.select("sid").distinct()
+    rows = student_table_rows(names.join(changed, "sid", "left_semi"),
+                              enrolments.drop("sid_bucket").join(changed, "sid", "left_semi"))
+    published = spark.read.parquet(table_path).where(F.col("sid_bucket").isin(touched))
+    others = published.join(changed, "sid", "left_anti").select(*[F.col(c).cast(t) for c, t in TABLE_SCHEMA])
+    rows = rows.unionByName(others).checkpoint()
     bad = key_violations(rows, "sid").limit(1).collect()
     if bad:
         raise ValueError(f"sid is not a key of the student table: {bad[0].asDict()}")

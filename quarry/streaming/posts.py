@@ -13,17 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.plans.posts import counted_countries, parsed_posts, quarantined_lines
-from quarry.streaming.snapshots import latest_snapshot, snapshot_writer
+from quarry.streaming.snapshots import arriving_files, latest_snapshot, snapshot_writer
 
 LINE_SCHEMA = "member string, line_no bigint, value string"
 # created_at looks like 'Tue Jul 04 13:22:01 +0000 2023'; the weekday is skipped.
 CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 
-def member_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1,
+def member_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None,
                   ) -> DataFrame:
-    return (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_dir))
+    """Lines of archive members arriving in ``landing_dir``; see ``arriving_files``."""
+    return arriving_files(spark, LINE_SCHEMA, landing_dir, files_per_batch)
 
 
 def _start(frame: DataFrame, keys: list[str], checkpoint_dir: str, sink_dir: str,
@@ -38,9 +38,10 @@ def _start(frame: DataFrame, keys: list[str], checkpoint_dir: str, sink_dir: str
 
 def quarantine_stream(spark: SparkSession, landing_dir: str, quarantine_dir: str,
                       checkpoint_dir: str, until_caught_up: bool = True,
-                      interval: str = "1 minute") -> StreamingQuery:
+                      interval: str = "1 minute",
+                      files_per_batch: int | None = None) -> StreamingQuery:
     """Append lines that are not one complete JSON object to the quarantine table."""
-    writer = (quarantined_lines(member_stream(spark, landing_dir)).writeStream
+    writer = (quarantined_lines(member_stream(spark, landing_dir, files_per_batch)).writeStream
               .format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir))
     writer = writer.trigger(availableNow=True) if until_caught_up else writer.trigger(
@@ -50,9 +51,10 @@ def quarantine_stream(spark: SparkSession, landing_dir: str, quarantine_dir: str
 
 def country_counts_stream(spark: SparkSession, landing_dir: str, sink_dir: str,
                           checkpoint_dir: str, until_caught_up: bool = True,
-                          interval: str = "1 minute") -> StreamingQuery:
+                          interval: str = "1 minute",
+                          files_per_batch: int | None = None) -> StreamingQuery:
     """Running post count per non-empty country code."""
-    posts = parsed_posts(member_stream(spark, landing_dir))
+    posts = parsed_posts(member_stream(spark, landing_dir, files_per_batch))
     counts = counted_countries(posts).groupBy("country_code").agg(
         F.count(F.lit(1)).alias("n_posts"))
     return _start(counts, ["country_code"], checkpoint_dir, sink_dir, until_caught_up,
@@ -67,11 +69,11 @@ def created_hour(created_at: str = "created_at"):
 def hourly_counts_stream(spark: SparkSession, landing_dir: str, sink_dir: str,
                          checkpoint_dir: str, lateness: str = "1 hour",
                          until_caught_up: bool = True, interval: str = "1 minute",
-                         ) -> StreamingQuery:
+                         files_per_batch: int | None = None) -> StreamingQuery:
     """Posts per hour of creation. A post may arrive up to ``lateness`` after the
     newest creation time seen and still count in its own hour; an hour's state is
     dropped once the watermark passes its end."""
-    posts = parsed_posts(member_stream(spark, landing_dir)).select(
+    posts = parsed_posts(member_stream(spark, landing_dir, files_per_batch)).select(
         created_hour().alias("ts"))
     counts = (posts.where(F.col("ts").isNotNull()).withWatermark("ts", lateness)
               .groupBy(F.window("ts", "1 hour")).agg(F.count(F.lit(1)).alias("n_posts"))
@@ -81,14 +83,15 @@ def hourly_counts_stream(spark: SparkSession, landing_dir: str, sink_dir: str,
 
 def top_favourites_stream(spark: SparkSession, landing_dir: str, sink_dir: str,
                           checkpoint_dir: str, until_caught_up: bool = True,
-                          interval: str = "1 minute") -> StreamingQuery:
+                          interval: str = "1 minute",
+                          files_per_batch: int | None = None) -> StreamingQuery:
     """The post with the largest author favourites count so far.
 
     The state is a single minimum over (-favourites_count, member, line_no, ...):
     the largest count wins and, among equal counts, the earliest archive position,
     so a later equal value never replaces the current one.
     """
-    posts = parsed_posts(member_stream(spark, landing_dir)).where(
+    posts = parsed_posts(member_stream(spark, landing_dir, files_per_batch)).where(
         F.col("favourites_count").isNotNull())
     best = posts.agg(F.min(F.struct(
         (-F.col("favourites_count")).alias("neg"), "member", "line_no", "id",

@@ -14,17 +14,17 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.plans.weather import (
     PRCP_SUM_TYPE, parse_readings, stability_from_totals, state_monthly_means_from_totals,
     us_stations)
-from quarry.streaming.snapshots import latest_snapshot, result_writer, snapshot_writer
+from quarry.streaming.snapshots import (
+    arriving_files, latest_snapshot, result_writer, snapshot_writer)
 
 LINE_SCHEMA = "source string, line_no bigint, value string"
 TOTALS_SCHEMA = ("STATE string, MONTH int, temp_sum decimal(18,1), prcp_sum decimal(38,10), "
                  "n bigint")
 
 
-def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Summary lines of files arriving in ``landing_dir``, ``files_per_batch`` at a time."""
-    return (spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_dir))
+def line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Summary lines of files arriving in ``landing_dir``; see ``arriving_files``."""
+    return arriving_files(spark, LINE_SCHEMA, landing_dir, files_per_batch)
 
 
 def _trigger(writer, until_caught_up: bool, interval: str):
@@ -34,13 +34,14 @@ def _trigger(writer, until_caught_up: bool, interval: str):
 
 def ingest_readings(spark: SparkSession, landing_dir: str, table_dir: str,
                     checkpoint_dir: str, until_caught_up: bool = True,
-                    interval: str = "1 minute") -> StreamingQuery:
+                    interval: str = "1 minute",
+                    files_per_batch: int | None = None) -> StreamingQuery:
     """Append parsed readings of each arriving file to the readings table.
 
     The file sink records committed files in its own log, and the checkpoint
     records consumed input files, so after a restart no row is lost or written twice.
     """
-    writer = (parse_readings(line_stream(spark, landing_dir)).writeStream
+    writer = (parse_readings(line_stream(spark, landing_dir, files_per_batch)).writeStream
               .format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir))
     return _trigger(writer, until_caught_up, interval).start(table_dir)
@@ -65,14 +66,15 @@ def streaming_state_totals(lines: DataFrame, stations: DataFrame) -> DataFrame:
 def maintain_state_totals(spark: SparkSession, landing_dir: str, stations: DataFrame,
                           totals_dir: str, checkpoint_dir: str,
                           stability_dir: str | None = None, until_caught_up: bool = True,
-                          interval: str = "1 minute") -> StreamingQuery:
+                          interval: str = "1 minute",
+                          files_per_batch: int | None = None) -> StreamingQuery:
     """Keep per-state monthly totals current; optionally also the stability ranking.
 
     Each micro-batch writes a snapshot of the totals. With ``stability_dir``, the
     ranking is recomputed from that snapshot (one row per state and month) and
     written as the batch's ranking.
     """
-    updates = streaming_state_totals(line_stream(spark, landing_dir), stations)
+    updates = streaming_state_totals(line_stream(spark, landing_dir, files_per_batch), stations)
 
     def rank(session: SparkSession, snapshot: str, batch_id: int) -> None:
         totals = session.read.schema(TOTALS_SCHEMA).parquet(snapshot)

@@ -1,4 +1,5 @@
-"""A replay-safe sink for streaming aggregates, and readers of its current state.
+"""The file source of the streams, a replay-safe sink for their aggregates, and readers of
+its current state.
 
 Each micro-batch writes the whole current result to its own folder
 ``batch_id=<n>``: the snapshot of batch n-1 with the keys updated in batch n
@@ -18,6 +19,18 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
+def arriving_files(spark: SparkSession, schema: str, landing_dir: str,
+                   files_per_batch: int | None = None) -> DataFrame:
+    """Rows of Parquet files arriving in ``landing_dir``.
+
+    Each micro-batch takes all files that wait, or at most ``files_per_batch`` of them.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
+
+
 def snapshot_path(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id}"
 

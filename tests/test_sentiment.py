@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.text import clean_text, stop_words_with_fragments
-from quarry.operators.ml import assign_split, classification_report, tf_idf, tokenize
+from quarry.operators.ml import (
+    assign_split, classification_report, term_counts_in_row, tf_idf, tokenize, vocabulary)
 from quarry.operators.profile import nan_profile
 from quarry.plans import sentiment
 
@@ -145,7 +146,9 @@ def test_stemming_follows_porter(spark):
              "communism": "commun", "activate": "activ", "angulariti": "angular",
              "homologous": "homolog", "effective": "effect", "bowdlerize": "bowdler",
              "probate": "probat", "rate": "rate", "cease": "ceas", "controll": "control",
-             "roll": "roll", "generalizations": "gener", "oscillators": "oscil"}
+             "roll": "roll", "generalizations": "gener", "oscillators": "oscil",
+             # A y after a vowel is a consonant.
+             "employment": "employ", "deployment": "deploy", "enjoy": "enjoi", "yes": "ye"}
     df = spark.createDataFrame([(w,) for w in cases], "w string")
     got = {r.w: r.s for r in df.select("w", sentiment.stem(F.col("w")).alias("s")).collect()}
     wrong = {w: (got[w], want) for w, want in cases.items() if got[w] != want}
@@ -169,3 +172,16 @@ def test_saved_model_scores_like_the_fitted_one(spark):
     a = {r.id: (r.prediction, r.p1) for r in sentiment.score_texts(model, labelled).collect()}
     b = {r.id: (r.prediction, r.p1) for r in sentiment.score_texts(again, labelled).collect()}
     assert a == b and len(a) == 300
+
+
+def test_term_counts_of_one_row(spark):
+    rows = [["b", "a", "b", "", "b"], ["a"], [], None]
+    df = spark.createDataFrame([(i, r) for i, r in enumerate(rows)], "i int, t array<string>")
+    got = {r.i: r.c and [tuple(x) for x in r.c] for r in df.select("i", term_counts_in_row("t").alias("c")).collect()}
+    assert got[0] == [("", 1), ("a", 1), ("b", 3)] and got[1] == [("a", 1)]
+    assert not got[2] and not got[3]
+
+
+def test_vocabulary_breaks_ties_by_term(spark):
+    df = spark.createDataFrame([(["d", "c", "b"],), (["a", "b"],)], "tokens array<string>").repartition(2)
+    assert vocabulary(df, size=3) == ["b", "a", "c"]

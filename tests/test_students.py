@@ -154,3 +154,16 @@ def test_refresh_equals_full_publish_and_repeats_are_no_ops(spark):
     got = sorted(tuple(r) for r in students.read_student_table(spark, table).collect())
     want = sorted(tuple(r) for r in table_for(spark, people, grades).collect())
     assert got == want
+
+
+def test_refresh_leaves_students_without_new_enrolments_as_they_are(spark):
+    people = [person(i, f"F{i}", f"L{i}") for i in (1, 2)]
+    enrol = spark.createDataFrame([grade(1, "a", 1, "4.00"), grade(2, "b", 1, "2.00")], GRADES)
+    root = tempfile.mkdtemp(prefix="quarry-test-")
+    table, applied = f"{root}/table", f"{root}/enrol"
+    students.publish_student_table(spark.createDataFrame(people, NAMES), enrol, table, applied, buckets=1)
+    renamed = spark.createDataFrame([person(i, "New", "Name") for i in (1, 2)], NAMES)
+    batch = spark.createDataFrame([grade(2, "c", 1, "4.00")], GRADES)
+    students.refresh_student_table(spark, renamed, batch, table, applied, buckets=1)
+    got = {r.sid: (r.fname, str(r.gpa)) for r in students.read_student_table(spark, table).collect()}
+    assert got == {1: ("F1", "4.00"), 2: ("New", "3.00")}
