@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import posts, sentiment, students, synthetic, weather, wine
+from quarry.plans import post_weather, posts, sentiment, students, synthetic, weather, wine
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -20,6 +20,9 @@ JOBS: dict[str, Job] = {
     "stability_rank": weather.run_stability_rank,
     "station_reading_counts": weather.run_station_reading_counts,
     "state_month_median_temp": weather.run_state_month_median_temp,
+    "station_outages": weather.run_station_outages,
+    "weather_sql": weather.run_weather_sql,
+    "post_weather": post_weather.run_post_weather,
     "parse_posts": posts.run_parse_posts,
     "top_favourites_post": posts.run_top_favourites_post,
     "most_frequent_country": posts.run_most_frequent_country,
@@ -32,14 +35,18 @@ JOBS: dict[str, Job] = {
     "approx_top_post_words": posts.run_approx_top_post_words,
     "approx_distinct_posters_by_country": posts.run_approx_distinct_posters_by_country,
     "posts_quarantine_counts": posts.run_posts_quarantine_counts,
+    "quoted_posts": posts.run_quoted_posts,
+    "archive_most_frequent_country": posts.run_archive_most_frequent_country,
     "wine_summary": wine.run_wine_summary,
     "wine_color_counts": wine.run_wine_color_counts,
     "wine_acidity_plus_100": wine.run_wine_acidity_plus_100,
     "wine_table_load": wine.run_wine_table_load,
+    "wine_table_replace": wine.run_wine_table_replace,
     "student_gpa": students.run_student_gpa,
     "student_table_load": students.run_student_table_load,
     "student_search": students.run_student_search,
     "student_name_range_search": students.run_student_name_range_search,
+    "student_search_options": students.run_answer_searches,
     "students_by_sex": students.run_students_by_sex,
     "student_average_age": students.run_student_average_age,
     "gpa_statistics": students.run_gpa_statistics,
@@ -56,6 +63,8 @@ JOBS: dict[str, Job] = {
     "sentiment_top_terms_by_label": sentiment.run_top_terms_by_label,
     "sentiment_top_bigrams_by_label": sentiment.run_top_bigrams_by_label,
     "sentiment_tfidf": sentiment.run_tfidf,
+    "sentiment_tfidf_leak": sentiment.run_weights_with_and_without_test_rows,
+    "post_sentiment_scores": sentiment.run_post_scores,
     "sentiment_split": sentiment.run_split,
     "sentiment_train_label_counts": sentiment.run_train_label_counts,
     "sentiment_model_train": sentiment.run_model_train,

@@ -44,30 +44,40 @@ def term_counts_in_row(tokens: str | Column) -> Column:
     return let(F.array_sort(F.col(tokens) if isinstance(tokens, str) else tokens), runs)
 
 
-def tf_idf(docs: DataFrame, tokens: str, keep: Sequence[str],
-           vocab_size: int = VOCAB_SIZE) -> DataFrame:
-    """One row per document and vocabulary term: ``keep`` columns, term, tf, tfidf.
-
-    df(t) counts documents containing t and N counts documents; tfidf = tf *
-    ln((N + 1) / (df + 1)). The vocabulary is every term when there are at most
-    ``vocab_size``, otherwise the ``vocab_size`` terms of highest total count, ties
-    by term. Term frequencies are counted inside each row, so no per-document key
-    or shuffle of tokens is needed; only the per-term statistics are aggregated.
-    The (document, term) rows feed three steps (N, term statistics, the result),
-    so they are checkpointed once instead of being recomputed from the documents.
+def term_rows(docs: DataFrame, tokens: str, keep: Sequence[str]) -> DataFrame:
+    """One row per document and distinct term: ``keep`` columns, pos, term and tf.
+
+    Term frequencies are counted inside each row, so no per-document key or shuffle of tokens
+    is needed. ``pos`` is 0 or null in exactly one row of each document. Several steps read
+    these rows, so they are checkpointed once instead of being recomputed from the documents.
     """
     work_dir(docs.sparkSession)
     exploded = docs.select(*keep, F.posexplode_outer(term_counts_in_row(tokens)))
-    rows = exploded.select(*keep, F.col("pos"), F.col("col.term").alias("term"),
+    return exploded.select(*keep, F.col("pos"), F.col("col.term").alias("term"),
                            F.col("col.tf").alias("tf")).checkpoint()
+
+
+def term_weights(rows: DataFrame, name: str = "idf", vocab_size: int = VOCAB_SIZE) -> DataFrame:
+    """Term and its weight ln((N + 1) / (df + 1)) over ``term_rows``.
+
+    df counts the documents with the term and N all documents. The vocabulary is the
+    ``vocab_size`` terms of highest total count, ties by term, which bounds the result.
+    """
     n_docs = rows.where(F.col("pos").isNull() | (F.col("pos") == 0)).count()
-    terms = rows.where(F.col("term").isNotNull()).drop("pos")
-    stats = terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total"))
-    stats = stats.orderBy(F.desc("total"), F.asc("term")).limit(vocab_size)
+    stats = rows.where(F.col("term").isNotNull()).groupBy("term").agg(
+        F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total"))
+    top = stats.orderBy(F.desc("total"), F.asc("term")).limit(vocab_size)
+    return top.select("term", F.log(F.lit(float(n_docs + 1)) / (F.col("df") + 1)).alias(name))
+
+
+def tf_idf(docs: DataFrame, tokens: str, keep: Sequence[str],
+           vocab_size: int = VOCAB_SIZE) -> DataFrame:
+    """One row per document and vocabulary term: ``keep`` columns, term, tf and
+    tfidf = tf * ln((N + 1) / (df + 1))."""
+    rows = term_rows(docs, tokens, keep)
     # The vocabulary holds at most vocab_size rows, which bounds the broadcast.
-    weights = F.broadcast(stats.select(
-        "term", F.log(F.lit(float(n_docs + 1)) / (F.col("df") + 1)).alias("idf")))
-    return terms.join(weights, "term").select(
+    weights = F.broadcast(term_weights(rows, "idf", vocab_size))
+    return rows.join(weights, "term").select(
         *keep, "term", "tf", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import ENGLISH_STOP_WORDS
 from quarry.operators.frequent import heavy_hitters, top_k_frequent
+from quarry.sources.archive import zip_member_lines
 from quarry.sources.sinks import write_text_lines
 from quarry.sources.tables import fresh_path, read_table
 
@@ -27,6 +28,9 @@ WORD_PATTERN = r"[\p{L}\p{Nd}_][\p{L}\p{Nd}_']+"
 
 END_MARK = "end of line"
 
+# created_at looks like 'Tue Jul 04 13:22:01 +0000 2023'; the weekday is skipped.
+CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
+
 POST_COLUMNS = ["member", "line_no", "id", "created_at", "lang", "text", "user_id",
                 "screen_name", "favourites_count", "country_code", "quoted_id"]
 
@@ -124,6 +128,11 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
         "member", "line_no", "value")
 
 
+def creation_time(created_at: str = "created_at") -> Column:
+    """The creation instant parsed from text such as 'Tue Jul 04 13:22:01 +0000 2023'."""
+    return F.try_to_timestamp(F.substring(F.col(created_at), 5, 64), F.lit(CREATED_AT_FORMAT))
+
+
 def counted_countries(posts: DataFrame) -> DataFrame:
     """Posts whose country code is present and non-empty (compared exactly)."""
     return posts.where(F.col("country_code").isNotNull() & (F.col("country_code") != ""))
@@ -156,6 +165,36 @@ def top_countries(posts: DataFrame, k: int = 5) -> DataFrame:
     return top.select("rank", "country_code", "n_posts")
 
 
+def quoted_posts(posts: DataFrame) -> DataFrame:
+    """Per quoted post: how many posts and authors quote it, and who wrote it.
+
+    A post delivered twice counts once. The author comes from the first archive line that
+    holds the quoted post itself, and is null if no line does. Each post is sent out under
+    the id it quotes and under its own, so posts are parsed and exchanged once.
+    """
+    own = F.struct(*ARCHIVE_ORDER, "user_id")
+    sides = posts.select(F.inline(F.array(
+        F.struct(F.col("quoted_id"), F.col("id").alias("quote"), F.col("user_id").alias("quoter"),
+                 F.lit(True).alias("quotes"), F.when(F.lit(False), own).alias("own")),
+        F.struct(F.col("id").alias("quoted_id"), F.lit(None).cast("bigint").alias("quote"),
+                 F.lit(None).cast("bigint").alias("quoter"), F.lit(False).alias("quotes"),
+                 own.alias("own")))))
+    return (sides.where(F.col("quoted_id").isNotNull()).groupBy("quoted_id")
+            .agg(F.count_distinct("quote").alias("n_quotes"), F.count_distinct("quoter").alias("n_authors"),
+                 F.min("own")["user_id"].alias("author_id"), F.bool_or("quotes").alias("quoted"))
+            .where("quoted").drop("quoted"))
+
+
+def archive_most_frequent_country(archives: DataFrame) -> DataFrame:
+    """The commonest country code in ZIP archives ``(archive_id, content)`` and where its
+    first post stands; among equal counts, the code seen first wins."""
+    lines = zip_member_lines(archives).select(
+        F.struct("archive_id", "member").alias("member"), "line_no", "value")
+    top = country_counts(parsed_posts(lines)).orderBy(F.desc("n_posts"), "first_seen").limit(1)
+    return top.select("country_code", "n_posts", "first_seen.member.archive_id",
+                      "first_seen.member.member", "first_seen.line_no")
+
+
 def country_count_lines(posts: DataFrame) -> DataFrame:
     """One text line per country code, written as ('US', 1234)."""
     counts = counted_countries(posts).groupBy("country_code").agg(F.count(F.lit(1)).alias("n"))
@@ -276,6 +315,14 @@ def run_country_counts_export(spark: SparkSession, tables_dir: str,
     return spark.read.text(out_dir).withColumnRenamed("value", "line")
 
 
+def run_quoted_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quoted_posts(load_posts(spark, tables_dir))
+
+
+def run_archive_most_frequent_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return archive_most_frequent_country(read_table(spark, tables_dir, "post_archive"))
+
+
 def run_post_word_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return post_word_frequencies(load_posts(spark, tables_dir))
 
@@ -364,6 +411,16 @@ SELECT '(''' || country_code || ''', ' || CAST(COUNT(*) AS VARCHAR) || ')' AS li
 FROM counted GROUP BY country_code
 """
 
+QUOTED_POSTS_SQL = f"""
+WITH posts AS ({PARSED_POSTS_SQL}),
+authors AS (SELECT id, user_id FROM posts
+            QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY member, line_no) = 1)
+SELECT q.quoted_id, COUNT(DISTINCT q.id) AS n_quotes, COUNT(DISTINCT q.user_id) AS n_authors,
+       ANY_VALUE(a.user_id) AS author_id
+FROM posts q LEFT JOIN authors a ON a.id = q.quoted_id
+WHERE q.quoted_id IS NOT NULL GROUP BY q.quoted_id
+"""
+
 POST_WORD_FREQUENCIES_SQL = f"""
 WITH posts AS ({PARSED_POSTS_SQL}),
 w AS (SELECT lower(unnest(regexp_extract_all(text, '[\\pL\\p{{Nd}}_][\\pL\\p{{Nd}}_'']+'))) AS word

@@ -16,15 +16,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.scalar import let
+from quarry.functions.stemming import stem_words
 from quarry.functions.text import (
     CLEANING_PATTERN, clean_text, stop_words_with_fragments)
+from quarry.functions.udf import python_udf
 from quarry.operators.ml import (
     accuracy, assign_split, classification_report, confusion_matrix,
-    fit_features_then_classifier, scored, tf_idf, tokenize, top_k_per_group)
+    fit_features_then_classifier, scored, term_rows, term_weights, tf_idf, tokenize,
+    top_k_per_group)
 from quarry.operators.profile import nan_profile
-from quarry.sources.tables import fresh_path, read_table
+from quarry.plans.posts import parse_posts
+from quarry.sources.files import read_delimited
+from quarry.sources.tables import fresh_path, read_table, ship_package
 
 LABELLED_COLUMNS = ["target", "id", "date", "flag", "user", "text"]
+LABELLED_SCHEMA = "target int, id bigint, date string, flag string, user string, text string"
 TEST_SHARE = 0.3
 SPLIT_SEED = 42
 TOP_K = 800
@@ -96,112 +102,30 @@ def top_bigrams_by_label(rows: DataFrame, k: int = TOP_K) -> DataFrame:
         "label", "rank", "bigram", "n")
 
 
-# Vowels for the stemming rules below. A y that begins a word or follows a vowel is a
-# consonant; it is written Y while the rules run.
-_V = "aeiouy"
-
-# Suffix rules of Porter's stemming algorithm (1980), steps 2, 3 and 4: each
-# suffix and its replacement. Within a step the longest matching suffix decides.
-PORTER_STEP2 = [("ational", "ate"), ("tional", "tion"), ("enci", "ence"), ("anci", "ance"),
-                ("izer", "ize"), ("abli", "able"), ("alli", "al"), ("entli", "ent"),
-                ("eli", "e"), ("ousli", "ous"), ("ization", "ize"), ("ation", "ate"),
-                ("ator", "ate"), ("alism", "al"), ("iveness", "ive"), ("fulness", "ful"),
-                ("ousness", "ous"), ("aliti", "al"), ("iviti", "ive"), ("biliti", "ble")]
-PORTER_STEP3 = [("icate", "ic"), ("ative", ""), ("alize", "al"), ("iciti", "ic"),
-                ("ical", "ic"), ("ful", ""), ("ness", "")]
-PORTER_STEP4 = [("al", ""), ("ance", ""), ("ence", ""), ("er", ""), ("ic", ""), ("able", ""),
-                ("ible", ""), ("ant", ""), ("ement", ""), ("ment", ""), ("ent", ""),
-                ("sion", "s"), ("tion", "t"), ("ou", ""), ("ism", ""), ("ate", ""),
-                ("iti", ""), ("ous", ""), ("ive", ""), ("ize", "")]
-
-
-def _measure_above(stem: Column, k: int) -> Column:
-    """Whether the stem has more than ``k`` vowel-consonant sequences."""
-    return stem.rlike(f"^[^{_V}]*([{_V}]+[^{_V}]+){{{k + 1},}}")
-
-
-def _suffix_step(word: Column, rules: list[tuple[str, str]], k: int,
-                 measure_result: bool = False) -> Column:
-    """Replace the longest matching suffix when the stem has measure above ``k``.
+def stemmed_text(rows: DataFrame) -> DataFrame:
+    """The rows with each word of the cleaned text replaced by its English stem.
 
-    The stem is the word without the suffix, or with ``measure_result`` the
-    replaced word (step 4 keeps the s or t before -ion as part of the stem).
-    """
-    out = None
-    for suffix, replacement in sorted(rules, key=lambda r: -len(r[0])):
-        rest = F.regexp_extract(word, f"^(.*){suffix}$", 1)
-        result = F.concat(rest, F.lit(replacement))
-        measured = result if measure_result else rest
-        value = F.when(_measure_above(measured, k), result).otherwise(word)
-        out = F.when(word.endswith(suffix), value) if out is None else out.when(
-            word.endswith(suffix), value)
-    return out.otherwise(word)
-
-
-def _step1a(t: Column) -> Column:
-    return (F.when(t.endswith("sses"), F.regexp_replace(t, "sses$", "ss"))
-            .when(t.endswith("ies"), F.regexp_replace(t, "ies$", "i"))
-            .when(t.endswith("ss"), t)
-            .when(t.endswith("s"), F.regexp_replace(t, "s$", ""))
-            .otherwise(t))
-
-
-def _step1bc(s1a: Column) -> Column:
-    before_eed = F.regexp_extract(s1a, "^(.*)eed$", 1)
-    before_suffix = F.regexp_extract(s1a, "^(.*?)(ed|ing)$", 1)
-    fixed = (F.when(before_suffix.rlike("(at|bl|iz)$"), F.concat(before_suffix, F.lit("e")))
-             .when(before_suffix.rlike(f"([^{_V}lsz])\\1$"),
-                   F.regexp_replace(before_suffix, ".$", ""))
-             .when(before_suffix.rlike(f"^[^{_V}]*[{_V}][^{_V}wxY]$"),
-                   F.concat(before_suffix, F.lit("e")))
-             .otherwise(before_suffix))
-    s1b = (F.when(s1a.endswith("eed"),
-                  F.when(before_eed.rlike(f"[{_V}][^{_V}]"),
-                         F.regexp_replace(s1a, "eed$", "ee")).otherwise(s1a))
-           .when(s1a.rlike("(ed|ing)$") & before_suffix.rlike(f"[{_V}]"), fixed)
-           .otherwise(s1a))
-    return F.when(s1b.rlike(f"[{_V}].*[yY]$"), F.regexp_replace(s1b, "[yY]$", "i")).otherwise(s1b)
-
-
-def _step5(s4: Column) -> Column:
-    rest = F.regexp_extract(s4, "^(.*)e$", 1)
-    short_cvc = rest.rlike(f"^[^{_V}]*[{_V}][^{_V}wxY]$")
-    s5a = F.when(s4.endswith("e") & (_measure_above(rest, 1)
-                                     | (_measure_above(rest, 0) & ~short_cvc)), rest
-                 ).otherwise(s4)
-    return F.when(s5a.endswith("ll") & _measure_above(s5a, 1),
-                  F.regexp_replace(s5a, "l$", "")).otherwise(s5a)
-
-
-def stem(token: Column) -> Column:
-    """English stem by Porter's suffix-stripping algorithm (1980).
-
-    Step 1 removes plurals and -ed/-ing (with the follow-up fixes) and turns a
-    final y into i; steps 2 to 4 replace or drop the longest matching suffix from
-    the tables above when the remaining stem is long enough; step 5 drops a final
-    e and undoubles a final ll on long stems. All rules are native column
-    expressions, evaluated in the JVM. Each step's result is bound once (``let``),
-    so the next step's many references to it do not copy the expression.
+    Stems are looked up word by word in Arrow batches; each worker remembers the words it
+    has seen.
     """
-    steps = [lambda w: F.regexp_replace(w, "(^|[aeiou])y", "$1Y"), _step1a, _step1bc,
-             lambda w: _suffix_step(w, PORTER_STEP2, 0),
-             lambda w: _suffix_step(w, PORTER_STEP3, 0),
-             lambda w: _suffix_step(w, PORTER_STEP4, 1, measure_result=True),
-             _step5, F.lower]
-
-    def chain(value: Column, rest: list) -> Column:
-        if not rest:
-            return value
-        return let(value, lambda bound: chain(rest[0](bound), rest[1:]))
+    ship_package(rows.sparkSession)
+    stems = python_udf(stem_words)("text_cleaned")
+    return rows.select("id", "target", "label", stems.alias("text_cleaned"))
 
-    return chain(token, steps)
 
+def weights_with_and_without_test_rows(rows: DataFrame) -> DataFrame:
+    """Word weights fitted on all rows beside weights fitted on the training rows.
 
-def stemmed_text(rows: DataFrame) -> DataFrame:
-    """Cleaned text with each word replaced by its stem, and the stemmed tokens."""
-    stems = F.transform(non_empty_tokens(rows), stem)
-    return rows.select("id", "label", F.array_join(stems, " ").alias("text_stemmed"),
-                       stems.alias("tokens"))
+    Their difference in test rows shows how far test texts leak into the features. The second
+    weight is null for terms outside the training rows' vocabulary.
+    """
+    keep = ["id", "target", "label", "split"]
+    terms = term_rows(rows, "tokens", keep)
+    train = term_weights(terms.where(F.col("split") == "train"), "idf_train")
+    return (terms.join(F.broadcast(term_weights(terms, "idf")), "term")
+            .join(F.broadcast(train), "term", "left")
+            .select(*keep, "term", "tf", (F.col("tf") * F.col("idf")).alias("tfidf"),
+                    (F.col("tf") * F.col("idf_train")).alias("tfidf_train")))
 
 
 def train_model(rows: DataFrame, fit_features_on_all: bool = False,
@@ -227,6 +151,13 @@ def score_texts(model: PipelineModel, labelled: DataFrame,
     return scored(model, prepared(labelled, stop_words), ["id", "label"])
 
 
+def score_posts(model: PipelineModel, posts: DataFrame) -> DataFrame:
+    """Scores archive posts with a fitted model; their text is cleaned like labelled text,
+    and a null text scores as an empty one."""
+    rows = posts.select("member", "line_no", "id", tokenize(clean_text("text")).alias("tokens"))
+    return scored(model, rows, ["member", "line_no", "id"])
+
+
 def test_predictions(rows: DataFrame, model: PipelineModel) -> DataFrame:
     return scored(model, rows.where(F.col("split") == "test"), ["id", "label"])
 
@@ -332,6 +263,23 @@ def run_accuracy(spark: SparkSession, tables_dir: str, model_dir: str | None = N
     return accuracy(test_predictions(rows, model))
 
 
+def run_post_scores(spark: SparkSession, tables_dir: str, model_dir: str) -> DataFrame:
+    """Score every post of the archive with the model saved in ``model_dir``."""
+    return score_posts(load_model(model_dir), parse_posts(read_table(spark, tables_dir, "post_lines")))
+
+
+def run_weights_with_and_without_test_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return weights_with_and_without_test_rows(load_prepared(spark, tables_dir))
+
+
+def import_labelled_posts(spark: SparkSession, path: str) -> DataFrame:
+    """Labelled posts from CSV files without a header line, every character kept.
+
+    Quotes inside a value are doubled. A value left out is null, and ``""`` is an empty text.
+    """
+    return read_delimited(spark, path, LABELLED_SCHEMA, header=False, multiline=True)
+
+
 def run_stemmed_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stemmed_text(load_prepared(spark, tables_dir))
 

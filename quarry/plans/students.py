@@ -235,6 +235,46 @@ def search_students(table: DataFrame, fname: str | None = None, lname: str | Non
         "age", "gpa")
 
 
+def answer_searches(table: DataFrame, requests: DataFrame, as_of: dt.date | str = DEFAULT_AS_OF) -> DataFrame:
+    """Every search of ``requests`` over the student table, each numbered from 1.
+
+    A request holds request_id and the options of ``search_students``: fname, lname, sex,
+    min_gpa, max_gpa, order_by, ascending and max_rows; a null option takes its default.
+    Students meet only requests for their own names or for any name: each student is listed
+    under the four ways to ask for a name pair, and requests join on theirs. The largest limit
+    lets every task drop rows that no answer can hold before they are exchanged.
+    """
+    def name(column: str):
+        return F.nullif(F.lower(column), F.lit(""))
+
+    asked = requests.select(
+        "request_id", name("fname").alias("asked_fname"), name("lname").alias("asked_lname"),
+        F.when(F.col("sex") == "f", 0).when(F.col("sex") == "m", 1).alias("asked_sex"),
+        "min_gpa", "max_gpa", "order_by", F.coalesce("ascending", F.lit(False)).alias("up"),
+        F.coalesce("max_rows", F.lit(20)).alias("max_rows"))
+    longest = asked.agg(F.max("max_rows")).first()[0] or 0
+    both = F.array(*(F.struct(f.alias("by_fname"), l.alias("by_lname"))
+                     for f in (F.col("lfname"), F.lit(None).cast("string"))
+                     for l in (F.col("llname"), F.lit(None).cast("string"))))
+    listed = (table.withColumn("age", age_years("dob", F.lit(as_of).cast("date")))
+              .select("sid", "fname", "lname", "lfname", "llname", "sex", "age", "gpa", F.inline(both)))
+    found = listed.join(asked, F.col("by_fname").eqNullSafe(F.col("asked_fname"))
+                        & F.col("by_lname").eqNullSafe(F.col("asked_lname"))).where(
+        (F.col("asked_sex").isNull() | (F.col("sex") == F.col("asked_sex")))
+        & (F.col("min_gpa").isNull() | (F.col("gpa") >= F.col("min_gpa")))
+        & (F.col("max_gpa").isNull() | (F.col("gpa") <= F.col("max_gpa"))))
+    number = F.when(F.col("order_by") == "age", F.col("age").cast("decimal(12,2)")).when(
+        F.col("order_by") == "gpa", F.col("gpa").cast("decimal(12,2)"))
+    text = F.when(F.col("order_by") == "fname", F.col("lfname")).when(
+        F.coalesce("order_by", F.lit("")).isin("age", "gpa"), None).otherwise(F.col("llname"))
+    ordering = [key for value in (number, text)
+                for key in (F.when(F.col("up"), value).asc(), F.when(~F.col("up"), value).desc())]
+    place = F.row_number().over(Window.partitionBy("request_id").orderBy(*ordering, "sid"))
+    return (found.withColumn("no", place).where(F.col("no") <= longest).where("no <= max_rows")
+            .select("request_id", "no", "fname", "lname",
+                    F.when(F.col("sex") == 0, "F").otherwise("M").alias("sex"), "age", "gpa"))
+
+
 def students_by_sex(table: DataFrame) -> DataFrame:
     return table.groupBy("sex").agg(F.count(F.lit(1)).alias("n"))
 
@@ -310,6 +350,10 @@ def run_student_name_range_search(spark: SparkSession, tables_dir: str) -> DataF
     return search_students(table, lname_range=("b", "dz"))
 
 
+def run_answer_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return answer_searches(current_students(spark, tables_dir), read_table(spark, tables_dir, "search_requests"))
+
+
 def run_students_by_sex(spark: SparkSession, tables_dir: str) -> DataFrame:
     return students_by_sex(current_students(spark, tables_dir))
 

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.scalar import (
-    MONTH_LABELS, month_label, month_of_compact_date, scale_by_suffix, token, tokens)
+    MONTH_LABELS, PRECIPITATION_FACTORS, month_label, month_of_compact_date, scale_by_suffix, token, tokens)
+from quarry.operators.relational import sql_over_views
 from quarry.sources.sinks import write_delimited
 from quarry.sources.tables import fresh_path, read_table
 
@@ -37,8 +38,8 @@ PRCP_SUM_TYPE = "decimal(28,10)"
 READINGS_COLUMNS = ["source", "line_no", "usaf", "wban", "month", "temp", "prcp"]
 
 
-def parse_readings(lines: DataFrame) -> DataFrame:
-    """Typed readings from raw summary lines ``(source, line_no, value)``.
+def dated_readings(lines: DataFrame) -> DataFrame:
+    """Typed readings with the ``date`` text of their line, from raw summary lines ``(source, line_no, value)``.
 
     Header lines are skipped. Runs of spaces collapse to one and the line splits
     into tokens: 0 station (usaf), 1 wban, 2 date ``yyyyMMdd``, 3 mean temperature,
@@ -55,6 +56,7 @@ def parse_readings(lines: DataFrame) -> DataFrame:
         return F.struct(
             token(t, 0).alias("usaf"),
             token(t, 1).alias("wban"),
+            token(t, 2).alias("date"),
             month_of_compact_date(token(t, 2)).alias("month"),
             token(t, 3).try_cast("decimal(6,1)").alias("temp"),
             scale_by_suffix(token(t, 19)).alias("prcp"),
@@ -70,6 +72,68 @@ def parse_readings(lines: DataFrame) -> DataFrame:
             .select("source", "line_no", "r.*"))
 
 
+def parse_readings(lines: DataFrame) -> DataFrame:
+    """Typed readings from raw summary lines; see ``dated_readings``."""
+    return dated_readings(lines).select(*READINGS_COLUMNS)
+
+
+def calendar_day(compact: Column) -> Column:
+    """Date written as exactly eight digits yyyyMMdd, null if there is no such day."""
+    dashed = F.regexp_replace(compact, r"^(\d{4})(\d{2})(\d{2})\z", "$1-$2-$3")
+    return F.when(compact.rlike(r"^\d{8}\z"), dashed.try_cast("date"))
+
+
+def station_outages(lines: DataFrame) -> DataFrame:
+    """Every run of days without a summary line between two days of a station that have one.
+
+    A line counts by its station and date alone. Lines are reduced to one row per station and
+    day before the days of a station are compared in order.
+    """
+    day = F.transform(F.array(tokens("value")),
+                      lambda t: F.struct(token(t, 0).alias("usaf"), calendar_day(token(t, 2)).alias("day")))
+    days = (lines.where(~F.col("value").startswith(HEADER_PREFIX)).select(F.inline(day))
+            .where(F.col("day").isNotNull()).distinct())
+    before = F.lag("day").over(Window.partitionBy("usaf").orderBy("day"))
+    return (days.withColumn("before", before).where(F.datediff("day", "before") > 1)
+            .select("usaf", F.date_add("before", 1).alias("first_day"), F.date_sub("day", 1).alias("last_day"),
+                    (F.datediff("day", "before") - 1).alias("n_days")))
+
+
+# How often it rains: readings are counted per station and month before they meet the catalog.
+RAINY_SHARE_QUERY = """
+WITH counted AS (
+  SELECT usaf, month, count(*) AS n, count_if(prcp > 0) AS wet
+  FROM recordings_vw WHERE month BETWEEN 1 AND 12 GROUP BY usaf, month)
+SELECT l.state AS STATE, month_label(c.month) AS MONTH, sum(c.n) AS n_readings, sum(c.wet) AS n_wet,
+       sum(c.wet) / sum(c.n) AS wet_share
+FROM counted c JOIN locations_vw l ON l.usaf = c.usaf
+GROUP BY l.state, c.month
+"""
+
+
+def register_weather_functions(spark: SparkSession) -> None:
+    """Make ``month_label(month)`` and ``precipitation_inches(text)`` callable from SQL.
+
+    Both are SQL functions, so queries that call them run without Python.
+    """
+    labels = ", ".join(f"'{label}'" for label in MONTH_LABELS)
+    factors = " ".join(f"WHEN '{flag}' THEN {factor!r}D" for flag, factor in PRECIPITATION_FACTORS.items())
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION month_label(month INT) RETURNS STRING
+        RETURN CASE WHEN month BETWEEN 1 AND 12 THEN element_at(array({labels}), month) END""")
+    spark.sql(f"""CREATE OR REPLACE TEMPORARY FUNCTION precipitation_inches(amount STRING) RETURNS DOUBLE
+        RETURN CASE WHEN right(amount, 1) BETWEEN '0' AND '9' THEN try_cast(amount AS DOUBLE)
+          ELSE try_cast(left(amount, length(amount) - 1) AS DOUBLE)
+               * CASE right(amount, 1) {factors} ELSE 1D END END""")
+
+
+def weather_sql(spark: SparkSession, readings: DataFrame, stations: DataFrame,
+                query: str = RAINY_SHARE_QUERY) -> DataFrame:
+    """The answer to ``query`` over the views recordings_vw (parsed readings) and locations_vw
+    (US stations); by default, how often it rains per state and month."""
+    register_weather_functions(spark)
+    return sql_over_views(spark, query, recordings_vw=readings, locations_vw=us_stations(stations))
+
+
 def us_stations(stations: DataFrame) -> DataFrame:
     """Catalog rows whose country is exactly 'US' and that name a state."""
     return stations.where((F.col("ctry") == "US") & F.col("state").isNotNull())
@@ -301,6 +365,15 @@ def run_station_reading_counts(spark: SparkSession, tables_dir: str) -> DataFram
                                   load_stations(spark, tables_dir))
 
 
+def run_station_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return station_outages(read_table(spark, tables_dir, "reading_lines"))
+
+
+def run_weather_sql(spark: SparkSession, tables_dir: str, query: str = RAINY_SHARE_QUERY) -> DataFrame:
+    """Answer any SQL text over readings and stations; see ``weather_sql``."""
+    return weather_sql(spark, load_readings(spark, tables_dir), load_stations(spark, tables_dir), query)
+
+
 def run_state_month_median_temp(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state_month_median_temp(load_readings(spark, tables_dir),
                                    load_stations(spark, tables_dir))
@@ -409,3 +482,22 @@ SELECT STATE, MONTH, CAST(quantile_disc(temp, 0.5) AS DOUBLE) AS MEDIAN_TEMP,
        COUNT(*) AS n_readings
 FROM joined GROUP BY STATE, MONTH
 """
+
+STATION_OUTAGES_SQL = """
+WITH days AS (
+  SELECT DISTINCT t[1] AS usaf, CAST(try_strptime(t[3], '%Y%m%d') AS DATE) AS day
+  FROM (SELECT string_split(regexp_replace(value, ' +', ' ', 'g'), ' ') AS t
+        FROM reading_lines WHERE NOT starts_with(value, 'STN--'))
+  WHERE regexp_full_match(t[3], '[0-9]{8}') AND try_strptime(t[3], '%Y%m%d') IS NOT NULL),
+steps AS (SELECT usaf, day, lead(day) OVER (PARTITION BY usaf ORDER BY day) AS next FROM days)
+SELECT usaf, day + 1 AS first_day, next - 1 AS last_day, CAST(next - day - 1 AS INTEGER) AS n_days
+FROM steps WHERE next - day > 1
+"""
+
+RAINY_SHARE_SQL = f"""
+SELECT s.state AS STATE, {_MONTH_CASE.format(col="r.month")} AS MONTH, COUNT(*) AS n_readings,
+       COUNT(*) FILTER (WHERE r.prcp > 0) AS n_wet,
+       COUNT(*) FILTER (WHERE r.prcp > 0) / COUNT(*) AS wet_share
+FROM ({PARSED_READINGS_SQL}) r JOIN ({US_STATIONS_SQL}) s ON s.usaf = r.usaf
+WHERE r.month BETWEEN 1 AND 12 GROUP BY s.state, r.month
+"""

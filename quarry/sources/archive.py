@@ -13,12 +13,15 @@ from __future__ import annotations
 import fnmatch
 import glob
 import io
+import itertools
 import os
 import zipfile
 from collections.abc import Iterator
+from typing import IO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from quarry.sources.tables import ship_package
@@ -54,17 +57,17 @@ class ZipLinesReader(DataSourceReader):
 
     def read(self, partition: MemberPartition) -> Iterator[pa.RecordBatch]:
         """``(member, line_no, value)`` for every line, numbered from 1."""
-        numbers, values = [], []
         with zipfile.ZipFile(partition.archive) as z, z.open(partition.member) as raw:
-            text = io.TextIOWrapper(raw, encoding=self.encoding, newline="")
-            for line_no, line in enumerate(text, start=1):
-                numbers.append(line_no)
-                values.append(line.rstrip("\r\n"))
-                if len(values) >= BATCH_LINES:
-                    yield _batch(partition.member, numbers, values)
-                    numbers, values = [], []
-        if values:
-            yield _batch(partition.member, numbers, values)
+            for numbers, values in numbered_lines(raw, self.encoding):
+                yield _batch(partition.member, numbers, values)
+
+
+def numbered_lines(raw: IO[bytes], encoding: str = "utf-8") -> Iterator[tuple[list[int], list[str]]]:
+    """Batches of line numbers, from 1, and lines. A line ends at a line feed; a carriage
+    return before it is dropped. Bytes that are not text become replacement characters."""
+    numbered = enumerate(io.TextIOWrapper(raw, encoding=encoding, errors="replace", newline="\n"), start=1)
+    while batch := list(itertools.islice(numbered, BATCH_LINES)):
+        yield [n for n, _ in batch], [line.removesuffix("\n").removesuffix("\r") for _, line in batch]
 
 
 def _batch(member: str, numbers: list[int], values: list[str]) -> pa.RecordBatch:
@@ -94,3 +97,28 @@ def read_zip_lines(spark: SparkSession, path: str, member_glob: str = "*") -> Da
     spark.dataSource.register(ZipLinesDataSource)
     return (spark.read.format("zip_lines").option("path", path)
             .option("member_glob", member_glob).load())
+
+
+def zip_member_lines(archives: DataFrame) -> DataFrame:
+    """archive_id, member, line_no and value of every line in the ZIP files that ``archives``
+    holds as ``(archive_id, content)``; null contents give nothing.
+
+    Members are read inside the tasks, a batch of lines at a time, and never unpacked whole.
+    """
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for archive_id, content in zip(batch["archive_id"], batch["content"]):
+                with zipfile.ZipFile(pa.BufferReader(content.as_buffer())) as z:
+                    for info in z.infolist():
+                        if info.is_dir():
+                            continue
+                        with z.open(info) as raw:
+                            for numbers, values in numbered_lines(raw):
+                                lines = _batch(info.filename, numbers, values)
+                                ids = pa.array([archive_id.as_py()] * len(lines), pa.int64())
+                                yield pa.RecordBatch.from_arrays(
+                                    [ids, *lines.columns], names=["archive_id", *lines.schema.names])
+
+    ship_package(archives.sparkSession)
+    held = archives.where(F.col("content").isNotNull()).select(F.col("archive_id").cast("bigint"), "content")
+    return held.mapInArrow(read, f"archive_id bigint, {SCHEMA}")

@@ -10,12 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# Stands for a value left out of a delimited file, so that "" can be read as empty text.
+LEFT_OUT = "\x00left out\x00"
+
+
 def read_delimited(spark: SparkSession, path: str, schema: str | None = None, sep: str = ",",
                    header: bool = True, multiline: bool = False) -> DataFrame:
-    """Delimited text with a header row. Without a schema every column is text;
-    ``multiline`` allows quoted values that span lines."""
-    reader = spark.read.option("header", header).option("sep", sep).option(
-        "multiLine", multiline)
+    """Delimited text whose lines end at line feeds. Without a schema every column is text.
+
+    Quotes inside a quoted value are doubled. White space is kept, a value left out is null,
+    and ``""`` is an empty text. ``multiline`` allows quoted values that span lines.
+    """
+    reader = (spark.read.option("header", header).option("sep", sep).option("multiLine", multiline)
+              .option("escape", '"').option("lineSep", "\n").option("nullValue", LEFT_OUT)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if schema:
         reader = reader.schema(schema)
     return reader.csv(path)

@@ -26,6 +26,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",",
     else:
         out = df.orderBy(*order_by) if order_by else df
     (out.write.mode("overwrite").option("header", header).option("sep", sep)
+     .option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 

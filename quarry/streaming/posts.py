@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.plans.posts import counted_countries, parsed_posts, quarantined_lines
+from quarry.plans.posts import (
+    counted_countries, creation_time, parsed_posts, quarantined_lines)
 from quarry.streaming.snapshots import arriving_files, latest_snapshot, snapshot_writer
 
 LINE_SCHEMA = "member string, line_no bigint, value string"
-# created_at looks like 'Tue Jul 04 13:22:01 +0000 2023'; the weekday is skipped.
-CREATED_AT_FORMAT = "MMM dd HH:mm:ss Z yyyy"
 
 
 def member_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None,
@@ -61,11 +60,6 @@ def country_counts_stream(spark: SparkSession, landing_dir: str, sink_dir: str,
                   interval)
 
 
-def created_hour(created_at: str = "created_at"):
-    """The creation instant parsed from text such as 'Tue Jul 04 13:22:01 +0000 2023'."""
-    return F.try_to_timestamp(F.substring(F.col(created_at), 5, 64), F.lit(CREATED_AT_FORMAT))
-
-
 def hourly_counts_stream(spark: SparkSession, landing_dir: str, sink_dir: str,
                          checkpoint_dir: str, lateness: str = "1 hour",
                          until_caught_up: bool = True, interval: str = "1 minute",
@@ -74,7 +68,7 @@ def hourly_counts_stream(spark: SparkSession, landing_dir: str, sink_dir: str,
     newest creation time seen and still count in its own hour; an hour's state is
     dropped once the watermark passes its end."""
     posts = parsed_posts(member_stream(spark, landing_dir, files_per_batch)).select(
-        created_hour().alias("ts"))
+        creation_time().alias("ts"))
     counts = (posts.where(F.col("ts").isNotNull()).withWatermark("ts", lateness)
               .groupBy(F.window("ts", "1 hour")).agg(F.count(F.lit(1)).alias("n_posts"))
               .select(F.col("window.start").alias("hour_start"), "n_posts"))

@@ -11,7 +11,6 @@ from quarry.functions.text import clean_text
 from quarry.plans import posts, students, weather
 from quarry.sources.sinks import write_delimited
 from quarry.sources.tables import fresh_path
-from quarry.streaming.posts import created_hour
 from quarry.streaming.snapshots import latest_snapshot, snapshot_path
 
 NAMES = "sid bigint, sex tinyint, lname string, llname string, fname string, lfname string, dob date"
@@ -75,7 +74,7 @@ def test_newest_complete_snapshot_counts_even_if_empty(spark):
 
 def test_bad_times_huge_rain_and_wide_spaces(spark):
     rows = spark.createDataFrame([("Tue Jul 04 13:22:01 +0000 2023",), ("Tue nonsense",)], "created_at string")
-    assert [r[0] is None for r in rows.select(created_hour()).collect()] == [False, True]
+    assert [r[0] is None for r in rows.select(posts.creation_time()).collect()] == [False, True]
     readings = spark.createDataFrame([("1", 1, Decimal("5.0"), 1e12), ("1", 1, Decimal("7.0"), 0.5)],
                                      "usaf string, month int, temp decimal(6,1), prcp double")
     stations = spark.createDataFrame([("1", "US", "CO")], "usaf string, ctry string, state string")

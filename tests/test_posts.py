@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import io
+import zipfile
 import json
 import random
 from collections import Counter
@@ -115,3 +117,17 @@ def test_one_pass_write_splits_posts_and_quarantine(spark):
     ok = sorted(r.line_no for r in table.where("status = 'ok'").collect())
     bad = sorted((r.line_no, r.value) for r in table.where("status = 'bad'").collect())
     assert ok == [3, 5] and bad == [(2, '{"id": 1'), (4, "[1]")]
+
+
+def test_commonest_country_in_archives(spark):
+    def archive(**members):
+        buffer = io.BytesIO()
+        with zipfile.ZipFile(buffer, "w") as z:
+            for name, codes in members.items():
+                z.writestr(name, "\n".join(c and json.dumps({"place": {"country_code": c}}) for c in codes))
+        return buffer.getvalue()
+
+    # Made-up archives; FR and US are equally common, and FR is in the earlier member.
+    table = spark.createDataFrame([(2, archive(a=["US"])), (1, archive(b=["US"], a=["", "FR", "FR"]))],
+                                  "archive_id long, content binary")
+    assert tuple(posts.archive_most_frequent_country(table).first()) == ("FR", 2, 1, "a", 2)

@@ -122,37 +122,23 @@ def test_classifier_learns_separable_text(spark):
                for r in p)
 
 
-def test_stemming_follows_porter(spark):
-    # Examples given with the published algorithm, step by step.
-    cases = {"caresses": "caress", "ponies": "poni", "ties": "ti", "caress": "caress",
-             "cats": "cat", "feed": "feed", "agreed": "agre", "plastered": "plaster",
-             "bled": "bled", "motoring": "motor", "sing": "sing", "conflated": "conflat",
-             "troubled": "troubl", "sized": "size", "hopping": "hop", "tanned": "tan",
-             "falling": "fall", "hissing": "hiss", "fizzed": "fizz", "failing": "fail",
-             "filing": "file", "happy": "happi", "sky": "sky",
-             "relational": "relat", "conditional": "condit", "rational": "ration",
-             "valenci": "valenc", "digitizer": "digit", "conformabli": "conform",
-             "radicalli": "radic", "differentli": "differ", "vileli": "vile",
-             "analogousli": "analog", "vietnamization": "vietnam", "predication": "predic",
-             "operator": "oper", "feudalism": "feudal", "decisiveness": "decis",
-             "hopefulness": "hope", "callousness": "callous", "formaliti": "formal",
-             "sensitiviti": "sensit", "sensibiliti": "sensibl", "triplicate": "triplic",
-             "formative": "form", "formalize": "formal", "electriciti": "electr",
-             "electrical": "electr", "hopeful": "hope", "goodness": "good", "revival": "reviv",
-             "allowance": "allow", "inference": "infer", "airliner": "airlin",
-             "gyroscopic": "gyroscop", "adjustable": "adjust", "defensible": "defens",
-             "irritant": "irrit", "replacement": "replac", "adjustment": "adjust",
-             "dependent": "depend", "adoption": "adopt", "homologou": "homolog",
-             "communism": "commun", "activate": "activ", "angulariti": "angular",
-             "homologous": "homolog", "effective": "effect", "bowdlerize": "bowdler",
-             "probate": "probat", "rate": "rate", "cease": "ceas", "controll": "control",
-             "roll": "roll", "generalizations": "gener", "oscillators": "oscil",
-             # A y after a vowel is a consonant.
-             "employment": "employ", "deployment": "deploy", "enjoy": "enjoi", "yes": "ye"}
-    df = spark.createDataFrame([(w,) for w in cases], "w string")
-    got = {r.w: r.s for r in df.select("w", sentiment.stem(F.col("w")).alias("s")).collect()}
-    wrong = {w: (got[w], want) for w, want in cases.items() if got[w] != want}
-    assert not wrong
+def test_stemmed_text_keeps_order_repeats_and_empty_texts(spark):
+    rows = spark.createDataFrame([(1, 4, 1.0, "cried happy cried"), (2, 0, 0.0, "")],
+                                 "id long, target int, label double, text_cleaned string")
+    got = {r.id: r.text_cleaned for r in sentiment.stemmed_text(rows).collect()}
+    assert got == {1: "cri happi cri", 2: ""}
+
+
+def test_weights_without_test_rows(spark):
+    rows = spark.createDataFrame(
+        [(1, 4, 1.0, "train", ["good", "day"]), (2, 0, 0.0, "train", ["day"]), (3, 0, 0.0, "test", ["day", "rain"])],
+        "id long, target int, label double, split string, tokens array<string>")
+    got = {(r.id, r.term): (r.tfidf, r.tfidf_train)
+           for r in sentiment.weights_with_and_without_test_rows(rows).collect()}
+    assert len(got) == 5
+    assert got[1, "good"] == pytest.approx((math.log(4 / 2), math.log(3 / 2)))
+    assert got[3, "day"] == pytest.approx((0, 0))
+    assert got[3, "rain"][1] is None
 
 
 def test_saved_model_scores_like_the_fitted_one(spark):

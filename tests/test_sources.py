@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import io
 import json
 import os
 import tempfile
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.relational import (
     all_of, group_extreme_rows, last_rows, recode, sql_over_views)
-from quarry.sources.archive import read_zip_lines
+from quarry.sources.archive import read_zip_lines, zip_member_lines
 from quarry.sources.files import (
     read_delimited, read_delimited_inferred, read_json_array, read_json_lines, read_text_lines)
 from quarry.sources.jdbc import read_jdbc, replace_jdbc
@@ -145,3 +146,23 @@ def test_package_is_shipped_once_per_application(spark):
     ship_package(spark)
     names = zf.ZipFile(SparkFiles.get("quarry.zip")).namelist()
     assert "quarry/__init__.py" in names and "quarry/operators/frequent.py" in names
+
+
+def test_delimited_text_keeps_every_character(spark, folder):
+    # Made-up texts with everything that delimited files treat specially.
+    texts = ["a,b", 'say "hi"', "back\\slash\\", "two\nlines", "dos\r\nlines", "\rcr", " both ends ", "", None,
+             '"', '\\"', "\tTab", "&amp; \U0001F600 \u0645", "#x", "null"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "k int, t string")
+    write_delimited(rows, f"{folder}/kept", header=False)
+    back = read_delimited(spark, f"{folder}/kept", "k int, t string", header=False, multiline=True)
+    assert [r.t for r in back.orderBy("k").collect()] == texts
+
+
+def test_lines_of_archives_held_in_a_table(spark):
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as z:
+        z.writestr("b", "one\n\nthree\u2028still three")
+        z.writestr("a/empty", "")
+    archives = spark.createDataFrame([(7, buffer.getvalue()), (8, None)], "archive_id long, content binary")
+    assert sorted(tuple(r) for r in zip_member_lines(archives).collect()) == [
+        (7, "b", 1, "one"), (7, "b", 2, ""), (7, "b", 3, "three\u2028still three")]

@@ -167,3 +167,24 @@ def test_refresh_leaves_students_without_new_enrolments_as_they_are(spark):
     students.refresh_student_table(spark, renamed, batch, table, applied, buckets=1)
     got = {r.sid: (r.fname, str(r.gpa)) for r in students.read_student_table(spark, table).collect()}
     assert got == {1: ("F1", "4.00"), 2: ("New", "3.00")}
+
+
+def test_requests_are_answered_like_single_searches(spark, tables_small):
+    table = students.current_students(spark, tables_small).persist()
+    name = table.first()
+    asked = [  # Made-up search forms.
+        (1, None, None, None, None, None, None, None, None), (2, name.fname.upper(), "", "x", None, None, "age", True, 5),
+        (3, None, name.lname, None, None, None, "fname", False, 5), (4, None, None, "f", 2.0, 3.5, "gpa", False, 3),
+        (5, None, None, "m", None, 3.0, "gpa", True, 50), (6, name.fname, name.lname, None, None, None, "dob", True, 1),
+        (7, "nobody", None, None, None, None, None, None, None), (8, None, None, None, None, None, None, None, 0)]
+    requests = spark.createDataFrame(
+        asked, "request_id long, fname string, lname string, sex string, min_gpa double, max_gpa double, "
+               "order_by string, ascending boolean, max_rows int")
+    got = {}
+    for r in students.answer_searches(table, requests).orderBy("request_id", "no").collect():
+        got.setdefault(r.request_id, []).append(tuple(r)[1:])
+    for id_, fname, lname, sex, lo, hi, order, up, limit in asked:
+        want = students.search_students(table, fname, lname, sex, lo, hi, order or "lname", bool(up),
+                                        20 if limit is None else limit).orderBy("no").collect()
+        assert got.get(id_, []) == [tuple(r) for r in want]
+    table.unpersist()

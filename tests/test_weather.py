@@ -126,3 +126,20 @@ def test_parse_reads_only_the_value_column(spark, tables_small):
     plan = weather.run_state_monthly_means(spark, tables_small)._jdf.queryExecution()
     text = plan.executedPlan().toString()
     assert "struct<value:string>" in text
+
+
+def test_outages_between_reports(spark):
+    # Made-up summary lines; only station and date matter.
+    lines = ["STN--- WBAN YEARMODA", "007018 1 20240105 x", "007018 1 20240101", "007018 1 20240101",
+             "007018 1 20240102", "007018 1 20240230", "007018 1 2024010", "9 1 20231231", "9 1 20240102"]
+    rows = weather.station_outages(spark.createDataFrame([(v,) for v in lines], "value string")).collect()
+    assert sorted((r.usaf, str(r.first_day), str(r.last_day), r.n_days) for r in rows) == [
+        ("007018", "2024-01-03", "2024-01-04", 2), ("9", "2024-01-01", "2024-01-01", 1)]
+
+
+def test_weather_functions_in_sql(spark):
+    weather.register_weather_functions(spark)
+    row = spark.sql("""SELECT month_label(9), month_label(13), precipitation_inches('0.10A'),
+        precipitation_inches('0.10'), precipitation_inches('0.30C'), precipitation_inches('0.10G'),
+        precipitation_inches('x')""").first()
+    assert tuple(row) == ("SEPT", None, 0.4, 0.1, pytest.approx(0.4), 0.1, None)
