@@ -97,10 +97,15 @@ def age_years(dob: str | Column, as_of: str | Column) -> Column:
     return (F.year(a) - F.year(d) - F.when(before_birthday, 1).otherwise(0)).cast("int")
 
 
+def lower_each(c: str | Column) -> Column:
+    """Every character in lower case by itself: a capital sigma at the end of a word becomes σ, not ς."""
+    return F.lower(F.replace(_col(c), F.lit("Σ"), F.lit("σ")))
+
+
 def capitalize_first(c: str | Column) -> Column:
     """First character upper case, every other character lower case ('DE LA CRUZ' -> 'De la cruz')."""
     text = _col(c)
-    return F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substr(text, F.lit(2))))
+    return F.concat(F.upper(F.substring(text, 1, 1)), lower_each(F.substr(text, F.lit(2))))
 
 
 def round_half_even(c: str | Column) -> Column:

@@ -26,7 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.scalar import age_years, capitalize_first
+from quarry.functions.scalar import age_years, capitalize_first, lower_each
 from quarry.sources.sinks import key_violations, write_delimited
 from quarry.sources.tables import fresh_path, read_table, work_dir
 
@@ -374,7 +374,7 @@ def run_normalize_surnames(spark: SparkSession, tables_dir: str) -> DataFrame:
     pool = read_table(spark, tables_dir, "name_pool")
     return pool.where(F.col("kind") == "surname").select(
         "name_id", "name", capitalize_first("name").alias("display"),
-        F.lower("name").alias("search_key"))
+        lower_each("name").alias("search_key"))
 
 
 # ---------------------------------------------------------------------------

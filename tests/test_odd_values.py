@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from quarry.functions.scalar import capitalize_first, lower_each
 from quarry.functions.text import clean_text
 from quarry.plans import posts, students, weather
 from quarry.sources.sinks import write_delimited
@@ -81,3 +82,8 @@ def test_bad_times_huge_rain_and_wide_spaces(spark):
     assert weather.state_month_totals(readings, stations).collect()[0].n == 2
     text = spark.createDataFrame([("@ann great day",)], "t string").select(clean_text("t")).collect()
     assert text[0][0] == "great day"
+
+
+def test_capital_sigma_at_the_end_of_a_name(spark):
+    row = spark.createDataFrame([("ΝΙΚΟΣ",)], "n string").select(capitalize_first("n"), lower_each("n")).first()
+    assert tuple(row) == ("Νικοσ", "νικοσ")
