@@ -13,15 +13,17 @@ from quarry.jobs import JOBS
 from quarry.plans import students
 from quarry.sources.jdbc import read_jdbc, replace_jdbc
 
-# Jobs that run Python on purpose: the user-function example and the heavy-hitter
-# summaries (Arrow batches).
-PYTHON_JOBS = {"wine_acidity_plus_100", "approx_top_countries", "approx_top_post_words"}
-# Jobs that write or train before returning; their plans are checked elsewhere.
+# Jobs that run Python on purpose, in Arrow batches: the user-function example, word stems,
+# the ZIP reader and the search for nearest stations.
+PYTHON_JOBS = {"wine_acidity_plus_100", "sentiment_stemmed_text", "archive_most_frequent_country",
+               "post_weather"}
+# Jobs that write or train before returning, or that need a saved model.
 EAGER_JOBS = {"wine_table_load", "sentiment_model_train", "sentiment_model_all_rows_features",
               "sentiment_predictions", "sentiment_confusion_matrix", "sentiment_accuracy",
-              "shuffle_courses", "generate_people", "sentiment_tfidf"}
+              "shuffle_courses", "generate_people", "sentiment_tfidf",
+              "post_sentiment_scores"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
-                "PythonUDF")
+                "FlatMapCoGroupsInPandas", "MapInArrow", "PythonUDF")
 
 
 def plan_of(df) -> str:
