@@ -85,6 +85,12 @@ def tiles(vectors: DataFrame, size: int) -> DataFrame:
     return vectors.mapInArrow(fill, "ids binary, vectors binary, width long")
 
 
+def finite(vector: str) -> Column:
+    """Whether the array is there and all its components are finite numbers."""
+    return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x)
+                               & (F.abs(x) < F.lit(float("inf")))), F.lit(False))
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tile: int = TILE) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of each query's ``k`` nearest vectors.
 
@@ -98,9 +104,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tile: int = TILE)
     spark = vectors.sparkSession
     ship_package(spark)
     work_dir(spark)
-    finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x)
-                      & (F.abs(x) < F.lit(float("inf"))))
-    usable = (vectors.where(F.col("vec_id").isNotNull() & F.coalesce(finite, F.lit(False)))
+    usable = (vectors.where(F.col("vec_id").isNotNull() & finite("vector"))
               .select("vec_id", "vector", is_query.alias("asks")).distinct().checkpoint())
     shards, blocks = (
         tiles(part, tile).withColumn("tile", F.monotonically_increasing_id()).checkpoint()
@@ -144,8 +148,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tile: int = TILE)
 
 
 def run_vector_search(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The 20 nearest vectors of every twentieth embedding, in steps of 1/64 per component."""
+    """The 20 nearest vectors of every twentieth embedding, in steps of 1/64 per component.
+
+    Embeddings with a component that is null or not finite take no part.
+    """
+    # Rounding down gives whole numbers, which would hide what was not finite.
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double"))
     vectors = read_table(spark, tables_dir, "embeddings").select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double"))
-        .alias("vector"))
+        "vec_id", F.when(finite("embedding"), steps).alias("vector"))
     return nearest(vectors, F.col("vec_id") % 20 == 0)

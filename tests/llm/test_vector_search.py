@@ -44,3 +44,17 @@ def test_embeddings_table(spark, tables_small):
                spark.read.parquet(f"{tables_small}/embeddings.parquet").collect()}
     got = {tuple(r) for r in run_vector_search(spark, tables_small).collect()}
     assert got == brute_force(vectors, lambda q: q % 20 == 0, 20)
+
+
+def test_embeddings_that_are_not_finite_take_no_part(spark, tmp_path):
+    rng = random.Random(5)
+    good = {i: [rng.uniform(-1, 1) for _ in range(4)] for i in range(1, 101)}
+    # Broken rows made up for the test, among them one that would ask.
+    odd = [(101, [math.inf, 0.0, 0.0, 0.0]), (102, [0.5, -math.inf, 0.5, 0.5]),
+           (103, [math.nan, 1.0, 1.0, 1.0]), (104, [None, 1.0, 1.0, 1.0]), (120, [math.nan] * 4), (105, None)]
+    spark.createDataFrame([*good.items(), *odd], "vec_id long, embedding array<float>").write.parquet(
+        f"{tmp_path}/embeddings.parquet")
+    held = {r.vec_id: r.embedding for r in spark.read.parquet(f"{tmp_path}/embeddings.parquet").collect()}
+    vectors = {i: [math.floor(64 * x) for x in held[i]] for i in good}
+    got = {tuple(r) for r in run_vector_search(spark, str(tmp_path)).collect()}
+    assert got == brute_force(vectors, lambda q: q % 20 == 0, 20)
