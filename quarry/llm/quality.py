@@ -2,12 +2,14 @@
 
 Fixed rules reject what is too short or repeats itself. The others are judged together:
 their statistics form a vector, and each language and source gets a robust centre and
-covariance, the minimum covariance determinant. It rests on the three quarters of the
-documents that lie closest together, so junk cannot widen it. Vectors too far from their
-centre, by Mahalanobis distance, are rejected.
+covariance, the minimum covariance determinant. It rests on the half of the documents that
+lie closest together, so junk cannot widen it while it is the smaller part. Vectors too far
+from their centre, by Mahalanobis distance, are rejected.
 
 The estimate repeats one step over the whole table: measure distances, keep the closest
 share of each group, take mean and covariance of those. Each step lowers the determinant.
+Then it is made anew from all documents within the limit, and distances are measured against
+the median of those. So the limit hardly depends on the share of junk in a group.
 """
 
 from __future__ import annotations
@@ -34,10 +36,11 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
           "n_capitals", "n_shouts"]
 
 #: Share of a group that its estimate rests on, and the fewest documents that make a group.
-COVERAGE, LEAST_GROUP = 0.75, 200
-#: Squared distances beyond this multiple of the group's median are outliers.
+COVERAGE, LEAST_GROUP = 0.5, 200
+#: Squared distances beyond this multiple of the median of the group's inliers are outliers.
 LIMIT = 40.0
-STEPS = 8
+#: Most steps to the closest share, and estimates made from all inliers after it.
+STEPS, REFINEMENTS = 8, 2
 
 
 def text_statistics(part: Slice) -> dict[str, np.ndarray]:
@@ -124,7 +127,7 @@ def grouped(rows: DataFrame) -> DataFrame:
 
 def robust_distances(rows: DataFrame, columns: dict[str, float]) -> DataFrame:
     """Add ``distance``: squared Mahalanobis distance from the robust centre of ``group``, as
-    a multiple of the group's median. ``columns`` are the statistics with their least spreads.
+    a multiple of the median of the group's inliers. ``columns`` are the statistics with their least spreads.
     """
     names = list(columns)
 
@@ -150,28 +153,35 @@ def robust_distances(rows: DataFrame, columns: dict[str, float]) -> DataFrame:
         return pd.DataFrame({"weight": list(np.linalg.inv(matrix).reshape(-1, n * n)),
                              "size": np.linalg.slogdet(matrix)[1]})
 
-    def distances(estimate: DataFrame) -> DataFrame:
+    def distances(rows: DataFrame, estimate: DataFrame) -> DataFrame:
         away = [F.col(c) - F.col("centre")[i] for i, c in enumerate(names)]
         terms = [(1 if i == j else 2) * F.col("weight")[i * n + j] * away[i] * away[j]
                  for i in range(n) for j in range(i, n)]
         return rows.join(estimate, "group").withColumn("distance", sum(terms[1:], terms[0]))
 
-    for _ in range(STEPS):
-        far = distances(estimate)
-        cut = by_group(far, F.percentile_approx("distance", COVERAGE).alias("cut"))
-        close = far.join(cut, "group").where("distance <= cut")
+    def estimated(close: DataFrame) -> DataFrame:
         moments = by_group(close, F.first("size").alias("before"),
                            F.array(*(F.avg(c) for c in names)).alias("centre"),
                            F.array(*(F.covar_pop(a, b) for a in names for b in names)).alias("covariance"))
-        estimate = (moments.withColumn("made", inverse("covariance"))
-                    .select("group", "centre", "before", "made.*").checkpoint())
+        return (moments.withColumn("made", inverse("covariance"))
+                .select("group", "centre", "before", "made.*").checkpoint())
+
+    def quantile(far: DataFrame, share: float) -> DataFrame:
+        return by_group(far, F.greatest(F.percentile_approx("distance", share), F.lit(1e-9)).alias("median"))
+
+    for _ in range(STEPS):
+        far = distances(rows, estimate)
+        cut = by_group(far, F.percentile_approx("distance", COVERAGE).alias("cut"))
+        estimate = estimated(far.join(cut, "group").where("distance <= cut"))
         if not estimate.where(F.abs(F.col("size") - F.col("before")) > 0.01).head(1):
             break
-    far = distances(estimate)
-    median = by_group(far, F.percentile_approx("distance", 0.5).alias("median"))
-    return far.join(median, "group").withColumn(
-        "distance", F.col("distance") / F.greatest("median", F.lit(1e-9))).select(
-        *rows.columns, "distance")
+    median = quantile(distances(rows, estimate), COVERAGE / 2).checkpoint()
+    for _ in range(REFINEMENTS):
+        inliers = distances(rows, estimate).join(median, "group").where(F.col("distance") <= LIMIT * F.col("median"))
+        estimate = estimated(inliers)
+        median = quantile(distances(inliers.select(rows.columns), estimate), 0.5).checkpoint()
+    return distances(rows, estimate).join(median, "group").withColumn(
+        "distance", F.col("distance") / F.col("median")).select(*rows.columns, "distance")
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import random
 import re
 
 from quarry.llm.quality import judge_quality, run_quality
-from samples import ODD_TEXTS, documents, mixed_texts
+from samples import ODD_TEXTS, SCHEMA, documents, mixed_texts
 
 
 def plain_counts(text):
@@ -47,6 +47,21 @@ def test_junk_is_an_outlier_and_prose_is_not(spark):
     assert len(kept & set(range(1, 901))) >= 895 and not kept & set(range(901, 961))
 
 
+def test_junk_is_rejected_where_it_is_nearly_half_of_a_source(spark):
+    rng = random.Random(6)
+    prose = [" ".join("".join(rng.choices("etaoinsrhl", k=rng.randint(2, 9))) for _ in range(rng.randint(20, 400)))
+             for _ in range(1400)]
+    rows = []
+    for source, (first, junk) in {"clean": (0, 0), "some": (350, 30), "much": (700, 120), "most": (1050, 155)}.items():
+        for i in range(first, first + 350):
+            bad = i < first + junk
+            text = " ".join(w + "%%%$$$" for w in prose[i].split()) if bad else prose[i]
+            rows.append((-i - 1 if bad else i + 1, text, "en", source, len(text)))
+    got = judge_quality(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert not [r.doc_id for r in got if r.kept and r.doc_id < 0]
+    assert sum(r.kept for r in got) >= 1090
+
+
 def test_documents_table(spark, tables_small):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{tables_small}/documents.parquet").collect()}
     check(run_quality(spark, tables_small).collect(), texts)
