@@ -12,6 +12,9 @@ Each module holds one operator and the job that applies it to a whole table:
 * ``sharding``         -- a uniform shuffle into shards of exact size.
 * ``vector_search``    -- exact nearest vectors by inner product.
 * ``licences``         -- paragraphs that state a licence.
+* ``spelling``         -- words that are one edit away from a far commoner word.
+* ``set_join``         -- documents whose n-gram sets overlap, found exactly.
+* ``conversation_tree`` -- openings that conversations share, as a tree.
 
 ``flat_text``, ``encoding`` and ``components`` are shared by them.
 """
