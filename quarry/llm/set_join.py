@@ -20,6 +20,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -61,12 +63,15 @@ def shared_grams(docs: DataFrame, size: int, fragments: int) -> DataFrame:
     """(set_1, shared): how many n-grams of each set another set holds too.
 
     N-grams that several sets of one batch hold are counted there and sent on once, so a very
-    common one stays small. Within a fragment, 32 bits tell n-grams apart; two that are mixed
+    common one stays small. Counts go back to their batch as lists. Within a fragment, 32 bits tell n-grams apart; two that are mixed
     up count as shared, which keeps a document longer but never loses one.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The same rows get the same numbers if a lost task runs again.
+        number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in slices(batch["text"]):
+                number += 1
                 grams, counts = shingle_sets(part, size)
                 owner = set_hash(grams, counts, 0)
                 first = np.zeros(len(counts), bool)
@@ -97,10 +102,11 @@ def shared_grams(docs: DataFrame, size: int, fragments: int) -> DataFrame:
 
                 starts = np.append(np.searchsorted(runs, rows), len(runs))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(fragment[rows].astype(np.int32)), lists(owner[runs], starts),
+                    [pa.array(np.full(len(rows), number)), pa.array(fragment[rows].astype(np.int32)),
+                     lists(owner[runs], starts),
                      *(lists(np.add.reduceat(x, runs, dtype=np.int32), starts) for x in (alone, common)),
                      lists(grams[alone], upto(alone)), lists(grams[common & once], upto(common & once))],
-                    ["fragment", "sets", "n_alone", "n_common", "alone", "common"])
+                    ["batch", "fragment", "sets", "n_alone", "n_common", "alone", "common"])
 
     def count(rows: pa.Table) -> pa.Table:
         rows = rows.combine_chunks()
@@ -117,15 +123,23 @@ def shared_grams(docs: DataFrame, size: int, fragments: int) -> DataFrame:
             shared |= np.isin(alone[runs], common)
             held = np.repeat(shared, np.diff(runs, append=len(alone)))
             total += np.bincount(owner[order][held], minlength=len(sets))
-        sets, first = np.unique(sets, return_index=True)
-        return pa.table([pa.array(sets), pa.array(total[first])], ["set_1", "shared"]).filter(
-            pa.array(total[first] > 0))
+        upto = np.append(0, np.cumsum(total > 0))[np.append(0, np.cumsum(pc.list_value_length(rows["sets"])))]
+        return pa.table([rows["batch"], *(pa.ListArray.from_arrays(pa.array(upto.astype(np.int32)), pa.array(x[total > 0]))
+                                          for x in (sets, total))], ["batch", "sets", "shared"])
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        sets, shared = (np.concatenate([x.flatten().to_numpy() for x in rows[c].chunks]) for c in ("sets", "shared"))
+        sets, where = np.unique(sets, return_inverse=True)
+        return pa.table([pa.array(sets), pa.array(np.bincount(where, shared, len(sets)).astype(np.int64))],
+                        ["set_1", "shared"])
 
     parts = docs.select("text").mapInArrow(
-        cut, "fragment int, sets array<long>, n_alone array<int>, n_common array<int>, "
+        cut, "batch long, fragment int, sets array<long>, n_alone array<int>, n_common array<int>, "
              "alone array<int>, common array<int>")
-    return (parts.groupBy("fragment").applyInArrow(count, "set_1 long, shared long")
-            .groupBy("set_1").agg(F.sum("shared").alias("shared")))
+    # Copies of a set in several batches all get the same count.
+    return (parts.groupBy("fragment").applyInArrow(count, "batch long, sets array<long>, shared array<long>")
+            .groupBy("batch").applyInArrow(add_up, "set_1 long, shared long")
+            .groupBy("set_1").agg(F.max("shared").alias("shared")))
 
 
 def set_slices(docs: DataFrame, size: int) -> DataFrame:
