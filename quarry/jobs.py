@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import post_weather, posts, sentiment, students, synthetic, weather, wine
+from quarry.plans import discussions, post_weather, posts, sentiment, students, synthetic, weather, wine
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -21,8 +21,10 @@ JOBS: dict[str, Job] = {
     "station_reading_counts": weather.run_station_reading_counts,
     "state_month_median_temp": weather.run_state_month_median_temp,
     "station_outages": weather.run_station_outages,
+    "state_month_coverage": weather.run_state_month_coverage,
     "weather_sql": weather.run_weather_sql,
     "post_weather": post_weather.run_post_weather,
+    "posts_by_weather": post_weather.run_posts_by_weather,
     "parse_posts": posts.run_parse_posts,
     "top_favourites_post": posts.run_top_favourites_post,
     "most_frequent_country": posts.run_most_frequent_country,
@@ -36,8 +38,11 @@ JOBS: dict[str, Job] = {
     "approx_distinct_posters_by_country": posts.run_approx_distinct_posters_by_country,
     "posts_quarantine_counts": posts.run_posts_quarantine_counts,
     "quoted_posts": posts.run_quoted_posts,
+    "quote_threads": discussions.run_quote_threads,
+    "post_author_sessions": discussions.run_author_sessions,
     "archive_most_frequent_country": posts.run_archive_most_frequent_country,
     "wine_summary": wine.run_wine_summary,
+    "wine_quality_model": wine.run_quality_model,
     "wine_color_counts": wine.run_wine_color_counts,
     "wine_acidity_plus_100": wine.run_wine_acidity_plus_100,
     "wine_table_load": wine.run_wine_table_load,
@@ -47,6 +52,8 @@ JOBS: dict[str, Job] = {
     "student_search": students.run_student_search,
     "student_name_range_search": students.run_student_name_range_search,
     "student_search_options": students.run_answer_searches,
+    "student_name_suggestions": students.run_name_suggestions,
+    "student_gpa_birth_search": students.run_range_search,
     "students_by_sex": students.run_students_by_sex,
     "student_average_age": students.run_student_average_age,
     "gpa_statistics": students.run_gpa_statistics,
@@ -58,6 +65,7 @@ JOBS: dict[str, Job] = {
     "sentiment_missing_profile": sentiment.run_missing_profile,
     "sentiment_row_counts": sentiment.run_row_counts,
     "sentiment_class_balance": sentiment.run_class_balance,
+    "labelled_posts_tail": sentiment.run_last_labelled,
     "sentiment_clean_text": sentiment.run_clean_text,
     "sentiment_tokens": sentiment.run_tokens,
     "sentiment_top_terms_by_label": sentiment.run_top_terms_by_label,

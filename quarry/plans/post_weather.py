@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.plans import sentiment
 from quarry.plans.posts import PARSED_POSTS_SQL, creation_time, load_posts
 from quarry.plans.weather import PARSED_READINGS_SQL, calendar_day, dated_readings, load_stations
 from quarry.sources.tables import read_table, ship_package, stored
@@ -101,6 +102,23 @@ def run_post_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
                         load_stations(spark, tables_dir))
 
 
+def posts_by_weather(weather: DataFrame, scores: DataFrame, degrees: int = 10) -> DataFrame:
+    """Number and mean sentiment score of posts per band of ``degrees`` of temperature.
+
+    ``weather`` holds rows of ``post_weather`` and ``scores`` the scored posts of the same lines.
+    """
+    band = (F.floor(F.col("temp") / degrees) * degrees).cast("int")
+    return (weather.join(scores, ["member", "line_no"]).groupBy(band.alias("band_from"))
+            .agg(F.count("*").alias("n_posts"), F.avg("p1").alias("mean_score")))
+
+
+def run_posts_by_weather(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Score the archive with the model in ``model_dir``, or with a new one, by temperature."""
+    model = sentiment.saved_or_new_model(spark, tables_dir, model_dir)
+    return posts_by_weather(run_post_weather(spark, tables_dir),
+                            sentiment.score_posts(model, load_posts(spark, tables_dir)))
+
+
 # The same by comparing every post with every station of its day, as DuckDB SQL.
 POST_WEATHER_SQL = f"""
 WITH boxes AS (

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import ENGLISH_STOP_WORDS
 from quarry.operators.frequent import heavy_hitters, top_k_frequent
 from quarry.sources.archive import zip_member_lines
+from quarry.sources.files import read_json_lines
 from quarry.sources.sinks import write_text_lines
 from quarry.sources.tables import fresh_path, read_table
 
@@ -39,6 +40,12 @@ def _field(v: Column, path: str, type_: str) -> Column:
     return F.try_variant_get(v, path, type_)
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let this session parse JSON objects in which a key occurs twice; the last value counts,
+    as in most JSON readers. Otherwise Spark's parser rejects the whole text."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", True)
+
+
 def _whole_object(v: Column) -> Column:
     """Non-empty text that opens with '{' and closes with '}' apart from white space."""
     return (v != "") & v.rlike(r"^\s*\{") & v.rlike(r"\}\s*$")
@@ -58,6 +65,7 @@ def _only_value(v: Column) -> Column:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Adds ``status``: 'empty', 'ok' (exactly one complete JSON object) or 'bad'."""
+    accept_repeated_keys(lines.sparkSession)
     v = F.col("value")
     ok = _whole_object(v) & _only_value(v)[0].isNotNull()
     return lines.withColumn(
@@ -84,8 +92,10 @@ def parsed_posts(lines: DataFrame) -> DataFrame:
 
     Each line becomes an array of zero or one parsed posts that is exploded, so the
     JSON is parsed once per line; as a filter plus projection, Catalyst would copy
-    the parse into every predicate that later steps push down.
+    the parse into every predicate that later steps push down. If an object repeats a key, its
+    last value counts.
     """
+    accept_repeated_keys(lines.sparkSession)
     v = F.col("value")
     one = F.filter(F.transform(_only_value(v), _post_fields),
                    lambda p: p["doc"].isNotNull())
@@ -102,6 +112,7 @@ def parse_posts(lines: DataFrame) -> DataFrame:
 def classified_lines(lines: DataFrame) -> DataFrame:
     """Every non-empty line once, with ``status`` 'ok' (post fields filled) or 'bad'
     (fields null), parsing each line once."""
+    accept_repeated_keys(lines.sparkSession)
     v = F.col("value")
 
     def with_status(d: Column) -> Column:
@@ -259,6 +270,20 @@ def approx_distinct_posters(posts: DataFrame, lg_config_k: int = 12) -> DataFram
         .cast("double").alias("n_users_est"))
 
 
+def import_media(spark: SparkSession, path: str) -> DataFrame:
+    """Every photo or video attached to the posts of JSON files with one post a line.
+
+    ``pos`` counts a post's attachments from 1; ``text_from`` and ``text_to`` say which part of
+    the text shows the link. Only the declared fields are read; one that is missing is null.
+    """
+    posts = read_json_lines(spark, path, "id bigint, entities struct<media: array<"
+                                         "struct<id: bigint, type: string, indices: array<int>>>>")
+    media = posts.select(F.col("id").alias("post_id"), F.posexplode("entities.media").alias("place", "item"))
+    return media.select("post_id", (F.col("place") + 1).alias("pos"), F.col("item.id").alias("media_id"),
+                        "item.type", F.get("item.indices", F.lit(0)).alias("text_from"),
+                        F.get("item.indices", F.lit(1)).alias("text_to"))
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables
 # ---------------------------------------------------------------------------

@@ -25,6 +25,7 @@ from quarry.operators.ml import (
     fit_features_then_classifier, scored, term_rows, term_weights, tf_idf, tokenize,
     top_k_per_group)
 from quarry.operators.profile import nan_profile
+from quarry.operators.relational import last_rows, numbered
 from quarry.plans.posts import parse_posts
 from quarry.sources.files import read_delimited
 from quarry.sources.tables import fresh_path, read_table, ship_package
@@ -46,6 +47,13 @@ def distinct_rows(labelled: DataFrame) -> DataFrame:
     return labelled.select(*LABELLED_COLUMNS).dropDuplicates()
 
 
+def last_labelled(labelled: DataFrame, k: int = 5) -> DataFrame:
+    """The last ``k`` posts by id, label and text, numbered in that order, to look at the labels."""
+    order = ["id", "label", "text"]
+    rows = distinct_rows(labelled).select("id", binary_label().alias("label"), "text")
+    return numbered(last_rows(rows, k, order), order).select("no", *order)
+
+
 def prepared(labelled: DataFrame, stop_words: list[str] | None = None,
              test_share: float = TEST_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
     """De-duplicated rows with label, cleaned text, tokens and train/test split.
@@ -182,6 +190,10 @@ def run_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return row_counts(load_labelled(spark, tables_dir))
 
 
+def run_last_labelled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return last_labelled(load_labelled(spark, tables_dir))
+
+
 def run_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return class_balance(load_prepared(spark, tables_dir))
 
@@ -235,6 +247,11 @@ def _trained(spark: SparkSession, tables_dir: str, fit_features_on_all: bool = F
     return rows, model
 
 
+def saved_or_new_model(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> PipelineModel:
+    """The model in ``model_dir``, or one fitted on the labelled posts of ``tables_dir``."""
+    return load_model(model_dir) if model_dir else _trained(spark, tables_dir)[1]
+
+
 def run_model_train(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows, model = _trained(spark, tables_dir)
     return classification_report(test_predictions(rows, model))
@@ -325,6 +342,12 @@ FROM labelled_posts
 
 CLASS_BALANCE_SQL = f"SELECT label, COUNT(*) AS n FROM ({PREPARED_SQL}) GROUP BY label"
 
+LAST_LABELLED_SQL = """
+WITH r AS (SELECT id, CASE WHEN target = 4 THEN 1.0 ELSE 0.0 END AS label, text FROM (SELECT DISTINCT * FROM labelled_posts)
+           ORDER BY id DESC, label DESC, text DESC NULLS LAST LIMIT 5)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY id, label, text NULLS FIRST) AS INTEGER) AS no, * FROM r
+"""
+
 CLEAN_TEXT_SQL = f"SELECT id, target, label, text_cleaned FROM ({PREPARED_SQL})"
 
 TOKENS_SQL = f"SELECT id, label, string_split(text_cleaned, ' ') AS tokens FROM ({PREPARED_SQL})"

@@ -23,21 +23,26 @@ import datetime as dt
 from decimal import Decimal
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.scalar import age_years, capitalize_first, lower_each
-from quarry.sources.sinks import key_violations, write_delimited
+from quarry.operators.relational import all_of
+from quarry.sources.files import read_delimited, read_json_array
+from quarry.sources.sinks import key_violations, publish_table, write_delimited
 from quarry.sources.tables import fresh_path, read_table, work_dir
 
 REGISTER_COLUMNS = ["sid", "sex", "lname", "llname", "fname", "lfname", "dob"]
 TABLE_SCHEMA = [("sid", "bigint"), ("sex", "tinyint"), ("lname", "string"),
                 ("llname", "string"), ("fname", "string"), ("lfname", "string"),
                 ("dob", "date"), ("gpa", "decimal(3,2)")]
+REGISTER_SCHEMA = ", ".join(f"{c} {t}" for c, t in TABLE_SCHEMA[:-1])
 DEFAULT_AS_OF = dt.date(2024, 1, 1)
 # Sort keys a search may ask for; anything else sorts by lower-case last name.
 SEARCH_ORDERS = {"fname": "lfname", "age": "age", "gpa": "gpa"}
 SID_BUCKETS = 16
+# Files of the table laid out for range searches; each holds one region of GPA and birth date.
+RANGE_FILES = 64
 
 
 def sid_bucket(buckets: int = SID_BUCKETS):
@@ -275,6 +280,65 @@ def answer_searches(table: DataFrame, requests: DataFrame, as_of: dt.date | str
                     F.when(F.col("sex") == 0, "F").otherwise("M").alias("sex"), "age", "gpa"))
 
 
+def publish_range_table(rows: DataFrame, path: str, files: int = RANGE_FILES) -> None:
+    """Replace the table at ``path`` with ``rows``, laid out for searches by GPA, by birth date
+    or by both: rows close in both stand together, so such a search skips most of the table."""
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        publish_table(rows, path, "sid", near_by=["gpa", "dob"], files=files)
+    finally:
+        rows.unpersist()
+
+
+def students_in_ranges(table: DataFrame, min_gpa: Decimal | str | None = None,
+                       max_gpa: Decimal | str | None = None, born_from: dt.date | None = None,
+                       born_to: dt.date | None = None) -> DataFrame:
+    """All students whose stored GPA and birth date lie within the given bounds, bounds
+    included. A bound left out limits nothing; a null GPA meets no bound."""
+    def bound(value, type_: str):
+        return None if value is None else F.lit(str(value)).cast(type_)
+
+    low, high = (bound(x, "decimal(3,2)") for x in (min_gpa, max_gpa))
+    first, last = (bound(x, "date") for x in (born_from, born_to))
+    return table.where(all_of([
+        None if low is None else F.col("gpa") >= low, None if high is None else F.col("gpa") <= high,
+        None if first is None else F.col("dob") >= first, None if last is None else F.col("dob") <= last]))
+
+
+def name_suggestions(table: DataFrame, requests: DataFrame, edits: int = 2) -> DataFrame:
+    """Registered names within so many ``edits`` of the names asked for in ``requests``.
+
+    An edit inserts, deletes or replaces one character. Two names that close are equal after at
+    most so many deletions from each, so both sides are listed under what deletions leave of
+    them, joined on that, and the pairs found are measured. Each different name is compared
+    once, however many students bear it or requests ask for it.
+    """
+    def leftovers(name: str):
+        def shorten(texts: Column) -> Column:
+            return F.array_distinct(F.flatten(F.transform(texts, lambda text: F.concat(F.array(text), F.transform(
+                F.filter(F.sequence(F.lit(0), F.length(text)), lambda i: i < F.length(text)),
+                lambda i: F.concat(F.substring(text, F.lit(1), i), F.substr(text, i + 2)))))))
+        texts = F.array(name)
+        for _ in range(edits):
+            texts = shorten(texts)
+        return F.explode(texts).alias("left")
+
+    def by_field(rows: DataFrame, fname: str, lname: str, *kept: str) -> DataFrame:
+        return rows.select(*kept, F.inline(F.array(
+            F.struct(F.lit("fname").alias("field"), F.col(fname).alias("name")),
+            F.struct(F.lit("lname").alias("field"), F.col(lname).alias("name")))))
+
+    asked = (by_field(requests, "fname", "lname", "request_id").where("name <> ''")
+             .select("request_id", "field", F.lower("name").alias("asked")))
+    borne = by_field(table, "lfname", "llname").groupBy("field", "name").agg(F.count("*").alias("n_students"))
+    distance = F.levenshtein("asked", "name").alias("n_edits")
+    near = (asked.select("field", "asked").distinct().select("*", leftovers("asked"))
+            .join(borne.select("*", leftovers("name")), ["field", "left"])
+            .select("field", "asked", "name", "n_students").distinct()
+            .select("*", distance).where(F.col("n_edits") <= edits))
+    return asked.join(near, ["field", "asked"]).select("request_id", "field", "name", "n_edits", "n_students")
+
+
 def students_by_sex(table: DataFrame) -> DataFrame:
     return table.groupBy("sex").agg(F.count(F.lit(1)).alias("n"))
 
@@ -304,6 +368,20 @@ def course_credit_sum(grades: DataFrame) -> DataFrame:
                       F.sum("credit_hour").cast("bigint").alias("total_credit_hours"))
 
 
+def import_name_pool(spark: SparkSession, female: str, male: str, surnames: str) -> DataFrame:
+    """(kind, name) for every name of the delivered lists, repeats included.
+
+    First names come from two files that each hold one JSON list and stay as they are.
+    Surnames stand in the first column of a CSV file with a header line, in capitals, and get
+    their display form.
+    """
+    first = [read_json_array(spark, path).select(F.lit(kind).alias("kind"), F.col("value").alias("name"))
+             for kind, path in (("female", female), ("male", male))]
+    last = read_delimited(spark, surnames, multiline=True)
+    return first[0].union(first[1]).union(
+        last.select(F.lit("surname"), capitalize_first(last.columns[0]))).where("name is not null")
+
+
 # ---------------------------------------------------------------------------
 # Jobs over a folder of tables
 # ---------------------------------------------------------------------------
@@ -315,11 +393,12 @@ def _inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 def run_student_gpa(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                     ) -> DataFrame:
-    """Compute GPAs, export them as one tab-separated file ordered by sid, return the rows."""
+    """Compute GPAs, export them as one tab-separated file ordered by sid, and return the
+    exported rows in that order."""
     out_dir = out_dir or fresh_path(spark, "students", "gpa_export")
     result = student_gpa(*_inputs(spark, tables_dir))
     write_delimited(result, out_dir, sep="\t", order_by=["sid"], single_file=True)
-    return result
+    return read_delimited(spark, out_dir, REGISTER_SCHEMA + ", gpa double", sep="\t", multiline=True)
 
 
 def publish_from_tables(spark: SparkSession, tables_dir: str) -> str:
@@ -350,6 +429,19 @@ def run_student_name_range_search(spark: SparkSession, tables_dir: str) -> DataF
     return search_students(table, lname_range=("b", "dz"))
 
 
+def run_range_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the students for range searches and find those born in the 1990s with a GPA of
+    at least 3."""
+    path = fresh_path(spark, "students", "ranges")
+    publish_range_table(current_students(spark, tables_dir), path)
+    return students_in_ranges(read_student_table(spark, path), min_gpa="3.00",
+                              born_from=dt.date(1990, 1, 1), born_to=dt.date(1999, 12, 31))
+
+
+def run_name_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return name_suggestions(current_students(spark, tables_dir), read_table(spark, tables_dir, "search_requests"))
+
+
 def run_answer_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return answer_searches(current_students(spark, tables_dir), read_table(spark, tables_dir, "search_requests"))
 
@@ -406,6 +498,36 @@ SELECT n.sid, n.sex, n.lname, n.llname, n.fname, n.lfname, n.dob,
 FROM names n JOIN totals t ON n.sid = t.sid
 """
 
+STUDENT_RANGE_SEARCH_SQL = f"""
+WITH t AS ({STUDENT_TABLE_SQL})
+SELECT * FROM t WHERE gpa >= 3.00 AND dob BETWEEN DATE '1990-01-01' AND DATE '1999-12-31'
+"""
+
+# Every asked name against every registered one.
+NAME_SUGGESTIONS_SQL = f"""
+WITH t AS ({STUDENT_TABLE_SQL}),
+borne AS (
+  SELECT 'fname' AS field, lfname AS name, COUNT(*) AS n FROM t GROUP BY lfname
+  UNION ALL SELECT 'lname', llname, COUNT(*) FROM t GROUP BY llname),
+asked AS (
+  SELECT request_id, 'fname' AS field, lower(fname) AS asked FROM search_requests WHERE fname <> ''
+  UNION ALL SELECT request_id, 'lname', lower(lname) FROM search_requests WHERE lname <> ''),
+-- One symbol per character, since DuckDB measures distances in bytes.
+letters AS (
+  SELECT letter, chr(CAST(32 + ROW_NUMBER() OVER (ORDER BY letter) AS INTEGER)) AS symbol
+  FROM (SELECT DISTINCT unnest(string_split(name, '')) AS letter
+        FROM (SELECT name FROM borne UNION ALL SELECT asked FROM asked))),
+plain AS (
+  SELECT name, string_agg(symbol, '' ORDER BY place) AS symbols
+  FROM (SELECT name, unnest(string_split(name, '')) AS letter, generate_subscripts(string_split(name, ''), 1) AS place
+        FROM (SELECT name FROM borne UNION SELECT asked FROM asked)) JOIN letters USING (letter)
+  GROUP BY name)
+SELECT request_id, a.field, b.name, CAST(levenshtein(p.symbols, q.symbols) AS INTEGER) AS n_edits, b.n AS n_students
+FROM asked a JOIN borne b ON a.field = b.field
+JOIN plain p ON p.name = a.asked JOIN plain q ON q.name = b.name
+WHERE levenshtein(p.symbols, q.symbols) <= 2
+"""
+
 _AGE_SQL = """(year(DATE '2024-01-01') - year(dob)
   - CASE WHEN month(DATE '2024-01-01') < month(dob)
            OR (month(DATE '2024-01-01') = month(dob) AND day(DATE '2024-01-01') < day(dob))

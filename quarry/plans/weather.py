@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from quarry.functions.scalar import (
     MONTH_LABELS, PRECIPITATION_FACTORS, month_label, month_of_compact_date, scale_by_suffix, token, tokens)
 from quarry.operators.relational import sql_over_views
+from quarry.sources.files import read_delimited, with_number_types
 from quarry.sources.sinks import write_delimited
 from quarry.sources.tables import fresh_path, read_table
 
@@ -83,16 +84,46 @@ def calendar_day(compact: Column) -> Column:
     return F.when(compact.rlike(r"^\d{8}\z"), dashed.try_cast("date"))
 
 
+def reported_days(lines: DataFrame) -> DataFrame:
+    """(usaf, day) for every day on which a station sent a summary line, whatever it says."""
+    day = F.transform(F.array(tokens("value")),
+                      lambda t: F.struct(token(t, 0).alias("usaf"), calendar_day(token(t, 2)).alias("day")))
+    return (lines.where(~F.col("value").startswith(HEADER_PREFIX)).select(F.inline(day))
+            .where(F.col("day").isNotNull()).distinct())
+
+
+def state_month_coverage(lines: DataFrame, stations: DataFrame) -> DataFrame:
+    """Days that the stations of each US state should have reported in each month, and did not.
+
+    A station should report on every day from its first to its last report. Days are counted
+    per station and month before they meet the catalog, so a station that two states list
+    counts in both, and one that a state lists twice counts once there.
+    """
+    monthly = reported_days(lines).groupBy("usaf", F.trunc("day", "month").alias("begin")).agg(
+        F.count("*").alias("n_reported"), F.min("day").alias("first"), F.max("day").alias("last"))
+    spans = monthly.groupBy("usaf").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    begins = F.sequence(F.trunc("first", "month"), F.col("last"), F.expr("interval 1 month"))
+    months = spans.select("usaf", "first", "last", F.explode(begins).alias("begin")).select(
+        "usaf", "begin", (F.datediff(F.least("last", F.last_day("begin")), F.greatest("first", "begin")) + 1)
+        .alias("n_days"))
+    counted = (months.join(monthly.select("usaf", "begin", "n_reported"), ["usaf", "begin"], "left")
+               .groupBy("usaf", F.month("begin").alias("MONTH"))
+               .agg(F.sum("n_days").alias("n_days"), F.sum("n_reported").alias("n_reported")))
+    states = us_stations(stations).select(F.col("state").alias("STATE"), "usaf").distinct()
+    totals = counted.join(states, "usaf").groupBy("STATE", "MONTH").agg(
+        F.sum("n_days").alias("n_days"), F.sum("n_reported").alias("n_reported"))
+    totals = totals.fillna(0, "n_reported")
+    return totals.select("STATE", "MONTH", "n_days", (F.col("n_days") - F.col("n_reported")).alias("n_missing"),
+                         (F.col("n_reported") / F.col("n_days")).alias("coverage"))
+
+
 def station_outages(lines: DataFrame) -> DataFrame:
     """Every run of days without a summary line between two days of a station that have one.
 
     A line counts by its station and date alone. Lines are reduced to one row per station and
     day before the days of a station are compared in order.
     """
-    day = F.transform(F.array(tokens("value")),
-                      lambda t: F.struct(token(t, 0).alias("usaf"), calendar_day(token(t, 2)).alias("day")))
-    days = (lines.where(~F.col("value").startswith(HEADER_PREFIX)).select(F.inline(day))
-            .where(F.col("day").isNotNull()).distinct())
+    days = reported_days(lines)
     before = F.lag("day").over(Window.partitionBy("usaf").orderBy("day"))
     return (days.withColumn("before", before).where(F.datediff("day", "before") > 1)
             .select("usaf", F.date_add("before", 1).alias("first_day"), F.date_sub("day", 1).alias("last_day"),
@@ -369,6 +400,28 @@ def run_station_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return station_outages(read_table(spark, tables_dir, "reading_lines"))
 
 
+def run_state_month_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return state_month_coverage(read_table(spark, tables_dir, "reading_lines"), load_stations(spark, tables_dir))
+
+
+# Headings of the delivered catalog and the columns they become.
+CATALOG_COLUMNS = {"USAF": "usaf", "WBAN": "wban", "STATION NAME": "station_name", "CTRY": "ctry", "STATE": "state",
+                   "LAT": "lat", "LON": "lon", "ELEV(M)": "elev_m", "BEGIN": "begin_date", "END": "end_date"}
+CATALOG_NUMBERS = {"lat": "double", "lon": "double", "elev_m": "double", "begin_date": "int", "end_date": "int"}
+
+
+def import_stations(spark: SparkSession, path: str) -> DataFrame:
+    """The station catalog from CSV files with a header line.
+
+    Number columns are found by their values. Ids are never taken for numbers, so they keep
+    leading zeros. A column that the table declares as numbers has at least that type, so the
+    result does not change with what a delivery happens to hold.
+    """
+    rows = read_delimited(spark, path, multiline=True).withColumnsRenamed(CATALOG_COLUMNS)
+    text = [c for c in rows.columns if c not in CATALOG_NUMBERS]
+    return with_number_types(rows, text, CATALOG_NUMBERS)
+
+
 def run_weather_sql(spark: SparkSession, tables_dir: str, query: str = RAINY_SHARE_QUERY) -> DataFrame:
     """Answer any SQL text over readings and stations; see ``weather_sql``."""
     return weather_sql(spark, load_readings(spark, tables_dir), load_stations(spark, tables_dir), query)
@@ -501,3 +554,20 @@ SELECT s.state AS STATE, {_MONTH_CASE.format(col="r.month")} AS MONTH, COUNT(*)
 FROM ({PARSED_READINGS_SQL}) r JOIN ({US_STATIONS_SQL}) s ON s.usaf = r.usaf
 WHERE r.month BETWEEN 1 AND 12 GROUP BY s.state, r.month
 """
+
+# Every day of every station's span, listed one by one.
+STATE_MONTH_COVERAGE_SQL = f"""
+WITH fields AS (
+  SELECT string_split(regexp_replace(value, ' +', ' ', 'g'), ' ') AS t FROM reading_lines
+  WHERE NOT starts_with(value, '{HEADER_PREFIX}')),
+days AS (
+  SELECT DISTINCT t[1] AS usaf, CAST(try_strptime(t[3], '%Y%m%d') AS DATE) AS day FROM fields
+  WHERE regexp_full_match(t[3], '[0-9]{{8}}') AND try_strptime(t[3], '%Y%m%d') IS NOT NULL),
+spans AS (
+  SELECT usaf, CAST(unnest(generate_series(MIN(day), MAX(day), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM days GROUP BY usaf)
+SELECT state AS STATE, CAST(month(s.day) AS INTEGER) AS MONTH, COUNT(*) AS n_days,
+       COUNT(*) - COUNT(d.day) AS n_missing, COUNT(d.day) / COUNT(*) AS coverage
+FROM (SELECT DISTINCT state, usaf FROM ({US_STATIONS_SQL})) u JOIN spans s ON s.usaf = u.usaf
+LEFT JOIN days d ON d.usaf = s.usaf AND d.day = s.day GROUP BY ALL
+"""

@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.curve import curve_position
+
+CURVE = "_curve_position"
+
 
 def write_delimited(df: DataFrame, path: str, sep: str = ",",
                     order_by: Sequence[str | Column] | None = None,
@@ -51,7 +55,7 @@ def key_violations(df: DataFrame, key: str) -> DataFrame:
 
 def publish_table(df: DataFrame, path: str, key: str, partition_by: Sequence[str] = (),
                   sort_by: Sequence[str] = (), bloom_filter_columns: Sequence[str] = (),
-                  ) -> None:
+                  near_by: Sequence[str] = (), files: int | None = None) -> None:
     """Replace the table at ``path`` with ``df`` after checking that ``key`` is a key.
 
     The write fails before anything is replaced when a key is null or is shared by
@@ -59,17 +63,24 @@ def publish_table(df: DataFrame, path: str, key: str, partition_by: Sequence[str
     by ``partition_by`` (directory pruning), sorted within files by ``sort_by`` so
     Parquet min/max statistics skip row groups, and carries Parquet bloom filters
     for equality lookups on ``bloom_filter_columns``.
+
+    Sorting serves ranges of the first column only. ``near_by`` instead keeps rows together
+    that are close in all of its columns, so a range of any of them touches few of the
+    ``files`` (as many as shuffle partitions if not given).
     """
     rows = df.dropDuplicates()
     bad = key_violations(rows, key).limit(1).collect()
     if bad:
         raise ValueError(f"{key} is not a key: {bad[0].asDict()}")
     layout = [*partition_by, *sort_by, key]
+    if near_by:
+        rows = rows.withColumn(CURVE, curve_position(rows, near_by))
+        layout = [*partition_by, CURVE, *near_by, *sort_by, key]
     # Range partitioning on the layout columns and the key spreads even a two-valued
     # partition column (such as sex) over many writer tasks, each holding a sorted
     # key range; the unique key lets a long run of equal sort values be split.
-    writer = rows.repartitionByRange(*layout).sortWithinPartitions(*layout) if layout else rows
-    w = writer.write.mode("overwrite")
+    writer = rows.repartitionByRange(*([files] if files else []), *layout).sortWithinPartitions(*layout)
+    w = writer.drop(CURVE).write.mode("overwrite")
     for c in bloom_filter_columns:
         w = w.option(f"parquet.bloom.filter.enabled#{c}", "true")
     if partition_by:

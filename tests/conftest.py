@@ -1,17 +1,17 @@
-"""Shared fixtures: one local Spark session and DuckDB views over a table folder."""
+"""Shared fixtures: one local Spark session and the table folders."""
 
 from __future__ import annotations
 
 import os
 import sys
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+HERE = os.path.dirname(os.path.abspath(__file__))
+sys.path[:0] = [os.path.dirname(HERE), HERE]
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
+from helpers import DATA_DIR
 
 
 @pytest.fixture(scope="session")
@@ -35,11 +35,3 @@ def tables_small() -> str:
 @pytest.fixture(scope="session")
 def tables_odd() -> str:
     return os.path.join(DATA_DIR, "odd")
-
-
-def duck_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for f in sorted(os.listdir(tables_dir)):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{tables_dir}/{f}')")
-    return con

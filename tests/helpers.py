@@ -1,10 +1,15 @@
-"""Comparison of Spark results with DuckDB results as unordered rows."""
+"""DuckDB views over a table folder, and comparison of its results with Spark's as unordered rows."""
 
 from __future__ import annotations
 
 import math
+import os
 from decimal import Decimal
 
+import duckdb
+
+DATA_DIR = os.environ["TEST_DATA_DIR"]
+
 
 def _norm(v):
     if isinstance(v, Decimal):
@@ -39,3 +44,11 @@ def same_rows(spark_rows, duck_rows) -> str | None:
         if len(ra) != len(rb) or not all(_close(x, y) for x, y in zip(ra, rb)):
             return f"{ra} vs {rb}"
     return None
+
+
+def duck_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for f in sorted(os.listdir(tables_dir)):
+        if f.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{tables_dir}/{f}')")
+    return con

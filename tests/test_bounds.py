@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import DATA_DIR, duck_over
+from helpers import DATA_DIR, duck_over
 from quarry.plans import posts, sentiment, weather
 
 

@@ -8,7 +8,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import DATA_DIR
+from helpers import DATA_DIR
 from quarry.jobs import JOBS
 from quarry.plans import students
 from quarry.sources.jdbc import read_jdbc, replace_jdbc
@@ -21,7 +21,7 @@ PYTHON_JOBS = {"wine_acidity_plus_100", "sentiment_stemmed_text", "archive_most_
 EAGER_JOBS = {"wine_table_load", "sentiment_model_train", "sentiment_model_all_rows_features",
               "sentiment_predictions", "sentiment_confusion_matrix", "sentiment_accuracy",
               "shuffle_courses", "generate_people", "sentiment_tfidf",
-              "post_sentiment_scores"}
+              "post_sentiment_scores", "posts_by_weather", "wine_quality_model"}
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "FlatMapCoGroupsInPandas", "MapInArrow", "PythonUDF")
 

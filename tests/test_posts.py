@@ -131,3 +131,22 @@ def test_commonest_country_in_archives(spark):
     table = spark.createDataFrame([(2, archive(a=["US"])), (1, archive(b=["US"], a=["", "FR", "FR"]))],
                                   "archive_id long, content binary")
     assert tuple(posts.archive_most_frequent_country(table).first()) == ("FR", 2, 1, "a", 2)
+
+
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    raw = '{"id": 1, "user": {"id": 5, "id": 6}, "text": "a", "id": 1676018990226341893}'
+    lines = lines_df(spark, [raw, '{"id": 1, "id": '])
+    assert [(r.id, r.user_id, r.text) for r in posts.parse_posts(lines).collect()] == [(1676018990226341893, 6, "a")]
+    assert [r.status for r in posts.classify_lines(lines).orderBy("line_no").collect()] == ["ok", "bad"]
+    assert json.loads(posts.canonical_json(lines).collect()[0].canonical) == json.loads(raw)
+
+
+def test_media_of_posts_with_missing_parts(spark, tmp_path):
+    # Made-up posts, one a line, with an empty line between them.
+    rows = ['{"id": 1676018990226341893, "entities": {"media": [{"id": 7, "type": "photo", "indices": [3, 9]}, {}]}}',
+            "", '{"id": 2, "entities": {"media": []}}', '{"id": 3, "entities": {}}', '{"id": 4}',
+            '{"id": 5, "entities": {"media": null}, "quoted_status": {"entities": {"media": [{"id": 1}]}}}']
+    (tmp_path / "posts.json").write_text("\n".join(rows), encoding="utf-8")
+    got = posts.import_media(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, got), key=str) == [
+        (1676018990226341893, 1, 7, "photo", 3, 9), (1676018990226341893, 2, None, None, None, None)]

@@ -65,6 +65,8 @@ def parse_by_hand(value):
     else:
         base = number(p[:-1])
         prcp = None if base is None else base * FACTORS.get(p[-1], 1.0)
+    if temp is not None and abs(round(temp, 1)) >= 10**5:  # more digits than a temperature has
+        temp = None
     if temp is None or month is None or prcp is None or prcp == 99.99:
         return None
     return (get(0), get(1), month, round(temp, 1), prcp)

@@ -16,7 +16,8 @@ from quarry.operators.relational import (
     all_of, group_extreme_rows, last_rows, recode, sql_over_views)
 from quarry.sources.archive import read_zip_lines, zip_member_lines
 from quarry.sources.files import (
-    read_delimited, read_delimited_inferred, read_json_array, read_json_lines, read_text_lines)
+    read_delimited, read_delimited_inferred, read_json_array, read_json_lines, read_text_lines,
+    with_number_types)
 from quarry.sources.jdbc import read_jdbc, replace_jdbc
 from quarry.sources.sinks import publish_table, write_delimited, write_text_lines
 
@@ -166,3 +167,11 @@ def test_lines_of_archives_held_in_a_table(spark):
     archives = spark.createDataFrame([(7, buffer.getvalue()), (8, None)], "archive_id long, content binary")
     assert sorted(tuple(r) for r in zip_member_lines(archives).collect()) == [
         (7, "b", 1, "one"), (7, "b", 2, ""), (7, "b", 3, "three\u2028still three")]
+
+
+def test_numbers_are_found_by_their_values(spark):
+    rows = spark.createDataFrame([("007", "1", "3000000000", "1.5", "1", None, "1"), ("010", None, "2", "-2e3", "x", None, "2")],
+                                 "id string, a string, b string, c string, d string, e string, f string")
+    got = with_number_types(rows, ["id"], {"e": "double", "f": "double"})
+    assert [t for _, t in got.dtypes] == ["string", "int", "bigint", "double", "string", "double", "double"]
+    assert got.collect()[0] == ("007", 1, 3000000000, 1.5, "1", None, 1.0)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,7 +24,6 @@ def person(sid, fname="Ann", lname="Lee", sex=0, dob=dt.date(2000, 1, 1)):
 
 
 def grade(sid, cid, credit, gp):
-    from decimal import Decimal
     return (sid, cid, credit, None if gp is None else Decimal(gp))
 
 
@@ -188,3 +189,52 @@ def test_requests_are_answered_like_single_searches(spark, tables_small):
                                         20 if limit is None else limit).orderBy("no").collect()
         assert got.get(id_, []) == [tuple(r) for r in want]
     table.unpersist()
+
+
+def test_range_searches_skip_most_of_the_table(spark, tmp_path):
+    # A made-up register in which GPA and birth date don't depend on each other.
+    rows = spark.range(20_000).select(
+        F.col("id").alias("sid"), F.lit(0).cast("tinyint").alias("sex"), *(
+            F.lit("x").alias(c) for c in ("lname", "llname", "fname", "lfname")),
+        F.date_add(F.lit("1970-01-01"), F.pmod(F.xxhash64("id"), F.lit(12_000)).cast("int")).alias("dob"),
+        F.when(F.col("id") % 50 > 0, F.pmod(F.xxhash64("id", "id"), F.lit(401)) / 100).cast("decimal(3,2)").alias("gpa"))
+    path = str(tmp_path / "table")
+    students.publish_range_table(rows, path)
+    groups = [pq.read_metadata(f).row_group(i) for f in (tmp_path / "table").glob("*.parquet")
+              for i in range(pq.read_metadata(f).num_row_groups)]
+    columns = {g.column(i).path_in_schema: i for g in groups[:1] for i in range(g.num_columns)}
+
+    def share_read(**ranges):
+        """Share of rows in row groups whose statistics don't rule out the ranges."""
+        kept = [g.num_rows for g in groups if all(
+            (s := g.column(columns[c]).statistics) and s.has_min_max and s.min <= high and s.max >= low
+            for c, (low, high) in ranges.items())]
+        return sum(kept) / 20_000
+
+    gpa, born = (Decimal("3.00"), Decimal("3.10")), (dt.date(1990, 1, 1), dt.date(1990, 12, 31))
+    assert len(groups) >= 32
+    assert share_read(gpa=gpa) < 0.35 and share_read(dob=born) < 0.35 and share_read(gpa=gpa, dob=born) < 0.1
+
+    table = students.read_student_table(spark, path)
+    found = students.students_in_ranges(table, *gpa, *born)
+    assert "GreaterThanOrEqual(gpa,3.00)" in found._jdf.queryExecution().executedPlan().toString()
+    want = [r for r in rows.collect() if r.gpa is not None and gpa[0] <= r.gpa <= gpa[1] and born[0] <= r.dob <= born[1]]
+    assert sorted(found.collect()) == sorted(want) and want
+    assert students.students_in_ranges(table).count() == 20_000
+    assert students.students_in_ranges(table, min_gpa="0").count() == 19_600
+
+
+def test_gpa_rows_come_back_in_order(spark, tables_small):
+    sids = [r.sid for r in students.run_student_gpa(spark, tables_small).collect()]
+    assert sids == sorted(sids) and len(sids) > 1
+
+
+def test_suggestions_count_edits_in_characters(spark):
+    table = spark.createDataFrame([("ann", "o\u0301"), ("anne", "o\u0301"), ("nan", "zz")], "lfname string, llname string")
+    asked = spark.createDataFrame([(1, "ANN", ""), (2, None, "x"), (3, "x" * 40, "O")],
+                                  "request_id long, fname string, lname string")
+    got = students.name_suggestions(table, asked)
+    assert sorted(map(tuple, got.collect())) == [
+        (1, "fname", "ann", 0, 1), (1, "fname", "anne", 1, 1), (1, "fname", "nan", 2, 1),
+        (2, "lname", "o\u0301", 2, 2), (2, "lname", "zz", 2, 1), (3, "lname", "o\u0301", 1, 2),
+        (3, "lname", "zz", 2, 1)]
