@@ -8,6 +8,8 @@ permutes what it got. A place is a block of one shard, small enough for one task
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,18 +17,33 @@ from pyspark.sql import functions as F
 
 from quarry.sources.tables import read_table, ship_package, work_dir
 
-#: Largest population that numpy draws from exactly; above it the normal limit is used.
-EXACT_POPULATION = 10**9 - 1
+#: Largest population that numpy draws from.
+NUMPY_POPULATION = 10**9 - 1
 
 
 def draw_good(rng: np.random.Generator, good: int, bad: int, drawn: int) -> int:
     """How many of ``drawn`` rows, taken from good + bad without return, are good."""
-    total = good + bad
-    if total <= EXACT_POPULATION:
+    if good + bad <= NUMPY_POPULATION:
         return int(rng.hypergeometric(good, bad, drawn))
-    mean = drawn * good / total
-    spread = (mean * (bad / total) * ((total - drawn) / (total - 1))) ** 0.5
-    return int(np.clip(round(rng.normal(mean, spread)), max(0, drawn - bad), min(good, drawn)))
+    return count_at(rng.random(), good, bad, drawn)
+
+
+def count_at(chance: float, good: int, bad: int, drawn: int) -> int:
+    """The least count of good rows whose cumulated probability exceeds ``chance``.
+
+    Probabilities follow from the ratios of neighbouring ones. Counts more than 12 standard
+    deviations off the commonest one are left out: all of them together are less likely than
+    the smallest step between two random numbers.
+    """
+    total = good + bad
+    spread = 12 * (1 + math.sqrt(drawn * (good / total) * (bad / total) * ((total - drawn) / max(1, total - 1))))
+    mode = (drawn + 1) * (good + 1) // (total + 2)
+    low, high = max(0, drawn - bad, int(mode - spread)), min(good, drawn, int(mode + spread))
+    count = np.arange(low, high, dtype=np.float64)
+    ratios = np.log((good - count) / (count + 1)) + np.log((drawn - count) / (bad - drawn + count + 1))
+    weights = np.cumsum(np.append(0.0, ratios))
+    upto = np.cumsum(np.exp(weights - weights.max()))
+    return low + int(np.searchsorted(upto, chance * upto[-1], "right"))
 
 
 class Matrix:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 
+from quarry.llm import sharding
 from quarry.llm.sharding import Matrix, run_sharding, shuffle_into_shards
 from samples import ODD_TEXTS, documents
 
@@ -51,3 +54,21 @@ def test_documents(spark, tables_small):
 def test_odd_and_missing_rows(spark):
     assert shuffle_into_shards(documents(spark, ODD_TEXTS), 24).count() == len(ODD_TEXTS)
     assert shuffle_into_shards(documents(spark, []), 3).count() == 0
+
+
+@pytest.mark.parametrize("good, bad, drawn", [(20, 10**10, 4 * 10**9), (5, 3, 6), (40, 10**13, 10**13 - 7), (7, 0, 3)])
+def test_counts_from_large_populations_have_exact_chances(good, bad, drawn):
+    ways = [math.comb(drawn, k) * math.comb(good + bad - drawn, good - k) for k in range(good + 1)]
+    upto = 0.0
+    for k, w in enumerate(ways):
+        chance = w / sum(ways)
+        if chance > 1e-9:
+            assert sharding.count_at(upto + chance * 1e-3, good, bad, drawn) == k
+            assert sharding.count_at(upto + chance * (1 - 1e-3), good, bad, drawn) == k
+        upto += chance
+
+
+def test_rows_beyond_a_billion_are_dealt_completely():
+    sent, places = [3 * 10**9, 5, 2 * 10**9], np.array([10**9 + 5, 4 * 10**9])
+    rows = np.array([sharding.Matrix(sent, places, 3).row(i) for i in range(3)])
+    assert rows.sum(1).tolist() == sent and rows.sum(0).tolist() == places.tolist()
