@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.plans import discussions, post_weather, posts, sentiment, students, synthetic, weather, wine
+from quarry.plans import climate, discussions, post_weather, posts, sentiment, students, synthetic, weather, wine
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -23,6 +23,8 @@ JOBS: dict[str, Job] = {
     "station_outages": weather.run_station_outages,
     "state_month_coverage": weather.run_state_month_coverage,
     "weather_sql": weather.run_weather_sql,
+    "weather_subtotals": climate.run_weather_subtotals,
+    "approx_temperature_quantiles": climate.run_temperature_quantiles,
     "post_weather": post_weather.run_post_weather,
     "posts_by_weather": post_weather.run_posts_by_weather,
     "parse_posts": posts.run_parse_posts,
