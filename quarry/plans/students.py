@@ -377,9 +377,9 @@ def import_name_pool(spark: SparkSession, female: str, male: str, surnames: str)
     """
     first = [read_json_array(spark, path).select(F.lit(kind).alias("kind"), F.col("value").alias("name"))
              for kind, path in (("female", female), ("male", male))]
-    last = read_delimited(spark, surnames, multiline=True)
-    return first[0].union(first[1]).union(
-        last.select(F.lit("surname"), capitalize_first(last.columns[0]))).where("name is not null")
+    rows = read_delimited(spark, surnames, multiline=True)
+    last = rows.withColumnRenamed(rows.columns[0], "name").select(F.lit("surname"), capitalize_first("name"))
+    return first[0].union(first[1]).union(last).where("name is not null")
 
 
 # ---------------------------------------------------------------------------
