@@ -208,7 +208,7 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines that repeat an earlier one, and ``n_removed``, their number.
 
     Lines are in order of doc_id and place. A line repeats another if its words are the same,
-    or if it has 8 words or more and differs by one. Blank lines stay. Documents that lose
+    or if both have 8 words or more and differ by one. Blank lines stay. Documents that lose
     every line stay with an empty text. A null text or doc_id leaves the row as it is. Rows
     that share an id count as one document and lose the same lines. Other columns are kept,
     but for one named ``n_removed``.
