@@ -42,6 +42,7 @@ JOBS: dict[str, Job] = {
     "quoted_posts": posts.run_quoted_posts,
     "quote_threads": discussions.run_quote_threads,
     "post_author_sessions": discussions.run_author_sessions,
+    "shared_authors_by_country": discussions.run_shared_authors,
     "archive_most_frequent_country": posts.run_archive_most_frequent_country,
     "wine_summary": wine.run_wine_summary,
     "wine_quality_model": wine.run_quality_model,

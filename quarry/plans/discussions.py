@@ -1,11 +1,11 @@
-"""Series of posts: the sessions in which an author posts, and the threads that quotes form."""
+"""How posts hang together: the sessions and countries of their authors, and threads of quotes."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.plans.posts import PARSED_POSTS_SQL, creation_time, load_posts
+from quarry.plans.posts import PARSED_POSTS_SQL, counted_countries, creation_time, load_posts
 from quarry.sources.tables import stored
 
 
@@ -63,6 +63,33 @@ def quote_threads(posts: DataFrame) -> DataFrame:
                         F.when(found, F.col("n_links").cast("int")).alias("n_links"))
 
 
+def shared_authors(posts: DataFrame) -> DataFrame:
+    """For each pair of country codes: the authors who posted from both, and their share of all
+    who posted from either. Pairs that share nobody have no row.
+
+    Posts are first reduced to one row per author and country. An author's countries are then
+    paired, and there are no more of them than country codes.
+    """
+    places = stored(counted_countries(posts).where("user_id is not null").select("user_id", "country_code").distinct(),
+                    "author_countries")
+    codes = places.groupBy("user_id").agg(F.array_sort(F.collect_set("country_code")).alias("codes")).where(
+        F.size("codes") > 1)
+    later = F.filter("codes", lambda code: code > F.col("country_a"))
+    shared = (codes.select("codes", F.explode("codes").alias("country_a"))
+              .select("country_a", F.explode(later).alias("country_b"))
+              .groupBy("country_a", "country_b").agg(F.count("*").alias("n_authors")))
+    sizes = places.groupBy("country_code").agg(F.count("*").alias("n"))
+    for side in "ab":
+        shared = shared.join(sizes.select(F.col("country_code").alias(f"country_{side}"), F.col("n").alias(f"n_{side}")),
+                             f"country_{side}")
+    return shared.select("country_a", "country_b", "n_authors",
+                         (F.col("n_authors") / (F.col("n_a") + F.col("n_b") - F.col("n_authors"))).alias("share"))
+
+
+def run_shared_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shared_authors(load_posts(spark, tables_dir))
+
+
 def run_author_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return author_sessions(load_posts(spark, tables_dir))
 
@@ -85,3 +112,13 @@ SELECT user_id, timezone('UTC', MIN(moment)) AS first_at, timezone('UTC', MAX(mo
        COUNT(DISTINCT id) AS n_posts
 FROM numbered GROUP BY user_id, session
 """
+
+SHARED_AUTHORS_SQL = f"""
+WITH places AS (SELECT DISTINCT user_id, country_code AS code FROM ({PARSED_POSTS_SQL})
+                WHERE user_id IS NOT NULL AND country_code <> ''),
+sizes AS (SELECT code, COUNT(*) AS n FROM places GROUP BY code),
+shared AS (SELECT a.code AS country_a, b.code AS country_b, COUNT(*) AS n_authors
+           FROM places a JOIN places b ON a.user_id = b.user_id AND a.code < b.code GROUP BY ALL)
+SELECT s.*, n_authors / (a.n + b.n - n_authors) AS share
+FROM shared s JOIN sizes a ON a.code = country_a JOIN sizes b ON b.code = country_b
+"""
