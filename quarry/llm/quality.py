@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.flat_text import (IS_SPACE, Slice, SpanHashes, lines, mix, per_text, slices, windows,
                                   words)
-from quarry.sources.tables import read_table, ship_package, work_dir
+from quarry.sources.tables import read_table, ship_package, stored, work_dir
 
 REPEAT_WINDOW = 5
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -113,14 +113,22 @@ def vector() -> dict[str, tuple[Column, float]]:
             "shouts": (share("n_shouts", "word_chars"), 0.07)}
 
 
+def per_group(rows: DataFrame, *values: Column) -> DataFrame:
+    """One row per ``group`` with the given aggregates, stored.
+
+    Their size is then known before they are joined, so Spark copies them to the documents
+    rather than bring all documents of a large group to one task.
+    """
+    return stored(rows.groupBy("group").agg(*values), "quality_groups")
+
+
 def grouped(rows: DataFrame) -> DataFrame:
     """Add ``group``: the language and source, or a wider pool where those have few rows."""
     levels = [F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang")), F.lit("all")]
     rows = rows.withColumn("group", levels[0])
     for wider in levels[1:]:
-        few = rows.groupBy("group").count().where(F.col("count") < LEAST_GROUP).select(
-            "group", F.lit(True).alias("few"))
-        rows = rows.join(few, "group", "left").withColumn(
+        few = per_group(rows, (F.count("*") < LEAST_GROUP).alias("few"))
+        rows = rows.join(few, "group").withColumn(
             "group", F.when(F.col("few"), wider).otherwise(F.col("group"))).drop("few")
     return rows
 
@@ -130,19 +138,15 @@ def robust_distances(rows: DataFrame, columns: dict[str, float]) -> DataFrame:
     a multiple of the median of the group's inliers. ``columns`` are the statistics with their least spreads.
     """
     names = list(columns)
-
-    def by_group(frame: DataFrame, *values: Column) -> DataFrame:
-        return frame.groupBy("group").agg(*values)
-
-    middle = by_group(rows, *(F.percentile_approx(c, 0.5).alias(f"mean_{c}") for c in names))
-    spread = by_group(rows.join(middle, "group"), *(
+    middle = per_group(rows, *(F.percentile_approx(c, 0.5).alias(f"mean_{c}") for c in names))
+    spread = per_group(rows.join(middle, "group"), *(
         F.greatest(1.4826 * F.percentile_approx(F.abs(F.col(c) - F.col(f"mean_{c}")), 0.5),
                    F.lit(columns[c])).alias(f"spread_{c}") for c in names))
     weights = [F.when(F.lit(i == j), F.pow(f"spread_{a}", F.lit(-2.0))).otherwise(0.0)
                for i, a in enumerate(names) for j, _ in enumerate(names)]
-    estimate = middle.join(spread, "group").select(
+    estimate = stored(middle.join(spread, "group").select(
         "group", F.array(*(f"mean_{c}" for c in names)).alias("centre"),
-        F.array(*weights).alias("weight"), F.lit(0.0).alias("size")).checkpoint()
+        F.array(*weights).alias("weight"), F.lit(0.0).alias("size")), "quality_estimates")
     least = np.diag([x * x for x in columns.values()])
     n = len(names)
 
@@ -160,26 +164,27 @@ def robust_distances(rows: DataFrame, columns: dict[str, float]) -> DataFrame:
         return rows.join(estimate, "group").withColumn("distance", sum(terms[1:], terms[0]))
 
     def estimated(close: DataFrame) -> DataFrame:
-        moments = by_group(close, F.first("size").alias("before"),
-                           F.array(*(F.avg(c) for c in names)).alias("centre"),
-                           F.array(*(F.covar_pop(a, b) for a in names for b in names)).alias("covariance"))
-        return (moments.withColumn("made", inverse("covariance"))
-                .select("group", "centre", "before", "made.*").checkpoint())
+        moments = close.groupBy("group").agg(
+            F.first("size").alias("before"),
+            F.array(*(F.avg(c) for c in names)).alias("centre"),
+            F.array(*(F.covar_pop(a, b) for a in names for b in names)).alias("covariance"))
+        return stored(moments.withColumn("made", inverse("covariance"))
+                      .select("group", "centre", "before", "made.*"), "quality_estimates")
 
     def quantile(far: DataFrame, share: float) -> DataFrame:
-        return by_group(far, F.greatest(F.percentile_approx("distance", share), F.lit(1e-9)).alias("median"))
+        return per_group(far, F.greatest(F.percentile_approx("distance", share), F.lit(1e-9)).alias("median"))
 
     for _ in range(STEPS):
         far = distances(rows, estimate)
-        cut = by_group(far, F.percentile_approx("distance", COVERAGE).alias("cut"))
+        cut = per_group(far, F.percentile_approx("distance", COVERAGE).alias("cut"))
         estimate = estimated(far.join(cut, "group").where("distance <= cut"))
         if not estimate.where(F.abs(F.col("size") - F.col("before")) > 0.01).head(1):
             break
-    median = quantile(distances(rows, estimate), COVERAGE / 2).checkpoint()
+    median = quantile(distances(rows, estimate), COVERAGE / 2)
     for _ in range(REFINEMENTS):
         inliers = distances(rows, estimate).join(median, "group").where(F.col("distance") <= LIMIT * F.col("median"))
         estimate = estimated(inliers)
-        median = quantile(distances(inliers.select(rows.columns), estimate), 0.5).checkpoint()
+        median = quantile(distances(inliers.select(rows.columns), estimate), 0.5)
     return distances(rows, estimate).join(median, "group").withColumn(
         "distance", F.col("distance") / F.col("median")).select(*rows.columns, "distance")
 
