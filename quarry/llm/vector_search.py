@@ -1,8 +1,8 @@
 """Exact nearest vectors by inner product, tile by tile.
 
 Queries and candidates are packed into tiles of a bounded size. Every pair of tiles is one
-matrix product, of which only each query's best scores leave the task. The short lists of
-a query tile are then merged in a tree of bounded fan-in.
+matrix product. A task merges the best scores of a query tile over all candidate tiles that it
+meets; the lists of different tasks are then merged in a tree of bounded fan-in.
 """
 
 from __future__ import annotations
@@ -19,6 +19,8 @@ from quarry.sources.tables import read_table, ship_package, work_dir
 
 TILE = 2048
 FAN_IN = 8
+#: Query tiles whose best scores a task holds at once.
+HELD_TILES = 16
 #: Whole numbers up to here are exact in floating point.
 EXACT_FLOAT = 2.0**53
 
@@ -109,26 +111,40 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tile: int = TILE)
     shards, blocks = (
         tiles(part, tile).withColumn("tile", F.monotonically_increasing_id()).checkpoint()
         for part in (usable, usable.where("asks")))
+    parts = max(1, round(int(spark.conf.get("spark.sql.shuffle.partitions")) ** 0.5))
     # A square grid of cells: each query tile visits one row of it and each candidate tile one
     # column, so every pair of tiles meets once and neither side is ever whole in a task.
-    side = F.lit(max(1, round(int(spark.conf.get("spark.sql.shuffle.partitions")) ** 0.5)))
+    side = F.lit(parts)
     every, own = F.explode(F.sequence(F.lit(0), side - 1)), F.pmod(F.xxhash64("tile"), side)
     pairs = (
         blocks.select(F.col("tile").alias("block"), F.col("ids").alias("q_ids"), "width",
                       F.col("vectors").alias("q_vectors"), own.alias("i"), every.alias("j"))
-        .join(shards.select("tile", "ids", "vectors", "width", own.alias("j"), every.alias("i")),
+        .join(shards.select("ids", "vectors", "width", own.alias("j"), every.alias("i")),
               ["i", "j", "width"]))
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[tuple[int, int], Best] = {}
+
+        def give(key: tuple[int, int]) -> pd.DataFrame:
+            query, vec, score = held.pop(key)
+            return pd.DataFrame({"block": key[0], "part": key[1], "query_id": query,
+                                 "vec_id": vec, "score": score})
+
         for frame in frames:
             for row in frame.itertuples():
-                query, vec, score = tile_best(
+                found = tile_best(
                     np.frombuffer(row.q_ids, "<i8"),
                     np.frombuffer(row.q_vectors, "<f8").reshape(-1, row.width),
                     np.frombuffer(row.ids, "<i8"),
                     np.frombuffer(row.vectors, "<f8").reshape(-1, row.width), k)
-                yield pd.DataFrame({"block": row.block, "part": row.tile, "query_id": query,
-                                    "vec_id": vec, "score": score})
+                key = row.block, row.j
+                if key in held:
+                    found = best(*(np.concatenate(x) for x in zip(held[key], found)), k)
+                elif len(held) == HELD_TILES:
+                    yield give(next(iter(held)))
+                held[key] = found
+        for key in list(held):
+            yield give(key)
 
     def merge(frame: pd.DataFrame) -> pd.DataFrame:
         query, vec, score = best(*(frame[c].to_numpy() for c in ("query_id", "vec_id", "score")), k)
@@ -137,13 +153,12 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tile: int = TILE)
                              "query_id": query, "rank": rank, "vec_id": vec, "score": score})
 
     found = pairs.mapInPandas(compare, "block long, part long, query_id long, vec_id long, score long")
-    groups = shards.count()
     while True:
-        groups = max(1, -(-groups // FAN_IN))
-        found = (found.withColumn("part", F.pmod("part", F.lit(groups))).groupBy("block", "part")
+        parts = -(-parts // FAN_IN)
+        found = (found.withColumn("part", F.floor(F.col("part") / FAN_IN)).groupBy("block", "part")
                  .applyInPandas(merge, "block long, part long, query_id long, rank int, vec_id long, "
                                        "score long"))
-        if groups == 1:
+        if parts == 1:
             return found.select("query_id", "rank", "vec_id", "score")
 
 

@@ -33,6 +33,20 @@ def test_ties_tiles_and_odd_rows(spark):
     assert len(got) == len(set(got))
 
 
+def test_lists_merged_in_several_rounds(spark):
+    rng = random.Random(3)
+    vectors = {i: [float(rng.randint(-9, 9)) for _ in range(4)] for i in range(1, 400)}
+    rows = spark.createDataFrame([*vectors.items()], "vec_id long, vector array<double>")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        got = nearest(rows.repartition(8), F.col("vec_id") % 2 == 0, k=5, tile=5).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {tuple(r) for r in got} == brute_force(vectors, lambda q: q % 2 == 0, 5)
+    assert len(got) == len(set(got))
+
+
 def test_few_or_no_vectors(spark):
     rows = spark.createDataFrame([(20, [1.0]), (3, [2.0])], "vec_id long, vector array<double>")
     assert [tuple(r) for r in nearest(rows, F.col("vec_id") == 20).collect()] == [(20, 1, 3, 2)]
