@@ -115,6 +115,22 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
         compare, "a long, b long")
 
 
+def meetings(rare: DataFrame, percent: int) -> DataFrame:
+    """Pairs of rows of ``rare`` with a shingle in common, one of them ``outside``.
+
+    ``rare`` has shingle, member, part, n (size of the set), place (of the shingle in it, rarest
+    first) and outside; the sides are told apart by _a and _b. At most n - overlap shingles of a
+    set come before the first shared one. The overlap must be largest where the other set is no
+    smaller, so the smaller set, a, meets others only in fewer places. Pages of one template that
+    are just too different thus don't meet in the template.
+    """
+    left, right = (rare.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in
+                                            ("member", "part", "n", "place", "outside"))) for x in "ab")
+    left = left.where((100 + percent) * (F.col("n_a") - F.col("place_a") + 1) >= 2 * percent * F.col("n_a"))
+    return left.where("outside_a").join(right, "shingle").union(
+        left.where("not outside_a").join(right.where("outside_b"), "shingle"))
+
+
 def possible_pairs(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Pairs (a, b) of different ``part`` that can still be linked, for members of bands that
     hold several parts.
@@ -144,14 +160,11 @@ def possible_pairs(members: DataFrame, texts: DataFrame, size: int, percent: int
             .withColumn("place", F.row_number().over(rarity))
             .where((100 * (F.col("place") - 1) <= (100 - percent) * F.col("n")) & (F.col("uses") > 1))
             .join(mixed, "member").checkpoint())
-    left, right = (rare.select("shingle", *(F.col(c).alias(f"{c}_{x}") for c in
-                                            ("member", "part", "n", "place", "outside"))) for x in "ab")
-    within = (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    for x in "ab":  # at most n - overlap shingles of a set come before the first shared one
+    within = (F.col("n_a") <= F.col("n_b")) & (100 * F.col("n_a") >= percent * F.col("n_b"))
+    for x in "ab":  # what is left of each set can still hold the overlap
         within &= (100 + percent) * (F.col(f"n_{x}") - F.col(f"place_{x}") + 1) >= (
             percent * (F.col("n_a") + F.col("n_b")))
-    return (left.where("outside_a").join(right, "shingle")
-            .where(within & (F.col("part_a") != F.col("part_b")))
+    return (meetings(rare, percent).where(within & (F.col("part_a") != F.col("part_b")))
             .select(F.least("member_a", "member_b").alias("a"), F.greatest("member_a", "member_b").alias("b"))
             .distinct())
 

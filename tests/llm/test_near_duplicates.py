@@ -6,9 +6,10 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.near_duplicates import near_duplicates, run_near_duplicates
+from quarry.llm.near_duplicates import meetings, near_duplicates, run_near_duplicates
 from samples import ODD_TEXTS, documents
 
 
@@ -57,6 +58,24 @@ def test_chains_and_crowds_of_copies(spark, size):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got) and len(got) == len(texts)
 
 
+def test_pages_of_one_template(spark):
+    rng = random.Random(8)
+    template = [f"t{i}" for i in range(300)]
+    # Made-up pages with own words at the end, from well above the limit to well under it.
+    texts = [" ".join(template + [f"p{i}w{k}" for k in range(rng.choice([20, 30, 37, 38, 39, 45, 60]))])
+             for i in range(120)]
+    got = near_duplicates(documents(spark, texts).repartition(4)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == groups(dict(enumerate(texts, 1)), 5)
+
+
+def test_pages_just_too_different_do_not_meet(spark):
+    # 1,000 pages of 1,000 shingles: 112 are the page's own, the template's follow them.
+    rare = spark.range(1000).selectExpr("id member", "id part", "1000L n", "true outside",
+                                        "explode(sequence(113, 201)) place").selectExpr("*", "place shingle")
+    assert meetings(rare, 80).count() == 0
+    assert meetings(rare.where("member < 10").withColumn("place", F.col("place") - 1), 80).count() == 100
+
+
 def test_documents_table(spark, tables_small):
     texts = {r.doc_id: r.text for r in spark.read.parquet(f"{tables_small}/documents.parquet").collect()}
     got = run_near_duplicates(spark, tables_small).collect()
