@@ -161,8 +161,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     keyed = stored(line_keys(docs), "line_keys")
     at = F.struct("doc_id", "line")
     # Most lines occur once, so only the others' first places are brought to the lines.
-    first = keyed.groupBy("whole").agg(F.min(at).alias("first"), F.max(at).alias("last")).where("first < last")
-    ranked = stored(keyed.join(stored(first.drop("last"), "first_lines"), "whole", "left")
+    first = keyed.groupBy("whole").agg(F.min(at).alias("first"), F.count("*").alias("n")).where("n > 1")
+    ranked = stored(keyed.join(stored(first.drop("n"), "first_lines"), "whole", "left")
                     .withColumn("again", F.coalesce(at > F.col("first"), F.lit(False)))
                     .drop("whole", "first"), "ranked_lines")
     equal = ranked.where("again").select("doc_id", "line")
@@ -217,10 +217,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     work_dir(docs.sparkSession)
-    # Stored, the numbers have a known size: as long as they are few, no text is shuffled.
-    removed = stored(repeated_lines(docs.select("doc_id", "text")).groupBy("doc_id")
-                     .agg(F.collect_set(F.col("line").cast("int")).alias("gone"))
-                     .select(F.col("doc_id").alias("key"), "gone"), "removed_lines")
+    removed = (repeated_lines(docs.select("doc_id", "text")).groupBy("doc_id")
+               .agg(F.collect_set(F.col("line").cast("int")).alias("gone"))
+               .select(F.col("doc_id").alias("key"), "gone"))
     rows = docs.select(F.struct(*(c for c in docs.columns if c not in ("text", "n_removed"))).alias("row"),
                        F.col("doc_id").cast("long").alias("key"), "text").join(removed, "key", "left")
     pieces = F.split("text", "\n")
