@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.curve import curve_position
+from quarry.sources.tables import work_dir
 
 CURVE = "_curve_position"
 
@@ -18,15 +19,12 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",",
     """Replace ``path`` with ``df`` as delimited text with a header row.
 
     ``single_file`` gathers the rows into one file; it is meant for small results or
-    for consumers that need exactly one file, because one task writes it. Ordering
-    is applied after the rows are gathered, so the file is in order. Without
+    for consumers that need exactly one file, because one task writes it. Without
     ``single_file`` an ``order_by`` gives range-partitioned files whose
     concatenation in name order is sorted.
     """
     if single_file:
-        out = df.repartition(1)
-        if order_by:
-            out = out.sortWithinPartitions(*order_by)
+        out = gathered(df, order_by)
     else:
         out = df.orderBy(*order_by) if order_by else df
     (out.write.mode("overwrite").option("header", header).option("sep", sep)
@@ -35,6 +33,18 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",",
      .csv(path))
 
 
+def gathered(df: DataFrame, order_by: Sequence[str | Column] | None = None) -> DataFrame:
+    """``df`` in one partition, in the given order.
+
+    Many tasks sort the rows and checkpoint them in ranges. The last one reads range after
+    range, so it holds few rows at a time however many there are.
+    """
+    if not order_by:
+        return df.repartition(1)
+    work_dir(df.sparkSession)
+    return df.orderBy(*order_by).checkpoint().coalesce(1)
+
+
 def write_text_lines(lines: DataFrame, path: str, column: str = "line") -> None:
     """Replace ``path`` with one text line per row of ``column``."""
     lines.select(F.col(column).cast("string")).write.mode("overwrite").text(path)

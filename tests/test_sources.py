@@ -19,7 +19,7 @@ from quarry.sources.files import (
     read_delimited, read_delimited_inferred, read_json_array, read_json_lines, read_text_lines,
     with_number_types)
 from quarry.sources.jdbc import read_jdbc, replace_jdbc
-from quarry.sources.sinks import publish_table, write_delimited, write_text_lines
+from quarry.sources.sinks import gathered, publish_table, write_delimited, write_text_lines
 
 
 @pytest.fixture()
@@ -47,6 +47,13 @@ def test_single_file_export_is_ordered(spark, folder):
     assert lines[0] == "k" and [int(x) for x in lines[1:]] == list(range(1000))
 
 
+def test_rows_for_a_single_file_are_not_sorted_in_one_task(spark):
+    df = spark.range(0, 1000).select((F.col("id") * 7919 % 1000).alias("k")).repartition(8)
+    one = gathered(df, ["k"])
+    assert one.rdd.getNumPartitions() == 1 and [r.k for r in one.collect()] == list(range(1000))
+    assert "Sort" not in one._jdf.queryExecution().executedPlan().toString()
+
+
 def test_text_lines_and_json(spark, folder):
     lines = spark.createDataFrame([("('US', 3)",), ("('BR', 1)",)], "line string")
     write_text_lines(lines, f"{folder}/txt")
