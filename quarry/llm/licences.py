@@ -1,10 +1,11 @@
 """Find paragraphs that state a licence, and name its family.
 
-A logistic regression over word pairs and single words is trained on short templates of
-each family against ordinary paragraphs of the table itself. What it takes for a licence is
-compared with the family's templates; without a match the family is ``unknown``. The limit
-above which a paragraph counts as a licence is set on ordinary paragraphs held out from
-training. All of it runs as DataFrame operations.
+A logistic regression over the templates' words and word pairs is trained on short templates
+of each family against all ordinary paragraphs of the table itself. What it takes for a licence
+is compared with the family's templates; without a match the family is ``unknown``. The limit
+above which a paragraph counts as a licence is set on all ordinary paragraphs too. Many
+paragraphs hold the same of these terms, so each different set of terms is trained on and judged
+once, with the number of its paragraphs as its weight. All of it runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -15,12 +16,12 @@ from functools import reduce
 from operator import or_
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.sources.tables import read_table, work_dir
+from quarry.sources.tables import read_table, stored
 
 #: Opening or typical sentences of each licence family's notices.
 TEMPLATES = {
@@ -64,13 +65,12 @@ TEMPLATES = {
     ),
 }
 FAMILIES = sorted(TEMPLATES)
-#: Documents whose paragraphs serve as ordinary text in training and for the limit.
-SAMPLE_DOCUMENTS = 2000
+#: Weight of all ordinary paragraphs in training, as a multiple of the templates'.
+ORDINARY_WEIGHT = 15.0
 #: Share of ordinary paragraphs that may pass the limit.
 FALSE_ALARMS = 0.0005
 #: Share of a template's words that a paragraph must hold to confirm its family.
 TEMPLATE_SHARE = 0.8
-FEATURES = 1 << 16
 #: Stands with the line's number in place of each line break while sentences are split.
 BREAK = r"\x02\d+\x02"
 #: Between sentences, or where a line without a word parts them.
@@ -79,20 +79,38 @@ SENTENCE_END = (rf"(?<=[.!?])(?=[\s\x02])(?:{NO_WORD}{{0,40}}+{BREAK})?+{NO_WORD
                 rf"|{BREAK}(?:{NO_WORD}*+{BREAK})++|^(?:{NO_WORD}*+{BREAK})++")
 
 
+def template_words(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+def template_pairs(text: str) -> list[str]:
+    words = template_words(text)
+    return [" ".join(pair) for pair in zip(words, words[1:])]
+
+
+def template_terms() -> list[str]:
+    """All words and word pairs of the templates."""
+    texts = [text for texts in TEMPLATES.values() for text in texts]
+    return sorted({term for text in texts for term in template_words(text) + template_pairs(text)})
+
+
 def words_of(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda word: word != "")
 
 
-def pairs_of(words: Column) -> Column:
-    """Neighbouring words, two by two."""
-    return F.filter(F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b)),
-                    lambda pair: pair.isNotNull())
+def with_terms(rows: DataFrame) -> DataFrame:
+    """Add ``terms``: the templates' words and word pairs that ``text`` holds, in a fixed order."""
+    words = F.split(F.lower("text"), r"[^\p{L}\p{N}]+")
+    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b))
+    known = F.array(*map(F.lit, template_terms()))
+    return rows.withColumn("words", words).withColumn(
+        "terms", F.array_intersect(known, F.concat("words", pairs))).drop("words")
 
 
 def paragraphs(docs: DataFrame) -> DataFrame:
-    """doc_id, paragraph (its line number from 0), text and words of every line with a word."""
-    return docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text")).withColumn(
-        "words", words_of(F.col("text"))).where(F.size("words") > 0)
+    """doc_id, paragraph (its line number from 0), text and terms of every line with a word."""
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph", "text"))
+    return with_terms(lines.where(F.col("text").rlike(r"[\p{L}\p{N}]")))
 
 
 def wrapped_sentences(docs: DataFrame) -> DataFrame:
@@ -100,25 +118,13 @@ def wrapped_sentences(docs: DataFrame) -> DataFrame:
     numbered = F.transform(F.split(F.translate("text", "\x02", " "), "\n"), lambda line, i: F.concat(
         line, F.lit("\x02"), i.cast("string"), F.lit("\x02")))
     sentences = docs.select("doc_id", F.explode(F.split(F.array_join(numbered, ""), SENTENCE_END)).alias("marked"))
-    return sentences.where(F.col("marked").rlike(rf"{BREAK}{NO_WORD}*+[\p{{L}}\p{{N}}]")).select(
+    return with_terms(sentences.where(F.col("marked").rlike(rf"{BREAK}{NO_WORD}*+[\p{{L}}\p{{N}}]")).select(
         "doc_id", F.regexp_extract("marked", r"\x02(\d+)\x02", 1).cast("int").alias("paragraph"),
-        F.regexp_replace(F.regexp_replace("marked", BREAK + "$", ""), BREAK, "\n").alias("text")).withColumn(
-        "words", words_of(F.col("text")))
+        F.regexp_replace(F.regexp_replace("marked", BREAK + "$", ""), BREAK, "\n").alias("text")))
 
 
 def with_features(rows: DataFrame) -> DataFrame:
-    pairs = NGram(n=2, inputCol="words", outputCol="pairs").transform(rows)
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features").transform(
-        pairs.withColumn("terms", F.concat("words", "pairs"))).drop("pairs", "terms")
-
-
-def template_words(text: str) -> list[str]:
-    return re.findall(r"[^\W_]+", text.lower())
-
-
-def template_pairs(text: str) -> list[str]:
-    words = template_words(text)
-    return [" ".join(pair) for pair in zip(words, words[1:])]
+    return CountVectorizerModel.from_vocabulary(template_terms(), "terms", "features").transform(rows)
 
 
 def template_share(family: str, held: Column | None = None,
@@ -127,7 +133,7 @@ def template_share(family: str, held: Column | None = None,
 
     The parts are constants of the plan, so they are not worked out again for every row.
     """
-    held = F.col("words") if held is None else held
+    held = F.col("terms") if held is None else held
     shares = []
     for text in TEMPLATES[family]:
         known = sorted(set(parts(text)))
@@ -153,36 +159,36 @@ def telling_words() -> list[str]:
     return sorted(word for word in chosen if not any(other != word and other in word for other in chosen))
 
 
-def train(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> tuple[LogisticRegressionModel, float]:
+def term_sets(docs: DataFrame) -> DataFrame:
+    """Every different set of terms that a paragraph holds, and n, the number of such paragraphs."""
+    return stored(paragraphs(docs).groupBy("terms").agg(F.count("*").alias("n")), "licence_terms")
+
+
+def train(sets: DataFrame) -> tuple[LogisticRegressionModel, float]:
     """Classifier over FAMILIES and, as the last class, ordinary text; and its limit.
 
-    Ordinary paragraphs come from about ``sample`` documents, those with the lowest hashes of
-    their ids; half of the documents train, the other half set the limit. Paragraphs that match
+    ``sets`` holds the terms of all paragraphs, as ``term_sets`` returns them. Those that match
     a template are left out.
     """
-    spark = docs.sparkSession
-    work_dir(spark)
+    spark = sets.sparkSession
     examples = []
     for label, family in enumerate(FAMILIES):
         for text in TEMPLATES[family]:
             parts = text.split()
             examples += [(float(label), " ".join(parts[:i] + parts[i + 1:])) for i in range(len(parts))]
             examples += [(float(label), text)] * len(parts)
-    positive = spark.createDataFrame(examples, "label double, text string").withColumn(
-        "words", words_of(F.col("text")))
-    chance = F.xxhash64(F.lit(11), "doc_id")
-    share = min(1.0, sample / max(1, docs.count()))
-    chosen = docs.select("doc_id", "text").where(
-        F.shiftrightunsigned(chance, 1) / 2.0**63 <= share)
-    free = F.greatest(*(template_share(f) for f in FAMILIES)) < TEMPLATE_SHARE / 2
-    ordinary = (paragraphs(chosen).where(free).withColumn("trains", chance.bitwiseAND(F.lit(1)) == 1)
-                .select("words", "trains", F.lit(float(len(FAMILIES))).alias("label")).checkpoint())
-    rows = positive.select("words", "label").union(ordinary.where("trains").select("words", "label"))
-    model = LogisticRegression(family="multinomial", maxIter=40, regParam=1e-4, standardization=False).fit(
-        with_features(rows).select("features", "label").coalesce(4).checkpoint())
-    scored = licence_chance(model, with_features(ordinary.where("not trains")))
-    limit = scored.agg(F.percentile_approx("chance", 1 - FALSE_ALARMS, 100000)).first()[0]
-    return model, max(limit or 0.0, 0.5)
+    positive = with_terms(spark.createDataFrame(examples, "label double, text string")).select(
+        "terms", F.lit(1.0).alias("weight"), "label")
+    ordinary = sets.where(F.greatest(*(template_share(f) for f in FAMILIES)) < TEMPLATE_SHARE / 2)
+    total = ordinary.agg(F.sum("n")).first()[0] or 1
+    rows = positive.union(ordinary.select(
+        "terms", F.col("n") * (ORDINARY_WEIGHT * len(examples) / total), F.lit(float(len(FAMILIES)))))
+    model = LogisticRegression(family="multinomial", maxIter=40, regParam=1e-4, standardization=False,
+                               weightCol="weight").fit(with_features(rows))
+    # Chances below the least limit needn't be told apart, which leaves few different ones.
+    least = F.greatest("chance", F.lit(0.5))
+    limit = licence_chance(model, with_features(ordinary)).agg(F.percentile(least, 1 - FALSE_ALARMS, F.col("n"))).first()[0]
+    return model, limit or 0.5
 
 
 def licence_chance(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
@@ -204,12 +210,15 @@ def find_licences(docs: DataFrame) -> DataFrame:
     licence keep their own rows. Null or blank texts have no rows, repeated rows repeat
     theirs, and a null doc_id stays null.
     """
-    model, limit = train(docs)
+    sets = term_sets(docs)
+    model, limit = train(sets)
 
-    def named(found: DataFrame, likely: Column) -> DataFrame:
+    def named(found: DataFrame) -> DataFrame:
+        likely = F.slice("families", 1, len(FAMILIES))
         place = F.array_position(likely, F.array_max(likely)).cast("int")
         shares = F.array(*(template_share(f) for f in FAMILIES))
-        return found.select("doc_id", "paragraph", "text", F.col("chance").alias("probability"),
+        return found.select(*(c for c in ("doc_id", "paragraph", "text", "terms") if c in found.columns),
+                            F.col("chance").alias("probability"),
                             F.element_at(F.array(*map(F.lit, FAMILIES)), place).alias("guess"),
                             F.element_at(shares, place).alias("similarity"))
 
@@ -217,17 +226,17 @@ def find_licences(docs: DataFrame) -> DataFrame:
     alone = F.exists(F.transform(F.split("text", "\n"), words_of), lambda words: F.greatest(*(
         F.when(F.col("guess") == f, template_share(f, words)).otherwise(0.0) for f in FAMILIES))
         >= TEMPLATE_SHARE)
-    likely = F.slice("families", 1, len(FAMILIES))
-    lines = licence_chance(model, with_features(paragraphs(docs))).where(F.col("chance") > limit)
+    # Few sets of terms read like a licence, so Spark can bring them to the paragraphs.
+    judged = stored(named(licence_chance(model, with_features(sets)).where(F.col("chance") > limit)), "licence_like")
+    lines = paragraphs(docs).join(judged, "terms")
     # Long sentences look less like a licence than what the classifier learnt, so instead of the
     # limit they must quote a template. Few texts hold a word that all quotes have.
     lowered = F.lower("text")
     telling = docs.where(reduce(or_, (lowered.contains(word) for word in telling_words())))
-    quotes = F.greatest(*(template_share(f, F.col("word_pairs"), template_pairs) for f in FAMILIES))
-    quoting = (wrapped_sentences(telling).withColumn("word_pairs", pairs_of(F.col("words")))
-               .where(quotes >= TEMPLATE_SHARE))
-    sentences = named(licence_chance(model, with_features(quoting)), likely).where(confirmed & ~alone)
-    return named(lines, likely).union(sentences).select(
+    quotes = F.greatest(*(template_share(f, F.col("terms"), template_pairs) for f in FAMILIES))
+    quoting = wrapped_sentences(telling).where(quotes >= TEMPLATE_SHARE)
+    sentences = named(licence_chance(model, with_features(quoting))).where(confirmed & ~alone)
+    return lines.unionByName(sentences).select(
         "doc_id", "paragraph", "text", F.when(confirmed, F.col("guess")).otherwise("unknown").alias("family"),
         "probability", "similarity")
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from quarry.llm.licences import find_licences, run_licences
+from quarry.llm.licences import find_licences, run_licences, term_sets
 from samples import ODD_TEXTS, documents
 
 KNOWN = {"apache": "Apache License", "gpl": "GNU General Public", "mit": "MIT License",
@@ -62,6 +62,12 @@ furnished to do so, subject to the following conditions:
         (1, "bsd"), (1, "all-rights-reserved"), (2, "mit"), (3, "gpl")}
 
 
+def test_every_paragraph_counts_in_training(spark):
+    docs = spark.range(5000).selectExpr("id AS doc_id", "concat('The file\n--\nword', id, '\n', 'the file') AS text")
+    assert {(tuple(sorted(r.terms)), r.n) for r in term_sets(docs).collect()} == {
+        (("file", "the"), 10000), ((), 5000)}
+
+
 def test_no_documents(spark):
     assert find_licences(documents(spark, [])).count() == 0
     assert find_licences(documents(spark, [None, ""])).count() == 0
