@@ -16,5 +16,5 @@ Each module holds one operator and the job that applies it to a whole table:
 * ``set_join``         -- documents whose n-gram sets overlap, found exactly.
 * ``conversation_tree`` -- openings that conversations share, as a tree.
 
-``flat_text``, ``encoding`` and ``components`` are shared by them.
+``flat_text``, ``encoding``, ``components`` and ``key_filter`` are shared by them.
 """

@@ -6,7 +6,9 @@ neighbourhoods meet. The variants are joined as hashes, and each match is then c
 the words themselves.
 
 Variants are only made where they can meet: one edit leaves the beginning or the end of a
-line as it was, so a line that shares neither with any other line needs none.
+line as it was, so a line that shares neither with any other line needs none. The lines that
+need some are told by a filter where the texts are read, so no text is shuffled for them. The
+filter lets a few other lines pass; what they meet is checked on the words as well.
 """
 
 from __future__ import annotations
@@ -16,11 +18,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.flat_text import Slice, SpanHashes, lines, mix, powers, slices, words
+from quarry.llm.key_filter import KeyFilter
 from quarry.sources.tables import read_table, ship_package, stored, work_dir
 
 #: Shorter lines are repeated only if they are equal: one word in few changes what they say.
@@ -95,6 +97,27 @@ def line_keys(docs: DataFrame) -> DataFrame:
         keys, "doc_id long, line long, whole long, begin long, end long, short_begin long, short_end long")
 
 
+def line_hash(doc_id: np.ndarray, line: np.ndarray, side: int) -> np.ndarray:
+    """Hash that names the beginning (``side`` 0) or the end (1) of a line of a document."""
+    return mix(mix(doc_id.view(np.uint64)) + (2 * line + side).astype(np.uint64))
+
+
+def lines_in_question(keyed: DataFrame, shared: KeyFilter) -> DataFrame:
+    """``line_hash`` of each side of the lines of ``keyed`` that another line may share."""
+    def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_id, line = batch["doc_id"].to_numpy(), batch["line"].to_numpy()
+            for side, names in enumerate((("begin", "short_begin"), ("end", "short_end"))):
+                found = np.zeros(len(line), bool)
+                for name in names:
+                    there = batch[name].is_valid().to_numpy(zero_copy_only=False)
+                    found[there] |= shared.passes(batch[name].drop_null().to_numpy())
+                key = line_hash(doc_id[found], line[found], side)
+                yield pa.RecordBatch.from_pydict({"key": pa.array(key.view(np.int64))})
+
+    return keyed.select("doc_id", "line", "begin", "end", "short_begin", "short_end").mapInArrow(sides, "key long")
+
+
 def cut(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
     """The given spans of ``data`` as strings."""
     offsets = np.append(0, np.cumsum(end - start))
@@ -103,22 +126,21 @@ def cut(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
         len(start), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data[at]))
 
 
-def neighbourhoods(chosen: DataFrame) -> DataFrame:
-    """Variants of the lines that ``chosen`` (doc_id, text, lines) names.
+def neighbourhoods(docs: DataFrame, asked: KeyFilter) -> DataFrame:
+    """Variants of the lines of ``docs`` that have a side (see ``line_hash``) in ``asked``.
 
-    An element of ``lines`` is twice the line's number, and one more if its end is shared
-    rather than its beginning; no word of the shared side is dropped. Returns doc_id, line,
-    key (hash of the words left) and place of the dropped word, -1 for the whole line, which
-    alone carries its text, from the first word to the last.
+    No word of a side that is shared is dropped. Returns doc_id, line, key (hash of the words
+    left) and place of the dropped word, -1 for the whole line, which alone carries its text,
+    from the first word to the last.
     """
     def variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
                 runs = Runs(part)
                 text, number, first, last = worded_lines(part, runs)
-                wanted = batch["lines"].slice(part.first, len(part.starts))
-                asked = pc.list_parent_indices(wanted).to_numpy().astype(np.int64) << 32 | wanted.flatten().to_numpy()
-                begin, end = (np.isin(text << 32 | number * 2 + side, asked) for side in (0, 1))
+                doc_id = batch["doc_id"].to_numpy()[part.first + text]
+                long = last - first >= LEAST_WORDS
+                begin, end = (long & asked.passes(line_hash(doc_id, number, side)) for side in (0, 1))
                 pick = begin | end
                 text, number, first, last, begin, end = (
                     x[pick] for x in (text, number, first, last, begin, end))
@@ -139,7 +161,8 @@ def neighbourhoods(chosen: DataFrame) -> DataFrame:
                     "place": pa.array(np.concatenate([np.full(len(text), -1), place])),
                     "text": pa.concat_arrays([written, pa.nulls(len(row), pa.string())])})
 
-    return chosen.mapInArrow(variants, "doc_id long, line long, key long, place long, text string")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        variants, "doc_id long, line long, key long, place long, text string")
 
 
 def one_edit_apart(a: list[str], b: list[str]) -> bool:
@@ -150,6 +173,11 @@ def one_edit_apart(a: list[str], b: list[str]) -> bool:
     return len(b) - len(a) < 2 and a[same + (len(a) == len(b)):] == b[same + 1:]
 
 
+def repeated_keys(rows: DataFrame, name: str) -> DataFrame:
+    """Every ``key`` that occurs more than once, stored as ``name``."""
+    return stored(rows.groupBy("key").count().where("count > 1").select("key"), name)
+
+
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """doc_id and line (from 0) of every line that repeats an earlier one.
 
@@ -167,19 +195,13 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
                     .drop("whole", "first"), "ranked_lines")
     equal = ranked.where("again").select("doc_id", "line")
 
-    ends = F.array("begin", "end", "short_begin", "short_end")
-    shared = (ranked.where("not again and begin is not null")
-              .select("doc_id", "line", F.posexplode(ends).alias("side", "key")).where("key is not null"))
-    crowded = shared.groupBy("key").count().where("count > 1").select("key")
-    asked = stored(shared.join(stored(crowded, "shared_ends"), "key").groupBy("doc_id")
-                   .agg(F.collect_set(2 * F.col("line") + F.col("side") % 2).alias("lines")), "asked_lines")
-    # The ids alone are few bytes, so most texts drop out before they would be shuffled.
-    named = stored(asked.select("doc_id"), "asked_documents")
-    chosen = (docs.select(F.col("doc_id").cast("long"), "text").join(named, "doc_id", "left_semi")
-              .join(asked, "doc_id"))
-    variants = stored(neighbourhoods(chosen), "line_variants")
-    meeting = stored(variants.groupBy("key").count().where("count > 1").select("key"), "shared_variants")
-    near = stored(variants.drop("text").join(meeting, "key"), "meeting_variants")
+    fresh = ranked.where("not again and begin is not null")
+    ends = fresh.select(F.explode(F.array("begin", "end", "short_begin", "short_end")).alias("key"))
+    shared = KeyFilter(repeated_keys(ends.where("key is not null"), "shared_ends"))
+    asked = KeyFilter(stored(lines_in_question(fresh, shared), "asked_lines"))
+    variants = stored(neighbourhoods(docs, asked), "line_variants")
+    meeting = KeyFilter(repeated_keys(variants, "shared_variants"))
+    near = stored(variants.drop("text").where(meeting.column("key")), "meeting_variants")
     # The earliest line stands for all: each line asks only whether a match came before it.
     whole, less = near.where("place < 0"), near.where("place >= 0")
     pairs = None

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+from quarry.llm import line_dedup
 from quarry.llm.line_dedup import drop_repeated_lines, run_line_dedup
+from quarry.sources.tables import stored
 from samples import ODD_TEXTS, documents
 
 
@@ -69,3 +71,22 @@ def test_missing_ids_repeated_rows_and_no_rows(spark):
     assert sorted((r.doc_id or 0, r.text) for r in got) == [
         (0, "a\nb"), (1, "a\nb"), (1, "a\nb"), (2, "c"), (2, "c")]
     assert drop_repeated_lines(documents(spark, [])).count() == 0
+
+
+def test_finding_lines_to_compare_shuffles_no_text(spark, monkeypatch):
+    plans = {}
+
+    def noted(rows, name):
+        plans[name] = rows._jdf.queryExecution().executedPlan().toString()
+        return stored(rows, name)
+
+    monkeypatch.setattr(line_dedup, "stored", noted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        line = "one two three four five six seven eight"
+        got = drop_repeated_lines(documents(spark, [line, f"{line} nine", "ten"])).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert {r.doc_id: r.text for r in got} == {1: line, 2: "", 3: "ten"}
+    assert "Exchange" not in plans["line_variants"] and "Exchange" not in plans["meeting_variants"]
