@@ -17,11 +17,11 @@ import pyarrow as pa
 from quarry.llm.flat_text import IS_SPACE, Slice, Spans, SpanHashes, slices, text_of, words
 
 #: Distinct pieces a worker remembers; those met later are encoded for each slice anew.
-MAX_REMEMBERED = 400_000
+MAX_REMEMBERED = 1_000_000
 #: Bytes of text encoded at once; more of it repeats more pieces.
 TEXT_AT_ONCE = 2_000_000
-#: Pieces handed to the library at once; bounds the objects it makes.
-ENCODED_AT_ONCE = 10_000
+#: Pieces handed to the library as the words of one text; bounds the objects it makes.
+ENCODED_AT_ONCE = 1_000
 
 
 class Ids(NamedTuple):
@@ -69,16 +69,19 @@ class PieceEncoder:
     def __init__(self, pieces: Callable[[Slice], Spans],
                  encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self.pieces, self.encode = pieces, encode
-        self.row: dict[int, int] = {}
+        # Sorted hashes of the remembered pieces and their rows in ``bounds``. The largest key
+        # stands for an empty piece, so every hash has a place before or at it.
+        self.keys = np.array([2**64 - 1], np.uint64)
+        self.rows = np.zeros(1, np.int64)
         self.ids = np.empty(1 << 16, np.uint32)
-        self.bounds = np.zeros(1, np.int64)
+        self.bounds = np.zeros(2, np.int64)
 
     def _learn(self, data: np.ndarray, spans: Spans, keys: np.ndarray) -> np.ndarray:
-        """Rows of the pieces with these hashes, after encoding those not met before."""
-        full, row = len(self.row) >= MAX_REMEMBERED, self.row
-        known = keys.tolist()
-        new = [i for i, key in enumerate(known) if key not in row]
-        if new:
+        """Rows of the pieces with these sorted hashes, after encoding those not met before."""
+        at = np.searchsorted(self.keys, keys)
+        rows = self.rows[at]
+        new = np.flatnonzero(self.keys[at] != keys)
+        if len(new):
             raw = data.tobytes()
             ids, counts = self.encode([raw[a:b].decode() for a, b in zip(
                 spans.start[new].tolist(), spans.end[new].tolist())])
@@ -87,13 +90,11 @@ class PieceEncoder:
                 self.ids = np.concatenate(
                     [self.ids[:used], np.empty(used + 2 * len(ids), np.uint32)])
             self.ids[used:used + len(ids)] = ids
-            for i, at in enumerate(new, len(self.bounds) - 1):
-                row[known[at]] = i
+            rows[new] = np.arange(len(new)) + len(self.bounds) - 1
             self.bounds = np.concatenate([self.bounds, used + np.cumsum(counts)])
-        rows = np.fromiter(map(row.__getitem__, known), np.int64, len(known))
-        if full:
-            for at in new:
-                del row[known[at]]
+            if len(self.keys) < MAX_REMEMBERED:
+                self.keys = np.insert(self.keys, at[new], keys[new])
+                self.rows = np.insert(self.rows, at[new], rows[new])
         return rows
 
     def slice_ids(self, part: Slice) -> Ids:
@@ -108,7 +109,7 @@ class PieceEncoder:
         done = np.concatenate([[0], np.cumsum(length)])
         at = np.repeat(begin - done[:-1], length)
         at += np.arange(done[-1])
-        self.bounds = self.bounds[:len(self.row) + 1]
+        self.bounds = self.bounds[:len(self.keys) + 1]
         upto = np.searchsorted(spans.text, np.arange(len(part.starts) + 1))
         return Ids(self.ids[at], done[upto])
 
@@ -136,10 +137,14 @@ def library_encoder(path: str) -> PieceEncoder:
         tokenizer.no_padding()
 
         def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-            found = [x.ids for i in range(0, len(pieces), ENCODED_AT_ONCE) for x in
-                     tokenizer.encode_batch_fast(pieces[i:i + ENCODED_AT_ONCE], add_special_tokens=False)]
-            counts = np.fromiter(map(len, found), np.int64, len(found))
-            return np.fromiter((i for ids in found for i in ids), np.uint32, counts.sum()), counts
+            # As words of one text, pieces are still encoded one by one, but at less cost.
+            ids, owners = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+            for i in range(0, len(pieces), ENCODED_AT_ONCE):
+                found = tokenizer.encode(pieces[i:i + ENCODED_AT_ONCE], is_pretokenized=True,
+                                         add_special_tokens=False)
+                ids.append(np.array(found.ids, np.uint32))
+                owners.append(np.array(found.word_ids, np.int64) + i)
+            return np.concatenate(ids), np.bincount(np.concatenate(owners), minlength=len(pieces))
 
         drops_space = not tokenizer.encode(" \n ", add_special_tokens=False).ids
         _LOADED[path] = PieceEncoder(words if drops_space else spaced_pieces, encode)

@@ -7,10 +7,11 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from quarry.llm import bpe, token_files
+from quarry.llm import bpe, encoding, flat_text, token_files
 from quarry.sources.tables import fresh_path
 from samples import ODD_TEXTS, SCHEMA, documents, mixed_texts
 
@@ -51,6 +52,34 @@ def test_token_files_of_null_ids_and_of_no_documents(spark):
         assert sorted(((r.doc_id, r.start) for r in got), key=str, reverse=True) == want
 
 
+def test_words_of_a_large_vocabulary_are_encoded_once():
+    handed = []
+
+    def lengths(pieces):
+        handed.append(len(pieces))
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        return np.repeat(sizes, sizes).astype(np.uint32), sizes
+
+    encoder = encoding.PieceEncoder(flat_text.words, lengths)
+    # Made-up words, each different.
+    texts = pa.array([" ".join(f"w{i:06}" for i in range(a, a + 1000)) for a in range(0, 800_000, 1000)])
+    for _ in range(2):
+        assert sum(len(ids) for _, (ids, _) in encoder.texts(texts)) == 7 * 800_000
+    assert sum(handed) == 800_000
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_stay_right_when_no_more_words_are_remembered(monkeypatch, name):
+    monkeypatch.setattr(encoding, "_LOADED", {})
+    monkeypatch.setattr(encoding, "MAX_REMEMBERED", 50)
+    monkeypatch.setattr(encoding, "TEXT_AT_ONCE", 300)
+    monkeypatch.setattr(encoding, "ENCODED_AT_ONCE", 7)
+    encoder = encoding.library_encoder(encoding.tokenizer_file(name))
+    got = [ids[a:b].tolist() for _, (ids, bounds) in encoder.texts(pa.array(TEXTS))
+           for a, b in zip(bounds, bounds[1:])]
+    assert got == expected(name)
+
+
 def test_merge_rounds_equal_the_library(spark):
     tokenizer = library("word_bpe_49k.json")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
