post_weather: measure distances only to stations that can be nearest

Symptom: CPU time grew with posts times stations. On 1,500,300 summary lines and 61,000 posts one search task took 6.0 s, three times as long as any other task.
Evidence: Every distinct place was compared with all stations that reported that day, 54,023 times 2,818 distances in one block. Ten times the tables means a hundred times the pairs.
Fix: Places of a block are halved by position, and each half keeps only the stations that can be nearest to one of its places. The distances that remain use the same formula, so results are the same to the last bit, ties included.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 685 -> 386 s, shuffle 0.14 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 3182 -> 1180 s, shuffle 0.83 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.75 GB, longest task 136 -> 20 s, peak JVM execution memory of a task 118 -> 102 MB; with hot keys, at 1 GB of input CPU 672 -> 405 s, shuffle 0.14 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -20,8 +20,10 @@ from quarry.sources.tables import read_table, ship_package, stored
 
 EARTH_RADIUS_KM = 6371.0
 PLACES_PER_BLOCK = 20_000
-# Places whose distances to all stations are held in memory at once.
-PLACES_AT_ONCE = 64
+# Distances from places to stations that are held in memory at once.
+DISTANCES_AT_ONCE = 30_000
+# More than the rounding error of a distance, which is largest between opposite points.
+ROUNDING_KM = 0.01
 
 
 def post_places(posts: DataFrame) -> DataFrame:
@@ -58,22 +60,45 @@ def distances_km(lon: np.ndarray, lat: np.ndarray, to_lon: np.ndarray, to_lat: n
     return 2 * EARTH_RADIUS_KM * np.arcsin(np.sqrt(np.minimum(h, 1)))
 
 
+def nearest_points(places: np.ndarray, stations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index and distance of the station nearest to each place, the first of equally near ones.
+
+    Both are arrays of (lon, lat). Places are halved along their wider side until few distances
+    are left. If the middle of a half is ``d`` km from its nearest station and ``r`` km from its
+    farthest place, each of its places has its nearest station within ``d + 2 r`` km of that
+    middle, so the half goes on with those stations only.
+    """
+    best, km = np.empty(len(places), dtype=np.int64), np.empty(len(places))
+    groups = [(np.arange(len(places)), np.arange(len(stations)))]
+    while groups:
+        group, near = groups.pop()
+        points = places[group]
+        if len(group) == 1 or len(group) * len(near) <= DISTANCES_AT_ONCE:
+            far = distances_km(points[:, :1], points[:, 1:], *stations[near].T)
+            best[group], km[group] = near[far.argmin(axis=1)], far.min(axis=1)
+            continue
+        wider = np.ptp(points, axis=0).argmax()
+        for half in np.array_split(group[points[:, wider].argsort()], 2):
+            points = places[half]
+            middle = (points.min(axis=0) + points.max(axis=0)) / 2
+            far = distances_km(*middle, *stations[near].T)
+            limit = far.min() + 2 * distances_km(*middle, *points.T).max() + ROUNDING_KM
+            # Where a distance is not a number, no station is left out.
+            groups.append((half, near[~(far > limit)]))
+    return best, km
+
+
 def nearest_stations(places: pd.DataFrame, stations: pd.DataFrame) -> pd.DataFrame:
     """Each place with its nearest station; equal distances go to the smallest usaf."""
     if places.empty or stations.empty:
         return pd.DataFrame(columns=["day", "lon", "lat", "usaf", "distance_km", "temp"])
     stations = stations.sort_values("usaf", ignore_index=True)
-    best, km = [], []
-    for start in range(0, len(places), PLACES_AT_ONCE):
-        part = places.iloc[start:start + PLACES_AT_ONCE]
-        far = distances_km(part["lon"].to_numpy()[:, None], part["lat"].to_numpy()[:, None],
-                           stations["station_lon"].to_numpy(), stations["station_lat"].to_numpy())
-        best.append(far.argmin(axis=1))
-        km.append(far.min(axis=1))
-    found = stations.iloc[np.concatenate(best)]
+    best, km = nearest_points(places[["lon", "lat"]].to_numpy(),
+                              stations[["station_lon", "station_lat"]].to_numpy())
+    found = stations.iloc[best]
     return pd.DataFrame({"day": places["day"].to_numpy(), "lon": places["lon"].to_numpy(),
                          "lat": places["lat"].to_numpy(), "usaf": found["usaf"].to_numpy(),
-                         "distance_km": np.concatenate(km), "temp": found["temp"].to_numpy()})
+                         "distance_km": km, "temp": found["temp"].to_numpy()})
 
 
 def post_weather(posts: DataFrame, lines: DataFrame, stations: DataFrame) -> DataFrame:
