post_weather: leave out readings of days without posts before grouping

Symptom: Most of the shuffle was readings that no post could use: 14.2 of 20.9 MB on 1,500,300 summary lines and 61,000 posts.
Evidence: Readings were grouped by station and day for all days (975,216 partial rows) and met the days of the posts only afterwards (7,416 rows left). The date of every line was also parsed by regular expressions to find its day.
Fix: The days that have posts are stored with their date as summary lines write it, and readings meet them by that text before they are grouped. Dates are parsed once for each day with posts, not for each line.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 685 -> 386 s, shuffle 0.14 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 3182 -> 1180 s, shuffle 0.83 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 3.75 GB, longest task 136 -> 20 s, peak JVM execution memory of a task 118 -> 102 MB; with hot keys, at 1 GB of input CPU 672 -> 405 s, shuffle 0.14 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -3,7 +3,8 @@ nearest station that reported.
 
 Posts are first reduced to distinct places per day. The places of a day are split into blocks
 of bounded size, and each block meets all stations that reported that day, so a busy day
-spreads over many tasks. A day's stations are at most those of the catalog.
+spreads over many tasks. A day's stations are at most those of the catalog. Readings of days
+without posts are left out first.
 """
 
 from __future__ import annotations
@@ -42,10 +43,21 @@ def post_places(posts: DataFrame) -> DataFrame:
     return boxed.select("member", "line_no", "day", middle(0).alias("lon"), middle(1).alias("lat")).dropna()
 
 
-def station_days(lines: DataFrame, stations: DataFrame) -> DataFrame:
-    """day, usaf, position and mean temperature of every located station that reported."""
-    daily = (dated_readings(lines).select("usaf", calendar_day(F.col("date")).alias("day"), "temp")
-             .where(F.col("day").isNotNull()).groupBy("usaf", "day")
+def day_blocks(places: DataFrame) -> DataFrame:
+    """day, its date as summary lines write it, and the number of blocks for the day's places."""
+    counted = places.groupBy("day").agg(
+        F.ceil(F.count(F.lit(1)) / PLACES_PER_BLOCK).cast("int").alias("blocks"))
+    return (counted.select(F.date_format("day", "yyyyMMdd").alias("date"), "blocks")
+            .select(calendar_day(F.col("date")).alias("day"), "date", "blocks").where(F.col("day").isNotNull()))
+
+
+def station_days(lines: DataFrame, stations: DataFrame, days: DataFrame) -> DataFrame:
+    """day, usaf, position and mean temperature of every located station that reported on one of
+    ``days``, which holds each ``day`` once, with its ``date`` as summary lines write it.
+
+    Readings meet the days before they are grouped, so those of other days are never shuffled.
+    """
+    daily = (dated_readings(lines).join(days.select("day", "date"), "date").groupBy("usaf", "day")
              .agg((F.sum("temp").cast("double") / F.count("temp")).alias("temp")))
     located = stations.where("lat is not null and lon is not null and not (lat = 0 and lon = 0)").select(
         "usaf", F.col("lat").alias("station_lat"), F.col("lon").alias("station_lon")).distinct()
@@ -108,11 +120,10 @@ def post_weather(posts: DataFrame, lines: DataFrame, stations: DataFrame) -> Dat
     ship_package(spark)
     located = stored(post_places(posts), "post_places")
     places = located.select("day", "lon", "lat").distinct()
-    blocks = stored(places.groupBy("day").agg(
-        F.ceil(F.count(F.lit(1)) / PLACES_PER_BLOCK).cast("int").alias("blocks")), "place_blocks")
+    blocks = stored(day_blocks(places), "place_blocks")
     spread = places.join(blocks, "day").select(
         "day", "lon", "lat", F.pmod(F.xxhash64("lon", "lat"), "blocks").cast("int").alias("block"))
-    reporting = station_days(lines, stations).join(blocks, "day").select(
+    reporting = station_days(lines, stations, blocks).join(blocks, "day").select(
         "day", "usaf", "station_lon", "station_lat", "temp",
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     nearest = (spread.groupBy("day", "block").cogroup(reporting.groupBy("day", "block"))
