@@ -1,26 +1,24 @@
 """Exact nearest vectors by inner product, tile by tile.
 
-Queries and candidates are packed into tiles of a bounded size. Every pair of tiles is one
-matrix product. A task merges the best scores of a query tile over all candidate tiles that it
-meets; the lists of different tasks are then merged in a tree of bounded fan-in.
+Every query meets every candidate in one cell of a grid, and each cell is one task. A task holds
+its queries and compares them with its candidates in tiles of a bounded size, each pair of
+tiles by one matrix product. The best scores that a query has in each task are then ranked.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.sources.tables import read_table, ship_package, work_dir
 
 TILE = 2048
-FAN_IN = 8
-#: Query tiles whose best scores a task holds at once.
-HELD_TILES = 16
+#: Queries that a task holds at most, give or take their uneven dealing.
+HELD_QUERIES = 32_768
 #: Whole numbers up to here are exact in floating point.
 EXACT_FLOAT = 2.0**53
 
@@ -59,32 +57,17 @@ def tile_best(q_ids: np.ndarray, q: np.ndarray, c_ids: np.ndarray, c: np.ndarray
     return best(q_ids[row], c_ids[column], score[row, column], k)
 
 
-def tiles(vectors: DataFrame, size: int) -> DataFrame:
-    """Rows of (ids, values, width) that hold up to ``size`` vectors of one width each."""
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: dict[int, list[tuple[np.ndarray, np.ndarray]]] = {}
-
-        def give(width: int) -> pa.RecordBatch:
-            ids, values = (np.concatenate(x) for x in zip(*waiting.pop(width)))
-            return pa.RecordBatch.from_pydict({"ids": [ids.astype("<i8").tobytes()],
-                                               "vectors": [values.astype("<f8").tobytes()],
-                                               "width": [width]})
-
-        for batch in batches:
-            length = batch["vector"].value_lengths().to_numpy(False)
-            for width in np.unique(length).tolist():
-                mine = batch.filter(pa.array(length == width))
-                ids = mine["vec_id"].to_numpy()
-                values = mine["vector"].flatten().to_numpy().reshape(len(ids), width)
-                for at in range(0, len(ids), size):
-                    held = waiting.setdefault(width, [])
-                    held.append((ids[at:at + size], values[at:at + size]))
-                    if sum(len(x) for x, _ in held) >= size:
-                        yield give(width)
-        for width in list(waiting):
-            yield give(width)
-
-    return vectors.mapInArrow(fill, "ids binary, vectors binary, width long")
+def tiles(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
+    """Whether they ask, ids and values of up to ``size`` vectors of one width at a time; those
+    of a batch that ask come first."""
+    for batch in batches:
+        length, asks = batch["vector"].value_lengths().to_numpy(False), batch["asks"].to_numpy(False)
+        for asking, width in sorted({*zip(asks.tolist(), length.tolist())}, reverse=True):
+            mine = batch.filter(pa.array((asks == asking) & (length == width)))
+            ids = mine["vec_id"].to_numpy()
+            values = mine["vector"].flatten().to_numpy().reshape(len(ids), width)
+            for at in range(0, len(ids), size):
+                yield asking, ids[at:at + size], values[at:at + size]
 
 
 def finite(vector: str) -> Column:
@@ -93,6 +76,27 @@ def finite(vector: str) -> Column:
                                & (F.abs(x) < F.lit(float("inf")))), F.lit(False))
 
 
+def dealt(vectors: DataFrame, rows: int, columns: int) -> DataFrame:
+    """vec_id, vector and asks of queries and candidates, in a grid of partitions.
+
+    A vector that ``asks`` visits every partition of one row as a query, and every vector visits
+    those of one column as a candidate, so each query meets each candidate in one partition.
+    Vectors are dealt out one by one, so partitions are alike however often a value repeats.
+    """
+    number = F.xxhash64("vec_id", "vector")
+    row, column = F.pmod(number, F.lit(rows)), F.pmod(number, F.lit(columns))
+
+    def visits(count: int, part: Callable[[Column], Column], asks: bool) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda i: F.struct(
+            part(i).cast("int").alias("part"), F.lit(asks).alias("asks")))
+
+    asked = visits(columns, lambda i: row * columns + i, True)
+    found = visits(rows, lambda i: i * columns + column, False)
+    return (vectors.select("vec_id", "vector", F.inline(
+                F.when(F.col("asks"), F.concat(asked, found)).otherwise(found)))
+            .repartitionById(rows * columns, "part").select("vec_id", "vector", "asks"))
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tile: int = TILE) -> DataFrame:
     """query_id, rank (from 1), vec_id and score of each query's ``k`` nearest vectors.
 
@@ -108,58 +112,29 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tile: int = TILE)
     work_dir(spark)
     usable = (vectors.where(F.col("vec_id").isNotNull() & finite("vector"))
               .select("vec_id", "vector", is_query.alias("asks")).distinct().checkpoint())
-    shards, blocks = (
-        tiles(part, tile).withColumn("tile", F.monotonically_increasing_id()).checkpoint()
-        for part in (usable, usable.where("asks")))
-    parts = max(1, round(int(spark.conf.get("spark.sql.shuffle.partitions")) ** 0.5))
-    # A square grid of cells: each query tile visits one row of it and each candidate tile one
-    # column, so every pair of tiles meets once and neither side is ever whole in a task.
-    side = F.lit(parts)
-    every, own = F.explode(F.sequence(F.lit(0), side - 1)), F.pmod(F.xxhash64("tile"), side)
-    pairs = (
-        blocks.select(F.col("tile").alias("block"), F.col("ids").alias("q_ids"), "width",
-                      F.col("vectors").alias("q_vectors"), own.alias("i"), every.alias("j"))
-        .join(shards.select("ids", "vectors", "width", own.alias("j"), every.alias("i")),
-              ["i", "j", "width"]))
-
-    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held: dict[tuple[int, int], Best] = {}
-
-        def give(key: tuple[int, int]) -> pd.DataFrame:
-            query, vec, score = held.pop(key)
-            return pd.DataFrame({"block": key[0], "part": key[1], "query_id": query,
-                                 "vec_id": vec, "score": score})
-
-        for frame in frames:
-            for row in frame.itertuples():
-                found = tile_best(
-                    np.frombuffer(row.q_ids, "<i8"),
-                    np.frombuffer(row.q_vectors, "<f8").reshape(-1, row.width),
-                    np.frombuffer(row.ids, "<i8"),
-                    np.frombuffer(row.vectors, "<f8").reshape(-1, row.width), k)
-                key = row.block, row.j
-                if key in held:
-                    found = best(*(np.concatenate(x) for x in zip(held[key], found)), k)
-                elif len(held) == HELD_TILES:
-                    yield give(next(iter(held)))
-                held[key] = found
-        for key in list(held):
-            yield give(key)
-
-    def merge(frame: pd.DataFrame) -> pd.DataFrame:
-        query, vec, score = best(*(frame[c].to_numpy() for c in ("query_id", "vec_id", "score")), k)
-        rank = np.arange(len(query)) - np.searchsorted(query, query) + 1
-        return pd.DataFrame({"block": frame["block"].iloc[0], "part": frame["part"].iloc[0],
-                             "query_id": query, "rank": rank, "vec_id": vec, "score": score})
-
-    found = pairs.mapInPandas(compare, "block long, part long, query_id long, vec_id long, score long")
-    while True:
-        parts = -(-parts // FAN_IN)
-        found = (found.withColumn("part", F.floor(F.col("part") / FAN_IN)).groupBy("block", "part")
-                 .applyInPandas(merge, "block long, part long, query_id long, rank int, vec_id long, "
-                                       "score long"))
-        if parts == 1:
-            return found.select("query_id", "rank", "vec_id", "score")
+    columns = max(1, round(int(spark.conf.get("spark.sql.shuffle.partitions")) ** 0.5))
+    rows = max(columns, -(-usable.where("asks").count() // HELD_QUERIES))
+    cells = dealt(usable, rows, columns).sortWithinPartitions(F.desc("asks"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        asked: list[tuple[np.ndarray, np.ndarray]] = []
+        found: dict[int, Best] = {}
+        for asks, ids, values in tiles(batches, tile):
+            if asks:
+                asked.append((ids, values))
+                continue
+            for i, (q_ids, q) in enumerate(asked):
+                if q.shape[1] == values.shape[1]:
+                    new = tile_best(q_ids, q, ids, values, k)
+                    found[i] = best(*map(np.concatenate, zip(found[i], new)), k) if i in found else new
+        for i, (query, vec, score) in found.items():
+            width = np.full(len(query), asked[i][1].shape[1])
+            yield pa.RecordBatch.from_pydict({"query_id": query, "width": width, "vec_id": vec, "score": score})
+
+    order = Window.partitionBy("query_id", "width").orderBy(F.desc("score"), "vec_id")
+    return (cells.mapInArrow(compare, "query_id long, width long, vec_id long, score long")
+            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+            .select("query_id", "rank", "vec_id", "score"))
 
 
 def run_vector_search(spark: SparkSession, tables_dir: str) -> DataFrame:

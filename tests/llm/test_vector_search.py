@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from quarry.llm.vector_search import nearest, run_vector_search
+from quarry.llm.vector_search import dealt, nearest, run_vector_search
 
 
 def brute_force(vectors, asks, k):
@@ -47,6 +47,28 @@ def test_lists_merged_in_several_rounds(spark):
     assert len(got) == len(set(got))
 
 
+def test_partitions_are_alike_when_one_vector_is_common(spark):
+    rows = spark.range(6_000).selectExpr(
+        "id AS vec_id", "IF(id % 5 = 0, array(1D, 1D), array(double(id), 2D)) AS vector", "id % 10 = 0 AS asks")
+    placed = dealt(rows, 2, 4).withColumn("part", F.spark_partition_id()).cache()
+    sizes = placed.groupBy("part").agg(F.count_if("asks").alias("asked"), F.count_if(~F.col("asks")).alias("found"))
+    asked, found = zip(*((r.asked, r.found) for r in sizes.collect()))
+    assert len(asked) == 8 and sum(asked) == 4 * 600 and sum(found) == 2 * 6_000
+    assert max(asked) < 1.3 * min(asked) and max(found) < 1.3 * min(found)
+    queries, candidates = placed.where("asks"), placed.where("not asks")
+    met = queries.select("part", F.col("vec_id").alias("query_id")).join(candidates, "part")
+    assert met.count() == met.select("query_id", "vec_id").distinct().count() == 600 * 6_000
+
+
+def test_ids_with_several_vectors_have_a_list_for_each_width(spark):
+    rows = spark.createDataFrame(
+        [(10, [1.0, 0.0]), (10, [0.0, 2.0]), (10, [3.0]), (1, [1.0, 1.0]), (2, [4.0, 0.0]), (3, [5.0]),
+         (3, [5.0]), (4, [5.0]), (4, [6.0])], "vec_id long, vector array<double>").coalesce(1)
+    got = nearest(rows, F.col("vec_id") == 10, k=3).collect()
+    assert sorted(map(tuple, got)) == [(10, 1, 2, 4), (10, 1, 4, 18), (10, 2, 1, 2), (10, 2, 3, 15),
+                                       (10, 3, 1, 1), (10, 3, 4, 15)]
+
+
 def test_few_or_no_vectors(spark):
     rows = spark.createDataFrame([(20, [1.0]), (3, [2.0])], "vec_id long, vector array<double>")
     assert [tuple(r) for r in nearest(rows, F.col("vec_id") == 20).collect()] == [(20, 1, 3, 2)]
