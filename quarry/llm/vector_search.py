@@ -132,9 +132,10 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, tile: int = TILE)
             yield pa.RecordBatch.from_pydict({"query_id": query, "width": width, "vec_id": vec, "score": score})
 
     order = Window.partitionBy("query_id", "width").orderBy(F.desc("score"), "vec_id")
+    # Tasks return short lists already, so these are sorted only once they are together.
     return (cells.mapInArrow(compare, "query_id long, width long, vec_id long, score long")
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
-            .select("query_id", "rank", "vec_id", "score"))
+            .repartition("query_id", "width").withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
 
 
 def run_vector_search(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,6 +69,13 @@ def test_ids_with_several_vectors_have_a_list_for_each_width(spark):
                                        (10, 3, 1, 1), (10, 3, 4, 15)]
 
 
+def test_lists_are_sorted_once(spark):
+    rows = spark.createDataFrame([(20, [1.0]), (3, [2.0])], "vec_id long, vector array<double>")
+    plan = nearest(rows, F.col("vec_id") == 20)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [query_id") == 1
+    assert plan.find("Sort [query_id") < plan.find("Exchange hashpartitioning(query_id")
+
+
 def test_few_or_no_vectors(spark):
     rows = spark.createDataFrame([(20, [1.0]), (3, [2.0])], "vec_id long, vector array<double>")
     assert [tuple(r) for r in nearest(rows, F.col("vec_id") == 20).collect()] == [(20, 1, 3, 2)]
